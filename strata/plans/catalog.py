@@ -39,17 +39,19 @@ def drop_entry(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {name}")
 
 
-def point_table(spark: SparkSession, name: str, path: str) -> None:
-    """(Re)register an external Parquet table at ``path``."""
+def point_table(spark: SparkSession, name: str, path: str, schema=None) -> None:
+    """(Re)register an external Parquet table at ``path`` (with ``schema`` when given)."""
     drop_entry(spark, name)
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    cols = f"({schema.toDDL()}) " if schema is not None else ""
+    spark.sql(f"CREATE TABLE {name} {cols}USING parquet LOCATION '{path}'")
 
 
 def register_staging(store: DatasetStore) -> str:
     spec = store.spec
     ensure_namespaces(store.spark, spec, store.root)
     name = qualified(spec, "STAGING", spec.namespace)
-    point_table(store.spark, name, store.staging_path())
+    path, schema = store.current_version(store.staging_dir, store.staging_seed)
+    point_table(store.spark, name, path, schema)
     return name
 
 

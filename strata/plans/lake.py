@@ -151,12 +151,13 @@ class DatasetStore:
         return self.spark.read.parquet(self.batch_files_path(batch.batch_id))
 
     def write_part(self, batch: Batch, part: int, raw_rows: DataFrame, rejects: DataFrame,
-                   log_rows: DataFrame) -> None:
+                   log_rows: DataFrame, before_commit=lambda: None) -> None:
         """Write one part's outputs, then its commit marker."""
         sub = f"batch={batch.batch_id}/part={part}"
         raw_rows.write.mode("overwrite").parquet(f"{self.raw_dir}/data/{sub}")
         rejects.write.mode("overwrite").parquet(f"{self.quarantine_dir}/{sub}")
         log_rows.write.mode("overwrite").parquet(f"{self.log_dir}/{sub}")
+        before_commit()
         self.fs.write_text(f"{self.raw_dir}/_commits/{batch.batch_id}-{part}", "")
 
     # ---- reads ----------------------------------------------------------------------------
@@ -201,11 +202,32 @@ class DatasetStore:
     def _versions(self, base: str) -> list[int]:
         return sorted(int(n) for n in self.fs.list_names(f"{base}/_versions") if n.isdigit())
 
-    def current_version_path(self, base: str, seed: str | None = None) -> str | None:
+    def current_version(self, base: str, seed: str | None = None) -> tuple[str, T.StructType | None] | None:
+        """(data path, schema or None) of a versioned table's current version."""
         v = self._versions(base)
         if v:
-            return self.fs.read_text(f"{base}/_versions/{v[-1]:08d}").strip()
-        return seed
+            marker = json.loads(self.fs.read_text(f"{base}/_versions/{v[-1]:08d}"))
+            schema = T.StructType.fromJson(marker["schema"]) if marker.get("schema") else None
+            return marker["path"], schema
+        return (seed, None) if seed else None
+
+    def current_version_path(self, base: str, seed: str | None = None) -> str | None:
+        cur = self.current_version(base, seed)
+        return cur[0] if cur else None
+
+    def read_version(self, base: str, seed: str | None = None) -> DataFrame | None:
+        cur = self.current_version(base, seed)
+        if cur is None:
+            return None
+        path, schema = cur
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(path)
+
+    def _mark(self, base: str, path: str, schema: T.StructType | None) -> None:
+        v = self._versions(base)
+        n = (v[-1] + 1) if v else 1
+        body = {"path": path, "schema": json.loads(schema.json()) if schema is not None else None}
+        self.fs.write_text(f"{base}/_versions/{n:08d}", json.dumps(body))
 
     def publish(self, base: str, df: DataFrame) -> str:
         """Write ``df`` as the next version of the table at ``base`` and make it current."""
@@ -213,18 +235,30 @@ class DatasetStore:
         n = (v[-1] + 1) if v else 1
         path = f"{base}/v={n}"
         df.write.mode("overwrite").parquet(path)
-        self.fs.write_text(f"{base}/_versions/{n:08d}", path)
+        self._mark(base, path, None)
         return path
 
+    def add_columns(self, base: str, seed: str | None, fields: list[T.StructField]) -> None:
+        """Widen the current version's schema in place: same data files, new columns read NULL."""
+        cur = self.current_version(base, seed)
+        path, schema = cur
+        schema = schema or self.spark.read.parquet(path).schema
+        for f in fields:
+            schema = schema.add(T.StructField(f.name, f.dataType, True))
+        self._mark(base, path, schema)
+
     def staging_path(self) -> str | None:
         return self.current_version_path(self.staging_dir, self.staging_seed)
 
     def staging(self) -> DataFrame | None:
-        p = self.staging_path()
-        return self.spark.read.parquet(p) if p else None
+        return self.read_version(self.staging_dir, self.staging_seed)
 
     def publish_staging(self, df: DataFrame) -> str:
         return self.publish(self.staging_dir, df)
 
+    def evolve_staging(self, fields: list[T.StructField]) -> None:
+        if fields:
+            self.add_columns(self.staging_dir, self.staging_seed, fields)
+
     def subset_dir(self, subset_name: str) -> str:
         return f"{self.curated_dir}/{subset_name}"

@@ -151,15 +151,19 @@ def staging_build(spark: SparkSession, d: str) -> DataFrame:
     return build_staging(store)
 
 
-def build_staging(store: DatasetStore) -> DataFrame:
-    """Create (if absent), evolve and merge STAGING of a dataset; replace it in one step."""
+def build_staging(store: DatasetStore, raw: DataFrame | None = None) -> DataFrame:
+    """Create (if absent), evolve and merge STAGING of a dataset; replace it in one step.
+
+    Evolution widens the current version's schema in place (no rows rewritten);
+    the merge writes a new version that becomes current when its marker lands.
+    """
     spark, spec = store.spark, store.spec
-    raw = store.raw()
-    target = store.staging()
-    if target is None:
-        store.publish_staging(S.empty_like(spark, S.wanted_schema(raw.schema, spec)))
-        target = store.staging()
-    store.publish_staging(S.build(raw, target, spec))
+    raw = store.raw() if raw is None else raw
+    wanted = S.wanted_schema(raw.schema, spec)
+    if store.staging() is None:
+        store.publish_staging(S.empty_like(spark, wanted))
+    store.evolve_staging(S.missing_columns(store.staging().schema, wanted))
+    store.publish_staging(S.build(raw, store.staging(), spec))
     catalog.register_staging(store)
     return store.staging()
 
