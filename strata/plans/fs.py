@@ -65,8 +65,18 @@ class FileSystem:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for job state: the session's checkpoint directory."""
+    """The shared folder for job state: the session's ``spark.checkpoint.dir``.
+
+    On a cluster it must be set to a shared folder. A local session without one
+    (a single machine, as in tests) gets a fresh temporary folder.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder; strata keeps job state there")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; strata keeps job state there")
+        import tempfile
+
+        d = tempfile.mkdtemp(prefix="strata-")
+        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")

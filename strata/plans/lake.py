@@ -223,21 +223,33 @@ class DatasetStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(path)
 
-    def _mark(self, base: str, path: str, schema: T.StructType | None) -> None:
+    def _mark(self, base: str, path: str, schema: T.StructType | None, note: dict | None = None) -> None:
         v = self._versions(base)
         n = (v[-1] + 1) if v else 1
-        body = {"path": path, "schema": json.loads(schema.json()) if schema is not None else None}
+        body = {"path": path, "schema": json.loads(schema.json()) if schema is not None else None,
+                "note": note or {}}
         self.fs.write_text(f"{base}/_versions/{n:08d}", json.dumps(body))
 
-    def publish(self, base: str, df: DataFrame) -> str:
+    def version_note(self, base: str) -> dict:
+        v = self._versions(base)
+        if not v:
+            return {}
+        return json.loads(self.fs.read_text(f"{base}/_versions/{v[-1]:08d}")).get("note") or {}
+
+    def publish(self, base: str, df: DataFrame, note: dict | None = None, before_mark=lambda: None) -> str:
         """Write ``df`` as the next version of the table at ``base`` and make it current."""
         v = self._versions(base)
         n = (v[-1] + 1) if v else 1
         path = f"{base}/v={n}"
         df.write.mode("overwrite").parquet(path)
-        self._mark(base, path, None)
+        before_mark()
+        self._mark(base, path, None, note)
         return path
 
+    def raw_commits(self) -> list[str]:
+        """Names of the committed RAW parts, the RAW state a STAGING version was built from."""
+        return sorted(f"{b}-{p}" for b, p in self._committed())
+
     def add_columns(self, base: str, seed: str | None, fields: list[T.StructField]) -> None:
         """Widen the current version's schema in place: same data files, new columns read NULL."""
         cur = self.current_version(base, seed)
@@ -253,8 +265,13 @@ class DatasetStore:
     def staging(self) -> DataFrame | None:
         return self.read_version(self.staging_dir, self.staging_seed)
 
-    def publish_staging(self, df: DataFrame) -> str:
-        return self.publish(self.staging_dir, df)
+    def publish_staging(self, df: DataFrame, before_mark=lambda: None) -> str:
+        return self.publish(self.staging_dir, df, {"raw_commits": self.raw_commits()}, before_mark)
+
+    def staging_is_current(self) -> bool:
+        """True when the current STAGING was merged from exactly the committed RAW parts."""
+        return bool(self._versions(self.staging_dir)) and \
+            self.version_note(self.staging_dir).get("raw_commits") == self.raw_commits()
 
     def evolve_staging(self, fields: list[T.StructField]) -> None:
         if fields:

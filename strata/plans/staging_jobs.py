@@ -151,7 +151,7 @@ def staging_build(spark: SparkSession, d: str) -> DataFrame:
     return build_staging(store)
 
 
-def build_staging(store: DatasetStore, raw: DataFrame | None = None) -> DataFrame:
+def build_staging(store: DatasetStore, raw: DataFrame | None = None, before_mark=lambda: None) -> DataFrame:
     """Create (if absent), evolve and merge STAGING of a dataset; replace it in one step.
 
     Evolution widens the current version's schema in place (no rows rewritten);
@@ -163,7 +163,7 @@ def build_staging(store: DatasetStore, raw: DataFrame | None = None) -> DataFram
     if store.staging() is None:
         store.publish_staging(S.empty_like(spark, wanted))
     store.evolve_staging(S.missing_columns(store.staging().schema, wanted))
-    store.publish_staging(S.build(raw, store.staging(), spec))
+    store.publish_staging(S.build(raw, store.staging(), spec), before_mark)
     catalog.register_staging(store)
     return store.staging()
 
