@@ -152,3 +152,85 @@ def raw_load_log_reconcile(spark: SparkSession, d: str) -> DataFrame:
               .when(raw_rows > F.col("logged_rows"), F.lit("extra"))
               .otherwise(F.lit("short")))
     return j.select("file_path", "file_checksum", "logged_rows", raw_rows.alias("raw_rows"), status.alias("status"))
+
+
+# DuckDB statements of what the reports return, over views named after the tables.
+JSON_INVALID_ROWS_SQL = """
+SELECT __FILE_NAME, __FILE_ROW_NUMBER, ID, EVENT_TYPE, EVENT_DATE,
+       CASE WHEN EVENT_METADATA IS NULL OR json_type(EVENT_METADATA) = 'NULL' THEN 'null'
+            WHEN json_type(EVENT_METADATA) = 'OBJECT' THEN 'empty_object'
+            WHEN json_type(EVENT_METADATA) = 'ARRAY' THEN 'empty_array'
+            ELSE 'scalar' END AS reason
+FROM raw_user_events
+WHERE EVENT_METADATA IS NULL
+   OR json_type(EVENT_METADATA) NOT IN ('OBJECT', 'ARRAY')
+   OR (json_type(EVENT_METADATA) = 'OBJECT' AND len(json_keys(EVENT_METADATA)) = 0)
+   OR (json_type(EVENT_METADATA) = 'ARRAY' AND json_array_length(EVENT_METADATA) = 0)
+"""
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_rows "
+    "FROM raw_user_events"
+    for c in ("ID", "NAME", "COUNTRY", "EVENT_TYPE", "EVENT_DATE", "EVENT_METADATA", "SOURCE_PLATFORM",
+              "__INGESTED_TIMESTAMP", "__FILE_NAME", "__FILE_ROW_NUMBER", "__FILE_CHECKSUM", "__FILE_LAST_MODIFIED"))
+
+DUPLICATE_KEY_GROUPS_SQL = """
+SELECT ID, EVENT_TYPE, EVENT_DATE, count(*) AS rows,
+       count(DISTINCT row(NAME, COUNTRY, EVENT_METADATA, SOURCE_PLATFORM)) AS versions,
+       count(DISTINCT __FILE_NAME) AS files,
+       min(__INGESTED_TIMESTAMP) AS first_ingested, max(__INGESTED_TIMESTAMP) AS last_ingested
+FROM raw_user_events GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LATE_EVENTS_SQL = """
+SELECT __FILE_NAME, count(*) AS rows,
+       count(*) FILTER (WHERE EVENT_DATE < (__INGESTED_TIMESTAMP AT TIME ZONE 'UTC') - INTERVAL 604800 SECOND)
+         AS late_rows,
+       min(EVENT_DATE) AS oldest_event
+FROM raw_user_events GROUP BY __FILE_NAME
+"""
+
+CASE_VARIANT_VALUES_SQL = """
+WITH v AS (SELECT 'EVENT_TYPE' AS column_name, EVENT_TYPE AS value FROM raw_user_events
+           UNION ALL SELECT 'COUNTRY', COUNTRY FROM raw_user_events)
+SELECT column_name, lower(trim(value)) AS normal_form, list_sort(list(DISTINCT value)) AS spellings,
+       count(*) AS rows
+FROM v WHERE value IS NOT NULL GROUP BY ALL HAVING count(DISTINCT value) >= 2
+"""
+
+RAW_LOAD_LOG_RECONCILE_SQL = """
+WITH logged AS (
+  SELECT file_path, file_checksum, arg_max(rows_loaded, (loaded_at, load_id)) AS logged_rows
+  FROM load_log WHERE dataset = 'USER_ACTIVITY.USER_EVENTS' AND status IN ('LOADED', 'PARTIALLY_LOADED')
+  GROUP BY ALL),
+raw AS (SELECT __FILE_NAME AS file_path, __FILE_CHECKSUM AS file_checksum, count(*) AS raw_rows
+        FROM raw_user_events GROUP BY ALL)
+SELECT coalesce(l.file_path, r.file_path) AS file_path, coalesce(l.file_checksum, r.file_checksum) AS file_checksum,
+       l.logged_rows, coalesce(r.raw_rows, 0) AS raw_rows,
+       CASE WHEN l.logged_rows IS NULL THEN 'unlogged'
+            WHEN coalesce(r.raw_rows, 0) = l.logged_rows THEN 'ok'
+            WHEN coalesce(r.raw_rows, 0) = 0 THEN 'missing'
+            WHEN r.raw_rows > l.logged_rows THEN 'extra' ELSE 'short' END AS status
+FROM logged l FULL OUTER JOIN raw r ON l.file_path = r.file_path AND l.file_checksum = r.file_checksum
+"""
+
+IGNORED_CORRECTIONS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY ID, EVENT_TYPE, EVENT_DATE
+                               ORDER BY __INGESTED_TIMESTAMP, __FILE_NAME, __FILE_ROW_NUMBER) AS fst,
+            row_number() OVER (PARTITION BY ID, EVENT_TYPE, EVENT_DATE
+                               ORDER BY __INGESTED_TIMESTAMP DESC, __FILE_NAME DESC, __FILE_ROW_NUMBER DESC) AS lst
+  FROM raw_user_events),
+w AS (SELECT * FROM r WHERE fst = 1), l AS (SELECT * FROM r WHERE lst = 1),
+j AS (
+  SELECT w.ID, w.EVENT_TYPE, w.EVENT_DATE, w.__INGESTED_TIMESTAMP AS winner_ingested,
+         l.__INGESTED_TIMESTAMP AS latest_ingested, w.__FILE_NAME AS winner_file, l.__FILE_NAME AS latest_file,
+         list_filter([CASE WHEN w.NAME IS DISTINCT FROM l.NAME THEN 'NAME' END,
+                      CASE WHEN w.COUNTRY IS DISTINCT FROM l.COUNTRY THEN 'COUNTRY' END,
+                      CASE WHEN w.EVENT_METADATA IS DISTINCT FROM l.EVENT_METADATA THEN 'EVENT_METADATA' END,
+                      CASE WHEN w.SOURCE_PLATFORM IS DISTINCT FROM l.SOURCE_PLATFORM THEN 'SOURCE_PLATFORM' END],
+                     lambda x: x IS NOT NULL) AS changed
+  FROM w JOIN l ON w.ID IS NOT DISTINCT FROM l.ID AND w.EVENT_TYPE IS NOT DISTINCT FROM l.EVENT_TYPE
+              AND w.EVENT_DATE IS NOT DISTINCT FROM l.EVENT_DATE)
+SELECT * FROM j WHERE len(changed) > 0
+"""

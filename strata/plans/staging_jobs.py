@@ -252,3 +252,81 @@ def curated_rebuild(spark: SparkSession, d: str) -> DataFrame:
     subsets = _curated(spark, d, None)
     frames = [df.select(F.lit(name).alias("subset"), "*") for name, df in sorted(subsets.items())]
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+# DuckDB statements of what the STAGING and CURATED jobs return, over views named after the tables.
+STAGING_COLUMNS = ("ID, NAME, COUNTRY, EVENT_TYPE, EVENT_DATE, SOURCE_PLATFORM, __INGESTED_TIMESTAMP, __FILE_NAME, "
+                   "__FILE_ROW_NUMBER, __FILE_CHECKSUM, __FILE_LAST_MODIFIED, USER_ID, SESSION_DURATION, DEVICE, "
+                   "REFERRER, AMOUNT, CURRENCY, ITEMS, PAYMENT_METHOD")
+
+FIRST_INGESTED_PER_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ID, EVENT_TYPE, EVENT_DATE
+                               ORDER BY __INGESTED_TIMESTAMP, __FILE_NAME, __FILE_ROW_NUMBER) AS rn
+  FROM raw_user_events) WHERE rn = 1
+"""
+
+LATEST_INGESTED_PER_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ID, EVENT_TYPE, EVENT_DATE
+                               ORDER BY __INGESTED_TIMESTAMP DESC, __FILE_NAME DESC, __FILE_ROW_NUMBER DESC) AS rn
+  FROM raw_user_events) WHERE rn = 1
+"""
+
+EXCLUDE_COLUMNS_SQL = "SELECT * EXCLUDE (EVENT_METADATA) FROM raw_user_events"
+
+SUBSET_FILTER_SQL = """
+SELECT * FROM staging_user_events WHERE (COUNTRY = 'DE' OR COUNTRY = 'AT') AND (EVENT_TYPE = 'purchase')
+"""
+
+PURCHASES_SQL = "SELECT * FROM staging_user_events WHERE EVENT_TYPE = 'purchase'"
+
+DE_SIGNUP_SQL = "SELECT * FROM staging_user_events WHERE (COUNTRY = 'DE') AND (EVENT_TYPE = 'signup')"
+
+CURATED_REBUILD_SQL = f"""
+SELECT 'USER_EVENTS_DE_SIGNUP' AS subset, * FROM ({DE_SIGNUP_SQL})
+UNION ALL SELECT 'USER_EVENTS_PURCHASES' AS subset, * FROM ({PURCHASES_SQL})
+"""
+
+STAGING_DUPLICATE_KEYS_SQL = """
+SELECT ID, EVENT_TYPE, EVENT_DATE, count(*) AS rows, count(DISTINCT s) = 1 AS identical
+FROM staging_user_events s GROUP BY ID, EVENT_TYPE, EVENT_DATE HAVING count(*) > 1
+"""
+
+
+def _merge_source_sql(where: str = "TRUE") -> str:
+    """Winners per key among RAW rows with JSON content, projected to STAGING's columns."""
+    num = "CAST(json_extract_string(EVENT_METADATA, '$.{k}') AS DECIMAL(38,0))"
+    txt = "json_extract_string(EVENT_METADATA, '$.{k}')"
+    return f"""
+SELECT ID, NAME, COUNTRY, EVENT_TYPE, EVENT_DATE, SOURCE_PLATFORM, __INGESTED_TIMESTAMP, __FILE_NAME,
+       __FILE_ROW_NUMBER, __FILE_CHECKSUM, __FILE_LAST_MODIFIED,
+       {num.format(k='user_id')} AS USER_ID, {num.format(k='session_duration')} AS SESSION_DURATION,
+       {txt.format(k='device')} AS DEVICE, {txt.format(k='referrer')} AS REFERRER,
+       CAST(json_extract_string(EVENT_METADATA, '$.amount') AS DOUBLE) AS AMOUNT,
+       {txt.format(k='currency')} AS CURRENCY, {num.format(k='items')} AS ITEMS,
+       {txt.format(k='payment_method')} AS PAYMENT_METHOD
+FROM (SELECT *, row_number() OVER (PARTITION BY ID, EVENT_TYPE, EVENT_DATE
+                                   ORDER BY __INGESTED_TIMESTAMP, __FILE_NAME, __FILE_ROW_NUMBER) AS rn
+      FROM raw_user_events
+      WHERE ({where}) AND EVENT_METADATA IS NOT NULL
+        AND ((json_type(EVENT_METADATA) = 'OBJECT' AND len(json_keys(EVENT_METADATA)) > 0)
+             OR (json_type(EVENT_METADATA) = 'ARRAY' AND json_array_length(EVENT_METADATA) > 0)))
+WHERE rn = 1
+"""
+
+
+def _upsert_sql(source: str, target: str = "staging_user_events") -> str:
+    cols = [c.strip() for c in STAGING_COLUMNS.split(",")]
+    pick = ", ".join(f"CASE WHEN s.__src THEN s.{c} ELSE t.{c} END AS {c}" for c in cols)
+    return f"""
+SELECT {pick}
+FROM {target} t FULL OUTER JOIN (SELECT *, TRUE AS __src FROM ({source})) s
+  ON t.ID IS NOT DISTINCT FROM s.ID AND t.EVENT_TYPE IS NOT DISTINCT FROM s.EVENT_TYPE
+ AND t.EVENT_DATE IS NOT DISTINCT FROM s.EVENT_DATE
+"""
+
+
+STAGING_BUILD_SQL = _upsert_sql(_merge_source_sql())
+MERGE_RECENT_LOADS_SQL = _upsert_sql(_merge_source_sql("__INGESTED_TIMESTAMP >= TIMESTAMPTZ '2025-03-01 00:00:00+00'"))
+STAGING_AS_OF_SQL = _merge_source_sql("__INGESTED_TIMESTAMP <= TIMESTAMPTZ '2025-02-15 00:00:00+00'")
