@@ -64,8 +64,11 @@ def records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     ``record_no`` (0-based ordinal: 0 is the header) and ``text`` (the record,
     lines joined by ``\\n``).
     """
+    # shuffle by (file, chunk) before the regexes so they run in parallel after the
+    # exchange; the windows below reuse this partitioning
     base = (lines.select("file_id", "line_no", "text")
             .withColumn("chunk", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)))
+            .repartition("file_id", "chunk")
             .withColumn("e0", C.ends_inside_quotes(F.col("text"), False).cast("int"))
             .withColumn("e1", C.ends_inside_quotes(F.col("text"), True).cast("int")))
     in_chunk = Window.partitionBy("file_id", "chunk").orderBy("line_no")
