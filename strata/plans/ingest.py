@@ -116,6 +116,36 @@ class Ingest:
                              F.pmod(F.xxhash64("path"), F.lit(parts)).alias("part")).drop("ordinal")
         return self.store.begin_batch(files, self.next_ingest_time(), parts)
 
+    def run_files(self, files: DataFrame, batch_id: str, parts: int = 1) -> Batch | None:
+        """Load the given listing rows as the batch ``batch_id``, once.
+
+        Files already recorded as loaded are skipped; a batch already begun is
+        finished (or left alone when complete), so redelivering the same files
+        under the same id loads nothing twice. Each file gets its own ingest
+        time, increasing in (last_modified, path) order after the batch time.
+        """
+        batch = self.store.find_batch(batch_id)
+        if batch is None:
+            todo = files.join(landing.loaded_paths(self.store.load_log(), self.spec), "path", "left_anti")
+            if todo.limit(1).count() == 0:
+                return None
+            self.evolve_raw(todo)
+            base = self.store.load_log().agg(F.max("load_id")).first()[0] or 0
+            start = datetime.fromisoformat(self.next_ingest_time())
+            ranked = dense_index(todo.select("file_id", "path", "size_bytes", "last_modified"),
+                                 ["last_modified", "path"], "ordinal")
+            ranked = ranked.select(
+                "file_id", "path", "size_bytes", "last_modified",
+                (F.lit(base) + F.col("ordinal") + 1).alias("load_id"),
+                F.pmod(F.xxhash64("path"), F.lit(parts)).alias("part"),
+                (F.lit(start) + F.make_dt_interval(secs=F.col("ordinal") / F.lit(1000.0))).alias("ingested_at"))
+            batch = self.store.begin_batch(ranked, start.isoformat(), parts, batch_id)
+        done = self.store.committed_parts(batch.batch_id)
+        for p in range(batch.parts):
+            if p not in done:
+                self.load_part(batch, p)
+        return batch
+
     def load_part(self, batch: Batch, part: int, hook: Hook = _no_hook) -> None:
         files = self.store.batch_files(batch).where(F.col("part") == part)
         ingested = F.lit(datetime.fromisoformat(batch.ingested_at))
@@ -124,11 +154,12 @@ class Ingest:
         fl.typed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             per_file = fl.per_file().join(fl.meta, "file_id")
+            loaded_at = F.col("ingested_at") if "ingested_at" in files.columns else ingested
             log = per_file.select(
                 "load_id", F.lit(self.spec.dataset).alias("dataset"), F.col("path").alias("file_path"),
                 F.col("__checksum").alias("file_checksum"),
                 F.col("__last_modified_ntz").alias("file_last_modified"),
-                ingested.cast("timestamp").alias("loaded_at"),
+                loaded_at.cast("timestamp").alias("loaded_at"),
                 log_status(F.col("records"), F.col("rejected")).alias("status"),
                 F.col("records").cast("bigint").alias("rows_parsed"),
                 F.col("loaded").cast("bigint").alias("rows_loaded"), "first_error")

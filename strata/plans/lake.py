@@ -135,10 +135,14 @@ class DatasetStore:
         return [Batch(**json.loads(self.fs.read_text(f"{self.raw_dir}/_intents/{n}")))
                 for n in self.fs.list_names(f"{self.raw_dir}/_intents") if n.endswith(".json")]
 
-    def begin_batch(self, files: DataFrame, ingested_at: str, parts: int) -> Batch:
+    def find_batch(self, batch_id: str) -> Batch | None:
+        path = f"{self.raw_dir}/_intents/{batch_id}.json"
+        return Batch(**json.loads(self.fs.read_text(path))) if self.fs.exists(path) else None
+
+    def begin_batch(self, files: DataFrame, ingested_at: str, parts: int, batch_id: str | None = None) -> Batch:
         """Record a batch's file list and ingest time before anything is loaded."""
         existing = [n for n in self.fs.list_names(f"{self.raw_dir}/_intents") if n.endswith(".json")]
-        batch_id = f"{len(existing) + 1:08d}"
+        batch_id = batch_id or f"{len(existing) + 1:08d}"
         files.write.mode("overwrite").parquet(self.batch_files_path(batch_id))
         b = Batch(batch_id, ingested_at, parts)
         self.fs.write_text(f"{self.raw_dir}/_intents/{batch_id}.json", json.dumps(b.__dict__))

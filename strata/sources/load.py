@@ -100,6 +100,10 @@ class FileLoad:
         meta = landing.lineage(files.select("file_id", "path", "last_modified"), lines, checksums).select(
             "file_id", F.col("path").alias("__path"), F.col("checksum").alias("__checksum"),
             F.col("last_modified_ntz").alias("__last_modified_ntz"))
+        if "ingested_at" in files.columns:
+            # one ingest time per file (file streams); otherwise one for the whole load
+            meta = meta.join(files.select("file_id", F.col("ingested_at").alias("__ingested_at")), "file_id")
+            ingested_at = F.col("__ingested_at")
         self.meta = meta
         self.typed = typed(with_headers(recs), self.data_fields, json_columns).join(meta, "file_id")
         self.ingested_at = ingested_at
