@@ -60,29 +60,6 @@ def pending_files(sources: DataFrame, load_log: DataFrame, spec: DatasetSpec) ->
             .withColumn("previously_failed", F.coalesce(F.col("previously_failed"), F.lit(False))))
 
 
-def _sha256_stream(batches):
-    """SHA-256 per file over lines sorted by (file_id, line_no), streamed batch by batch."""
-    import hashlib
-
-    import pandas as pd
-
-    current, h = None, None
-    for pdf in batches:
-        ids, texts = [], []
-        for fid, text in zip(pdf["file_id"].tolist(), pdf["text"].tolist()):
-            if fid != current:
-                if current is not None:
-                    ids.append(current)
-                    texts.append(h.hexdigest())
-                current, h = fid, hashlib.sha256()
-            h.update(text.encode("utf-8"))
-            h.update(b"\n")
-        if ids:
-            yield pd.DataFrame({"file_id": ids, "checksum": texts})
-    if current is not None:
-        yield pd.DataFrame({"file_id": [current], "checksum": [h.hexdigest()]})
-
-
 def checksums(files: DataFrame, lines: DataFrame) -> DataFrame:
     """``file_id``, ``checksum``: lower-case hex SHA-256 of each object's bytes.
 
@@ -90,11 +67,33 @@ def checksums(files: DataFrame, lines: DataFrame) -> DataFrame:
     task, streaming its lines in order through Arrow batches (bounded memory);
     files are spread over tasks by id. Empty objects hash no bytes.
     """
+    def sha256_stream(batches):
+        # defined here so it is shipped to the Python workers by value
+        import hashlib
+
+        import pandas as pd
+
+        current, h = None, None
+        for pdf in batches:
+            ids, sums = [], []
+            for fid, text in zip(pdf["file_id"].tolist(), pdf["text"].tolist()):
+                if fid != current:
+                    if current is not None:
+                        ids.append(current)
+                        sums.append(h.hexdigest())
+                    current, h = fid, hashlib.sha256()
+                h.update(text.encode("utf-8"))
+                h.update(b"\n")
+            if ids:
+                yield pd.DataFrame({"file_id": ids, "checksum": sums})
+        if current is not None:
+            yield pd.DataFrame({"file_id": [current], "checksum": [h.hexdigest()]})
+
     ids = files.select("file_id")
     mine = lines.join(ids, "file_id", "left_semi").dropDuplicates(["file_id", "line_no"])
     hashed = (mine.repartition("file_id").sortWithinPartitions("file_id", "line_no")
               .select("file_id", "text")
-              .mapInPandas(_sha256_stream, "file_id long, checksum string"))
+              .mapInPandas(sha256_stream, "file_id long, checksum string"))
     return ids.join(hashed, "file_id", "left").select(
         "file_id", F.coalesce(F.col("checksum"), F.lit(EMPTY_SHA256)).alias("checksum"))
 
