@@ -75,7 +75,7 @@ class Ingest:
 
     def new_columns(self, pending: DataFrame) -> list[inference.InferredColumn]:
         schema = self.store.raw_schema()
-        return inference.new_columns(self.records(pending), pending, schema.fieldNames())
+        return inference.new_columns(pending, self.lines, schema.fieldNames(), self.chunk_lines)
 
     def evolve_raw(self, pending: DataFrame) -> list[inference.InferredColumn]:
         """Add the new header columns of the pending files to RAW (typed by inference)."""

@@ -243,3 +243,53 @@ def staging_evolve(spark: SparkSession, d: str) -> DataFrame:
     return ing.store.staging()
 
 
+
+
+# DuckDB statements of what the landing jobs return, over views named after the tables.
+SOURCE_FILES_SQL = """
+SELECT path, substr(path, length('user_activity/user_events/') + 1) AS relative_path, size_bytes, last_modified
+FROM landed_files
+WHERE bucket = 'landing' AND starts_with(path, 'user_activity/user_events/')
+  AND regexp_matches(substr(path, length('user_activity/user_events/') + 1), '(^|/)[^/]*\\.csv$')
+"""
+
+PENDING_FILES_SQL = f"""
+SELECT f.path, f.size_bytes, f.last_modified,
+       EXISTS (SELECT 1 FROM load_log l WHERE l.file_path = f.path AND l.status = 'LOAD_FAILED'
+               AND l.dataset = 'USER_ACTIVITY.USER_EVENTS') AS previously_failed
+FROM ({SOURCE_FILES_SQL}) f
+WHERE NOT EXISTS (SELECT 1 FROM load_log l WHERE l.file_path = f.path
+                  AND l.status IN ('LOADED', 'PARTIALLY_LOADED') AND l.dataset = 'USER_ACTIVITY.USER_EVENTS')
+"""
+
+FILE_LINEAGE_SQL = f"""
+WITH content AS (
+  SELECT file_id, sha256(string_agg(text || chr(10), '' ORDER BY line_no)) AS checksum
+  FROM (SELECT DISTINCT file_id, line_no, text FROM landed_lines) GROUP BY file_id)
+SELECT f.path, coalesce(c.checksum, sha256('')) AS checksum,
+       (f.last_modified AT TIME ZONE 'UTC') AS last_modified_ntz
+FROM landed_files f JOIN ({SOURCE_FILES_SQL}) s ON s.path = f.path LEFT JOIN content c ON c.file_id = f.file_id
+"""
+
+REWRITTEN_FILES_SQL = f"""
+WITH last AS (
+  SELECT file_path, arg_max(file_checksum, (loaded_at, load_id)) AS logged_checksum,
+         arg_max(file_last_modified, (loaded_at, load_id)) AS logged_last_modified, max(loaded_at) AS loaded_at
+  FROM load_log WHERE status IN ('LOADED', 'PARTIALLY_LOADED') AND dataset = 'USER_ACTIVITY.USER_EVENTS'
+  GROUP BY file_path)
+SELECT c.path, l.logged_checksum, c.checksum AS current_checksum, l.logged_last_modified,
+       c.last_modified_ntz AS current_last_modified, l.loaded_at
+FROM ({FILE_LINEAGE_SQL}) c JOIN last l ON l.file_path = c.path
+WHERE c.checksum <> l.logged_checksum
+"""
+
+LOAD_STATUS_SQL = f"""
+WITH p AS (SELECT count(*) AS n, coalesce(sum(size_bytes), 0) AS b FROM ({PENDING_FILES_SQL})),
+last AS (SELECT arg_max(file_path, (loaded_at, load_id)) AS path, max(loaded_at) AS at FROM load_log
+         WHERE status IN ('LOADED', 'PARTIALLY_LOADED') AND dataset = 'USER_ACTIVITY.USER_EVENTS'),
+failed AS (SELECT count(*) AS n FROM (SELECT file_path FROM load_log WHERE dataset = 'USER_ACTIVITY.USER_EVENTS'
+                                     GROUP BY file_path HAVING bool_and(status = 'LOAD_FAILED')))
+SELECT 'USER_ACTIVITY.USER_EVENTS' AS dataset, p.n AS pending_files, p.b AS pending_bytes,
+       last.path AS last_loaded_path, last.at AS last_loaded_at, failed.n AS failed_files
+FROM p, last, failed
+"""

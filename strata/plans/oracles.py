@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from strata.plans import load_jobs as L
 from strata.plans import raw_reports as R
 from strata.plans import staging_jobs as S
 
@@ -26,4 +27,16 @@ def all_sql() -> dict[str, str]:
         "staging_build": S.STAGING_BUILD_SQL,
         "merge_upsert": S.MERGE_RECENT_LOADS_SQL,
         "staging_as_of": S.STAGING_AS_OF_SQL,
+        "json_extract_typed": S.JSON_EXTRACT_TYPED_SQL,
+        "staging_incremental_merge": S.TOUCHED_KEYS_MERGE_SQL,
+        "staging_batch_by_batch": S.STAGING_BUILD_SQL,
+        "staging_add_flatten_field": S.STAGING_WITH_UTM_SOURCE_SQL,
+        "merge_change_summary": S.MERGE_ACTIONS_SQL,
+        "raw_staging_reconcile": S.RAW_STAGING_RECONCILE_SQL,
+        "json_key_profile": R.JSON_KEY_PROFILE_SQL,
+        "source_file_scan": L.SOURCE_FILES_SQL,
+        "pending_files": L.PENDING_FILES_SQL,
+        "file_lineage": L.FILE_LINEAGE_SQL,
+        "rewritten_files": L.REWRITTEN_FILES_SQL,
+        "load_status": L.LOAD_STATUS_SQL,
     }

@@ -234,3 +234,16 @@ j AS (
               AND w.EVENT_DATE IS NOT DISTINCT FROM l.EVENT_DATE)
 SELECT * FROM j WHERE len(changed) > 0
 """
+
+JSON_KEY_PROFILE_SQL = """
+WITH obj AS (SELECT EVENT_METADATA AS m FROM raw_user_events
+             WHERE EVENT_METADATA IS NOT NULL AND json_type(EVENT_METADATA) = 'OBJECT'),
+kv AS (SELECT k AS json_key, json_type(json_extract(m, '$."' || k || '"')) AS t
+       FROM obj, unnest(json_keys(m)) AS u(k))
+SELECT json_key, count(*) AS rows, count(*) FILTER (WHERE t = 'NULL') AS null_rows,
+       coalesce(list_sort(list(DISTINCT CASE WHEN t = 'OBJECT' THEN 'object' WHEN t = 'ARRAY' THEN 'array'
+                                             WHEN t = 'BOOLEAN' THEN 'boolean' WHEN t = 'VARCHAR' THEN 'string'
+                                             WHEN t = 'NULL' THEN NULL ELSE 'number' END)
+                          FILTER (WHERE t <> 'NULL')), []) AS types
+FROM kv GROUP BY json_key
+"""

@@ -330,3 +330,73 @@ FROM {target} t FULL OUTER JOIN (SELECT *, TRUE AS __src FROM ({source})) s
 STAGING_BUILD_SQL = _upsert_sql(_merge_source_sql())
 MERGE_RECENT_LOADS_SQL = _upsert_sql(_merge_source_sql("__INGESTED_TIMESTAMP >= TIMESTAMPTZ '2025-03-01 00:00:00+00'"))
 STAGING_AS_OF_SQL = _merge_source_sql("__INGESTED_TIMESTAMP <= TIMESTAMPTZ '2025-02-15 00:00:00+00'")
+
+_TYPED_FIELDS_SQL = """
+       CAST(json_extract_string(EVENT_METADATA, '$.user_id') AS DECIMAL(38,0)) AS USER_ID,
+       CAST(json_extract_string(EVENT_METADATA, '$.session_duration') AS DECIMAL(38,0)) AS SESSION_DURATION,
+       json_extract_string(EVENT_METADATA, '$.device') AS DEVICE,
+       json_extract_string(EVENT_METADATA, '$.referrer') AS REFERRER,
+       CAST(json_extract_string(EVENT_METADATA, '$.amount') AS DOUBLE) AS AMOUNT,
+       json_extract_string(EVENT_METADATA, '$.currency') AS CURRENCY,
+       CAST(json_extract_string(EVENT_METADATA, '$.items') AS DECIMAL(38,0)) AS ITEMS,
+       json_extract_string(EVENT_METADATA, '$.payment_method') AS PAYMENT_METHOD"""
+
+JSON_EXTRACT_TYPED_SQL = f"""
+SELECT ID, EVENT_TYPE, EVENT_DATE, __FILE_NAME, __FILE_ROW_NUMBER, {_TYPED_FIELDS_SQL}
+FROM raw_user_events
+"""
+
+TOUCHED_KEYS_MERGE_SQL = _upsert_sql(_merge_source_sql(
+    "EXISTS (SELECT 1 FROM raw_user_events n WHERE n.__INGESTED_TIMESTAMP >= TIMESTAMPTZ '2025-03-01 00:00:00+00' "
+    "AND n.ID IS NOT DISTINCT FROM raw_user_events.ID AND n.EVENT_TYPE IS NOT DISTINCT FROM raw_user_events.EVENT_TYPE "
+    "AND n.EVENT_DATE IS NOT DISTINCT FROM raw_user_events.EVENT_DATE)"))
+
+MERGE_ACTIONS_SQL = f"""
+WITH s AS ({_merge_source_sql()})
+SELECT coalesce(t.ID, s.ID) AS ID, coalesce(t.EVENT_TYPE, s.EVENT_TYPE) AS EVENT_TYPE,
+       coalesce(t.EVENT_DATE, s.EVENT_DATE) AS EVENT_DATE,
+       CASE WHEN t.__FILE_NAME IS NULL THEN 'inserted' WHEN s.__FILE_NAME IS NULL THEN 'untouched'
+            WHEN {' OR '.join(f't.{c} IS DISTINCT FROM s.{c}' for c in STAGING_COLUMNS.replace(' ', '').split(',')
+                              if c not in ('ID', 'EVENT_TYPE', 'EVENT_DATE'))} THEN 'updated'
+            ELSE 'unchanged' END AS action
+FROM staging_user_events t FULL OUTER JOIN s
+  ON t.ID IS NOT DISTINCT FROM s.ID AND t.EVENT_TYPE IS NOT DISTINCT FROM s.EVENT_TYPE
+ AND t.EVENT_DATE IS NOT DISTINCT FROM s.EVENT_DATE
+"""
+
+RAW_STAGING_RECONCILE_SQL = f"""
+WITH w AS ({_merge_source_sql()}),
+j AS (
+  SELECT coalesce(w.ID, s.ID) AS ID, coalesce(w.EVENT_TYPE, s.EVENT_TYPE) AS EVENT_TYPE,
+         coalesce(w.EVENT_DATE, s.EVENT_DATE) AS EVENT_DATE,
+         w.__FILE_NAME IS NOT NULL AS has_w, s.__FILE_NAME IS NOT NULL AS has_s,
+         w.__FILE_NAME IS NOT NULL AND s.__FILE_NAME IS NOT NULL AND
+         ({' OR '.join(f'w.{c} IS DISTINCT FROM s.{c}' for c in STAGING_COLUMNS.replace(' ', '').split(',')
+                       if c not in ('ID', 'EVENT_TYPE', 'EVENT_DATE'))}) AS diff
+  FROM w FULL OUTER JOIN staging_user_events s
+    ON w.ID IS NOT DISTINCT FROM s.ID AND w.EVENT_TYPE IS NOT DISTINCT FROM s.EVENT_TYPE
+   AND w.EVENT_DATE IS NOT DISTINCT FROM s.EVENT_DATE)
+SELECT ID, EVENT_TYPE, EVENT_DATE,
+       CASE WHEN NOT bool_or(has_s) THEN 'missing_in_staging' WHEN NOT bool_or(has_w) THEN 'only_in_staging'
+            ELSE 'differs' END AS status
+FROM j GROUP BY ID, EVENT_TYPE, EVENT_DATE
+HAVING NOT bool_or(has_s) OR NOT bool_or(has_w) OR bool_or(diff)
+"""
+
+
+def _with_utm_source_sql() -> str:
+    src = _merge_source_sql().replace(
+        "{txt}".format(txt="json_extract_string(EVENT_METADATA, '$.payment_method')") + " AS PAYMENT_METHOD",
+        "json_extract_string(EVENT_METADATA, '$.payment_method') AS PAYMENT_METHOD, "
+        "json_extract_string(EVENT_METADATA, '$.utm.source') AS UTM_SOURCE")
+    cols = [c.strip() for c in STAGING_COLUMNS.split(",")]
+    pick = ", ".join(f"CASE WHEN s.__src THEN s.{c} ELSE t.{c} END AS {c}" for c in cols)
+    return f"""
+SELECT {pick}, CASE WHEN s.__src THEN s.UTM_SOURCE END AS UTM_SOURCE
+FROM staging_user_events t FULL OUTER JOIN (SELECT *, TRUE AS __src FROM ({src})) s
+  ON t.ID IS NOT DISTINCT FROM s.ID AND t.EVENT_TYPE IS NOT DISTINCT FROM s.EVENT_TYPE
+ AND t.EVENT_DATE IS NOT DISTINCT FROM s.EVENT_DATE
+"""
+
+
+STAGING_WITH_UTM_SOURCE_SQL = _with_utm_source_sql()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.typing import INFERENCE_ORDER
+from strata.functions import csv as C
 from strata.sources.load import data_records, headers, parsed_records
 from strata.sources.records import CHUNK_LINES
 
@@ -41,12 +42,14 @@ def column_order(recs: DataFrame, files: DataFrame) -> list[str]:
     return [r["name"] for r in first.orderBy("at").collect()]
 
 
-def value_profile(recs: DataFrame) -> DataFrame:
+def value_profile(recs: DataFrame, skip: list[str] | None = None) -> DataFrame:
     """Per column name: whether every non-NULL value fits each candidate type,
     NULL count and number of files whose header has the column."""
     data = data_records(recs).join(headers(recs).select("file_id", "columns"), "file_id")
     pairs = data.select("file_id", F.posexplode("columns").alias("pos", "name"), "fields").select(
         "file_id", "name", F.get(F.col("fields"), F.col("pos")).alias("text"))
+    if skip:
+        pairs = pairs.where(~F.col("name").isin(*skip))
     fits = [F.bool_and(F.col("text").isNull() | F.col("text").rlike(rx)).alias(f"fit{i}")
             for i, (_, rx) in enumerate(INFERENCE_ORDER)]
     values = pairs.groupBy("name").agg(*fits, F.count_if(F.col("text").isNull()).alias("nulls"))
@@ -55,17 +58,23 @@ def value_profile(recs: DataFrame) -> DataFrame:
     return per_file.join(values, "name", "left")
 
 
-def infer(recs: DataFrame, files: DataFrame, overrides: dict[str, T.DataType]) -> list[InferredColumn]:
-    """Columns of the given files' records, typed and with nullability, in header order."""
+def infer(recs: DataFrame, files: DataFrame, overrides: dict[str, T.DataType],
+          only_new_of: list[str] | None = None) -> list[InferredColumn]:
+    """Columns of the given files' records, typed and with nullability, in header order.
+
+    With ``only_new_of``, the values of those (already known) columns are not profiled.
+    """
     recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         names = column_order(recs, files)
         n_files = headers(recs).select("file_id").distinct().count()
-        prof = {r["name"]: r for r in value_profile(recs).collect()}
+        prof = {r["name"]: r for r in value_profile(recs, only_new_of).collect()}
     finally:
         recs.unpersist()
     out = []
     for i, name in enumerate(names):
+        if name not in prof:
+            continue
         r = prof[name]
         inferred = T.StringType()
         for j, (t, _) in enumerate(INFERENCE_ORDER):
@@ -97,8 +106,38 @@ def sample_files(sources: DataFrame, lines: DataFrame, count: int, chunk_lines:
         k *= 2
 
 
-def new_columns(recs: DataFrame, files: DataFrame, existing: list[str]) -> list[InferredColumn]:
-    """Header columns of the files that ``existing`` lacks, typed over every file carrying them."""
-    have = {c.upper() for c in existing}
-    cols = [c for c in infer(recs, files, {}) if c.name.upper() not in have]
+def file_headers(files: DataFrame, lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """``file_id``, ``columns`` (upper-cased header names) of each file with a header.
+
+    A header is the file's first line whenever that line closes all its quotes;
+    only files whose header spans lines are parsed in full.
+    """
+    first = (lines.where(F.col("line_no") == 1).join(files.select("file_id"), "file_id", "left_semi")
+             .dropDuplicates(["file_id"])
+             .withColumn("__open", C.ends_inside_quotes(F.col("text"), False)))
+    simple = first.where(~F.col("__open")).select(
+        "file_id", F.transform(C.split_fields(F.col("text")), lambda f: F.upper(f)).alias("columns"))
+    spanning = first.where(F.col("__open")).select("file_id")
+    full = headers(parsed_records(spanning, lines, chunk_lines)).select("file_id", "columns")
+    return simple.unionByName(full)
+
+
+def new_columns(files: DataFrame, lines: DataFrame, existing: list[str],
+                chunk_lines: int = CHUNK_LINES) -> list[InferredColumn]:
+    """Header columns of the files that ``existing`` lacks, typed over every file carrying them.
+
+    Only headers are read unless a new column turns up; then only the files that
+    carry one are parsed, and only the new columns are profiled.
+    """
+    have = [c.upper() for c in existing]
+    h = file_headers(files, lines, chunk_lines).join(files.select("file_id", "path"), "file_id")
+    fresh = h.select("file_id", "path", F.filter("columns", lambda c: ~F.array_contains(
+        F.array(*[F.lit(c) for c in have]), c)).alias("new")).where(F.size("new") > 0)
+    carriers = fresh.select("file_id", "path").collect()
+    if not carriers:
+        return []
+    spark = files.sparkSession
+    carrier_files = spark.createDataFrame(carriers, "file_id long, path string")
+    recs = parsed_records(carrier_files, lines, chunk_lines)
+    cols = [c for c in infer(recs, carrier_files, {}, only_new_of=have) if c.name.upper() not in set(have)]
     return [InferredColumn(i + 1, c.name, c.inferred, c.final, True) for i, c in enumerate(cols)]
