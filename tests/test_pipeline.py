@@ -100,3 +100,72 @@ def test_stopped_load_is_resumed_with_its_time(spark, sf):
     assert done.batch_id == pending_batch.batch_id
     stamps = ing.store.raw_batch(done).select(F.col("__INGESTED_TIMESTAMP")).distinct().collect()
     assert len(stamps) == 1
+
+
+def _reference_rejects(spark, sf):
+    """Rejected records of the pending files, worked out record by record in Python."""
+    import json
+    import re
+    from datetime import datetime
+
+    ing = ingest_for(spark, sf, "t-ref")
+    pend = ing.pending().select("file_id", "path").collect()
+    ids = {r.file_id: r.path for r in pend}
+    lines = ing.lines.where(F.col("file_id").isin(list(ids))).dropDuplicates(["file_id", "line_no"]).collect()
+    content = {}
+    for r in sorted(lines, key=lambda r: (r.file_id, r.line_no)):
+        content.setdefault(ids[r.file_id], []).append(r.text + "\n")
+    integer = re.compile(r"^[+-]?[0-9]+$")
+    number = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    stamp = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+
+    def no_duplicate_keys(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("duplicate key")
+        return dict(pairs)
+
+    def ok(col, v):
+        if col in ("ID", "CONSENT_VERSION"):
+            return bool(integer.match(v)) and -2**63 <= int(v) < 2**63
+        if col == "GEO_ACCURACY":
+            return bool(number.match(v))
+        if col == "EVENT_DATE":
+            if not stamp.match(v):
+                return False
+            try:
+                datetime.strptime(v, "%Y-%m-%d %H:%M:%S")
+                return True
+            except ValueError:
+                return False
+        if col == "EVENT_METADATA":
+            try:
+                json.loads(v, object_pairs_hook=no_duplicate_keys)
+                return True
+            except ValueError:
+                return False
+        return True
+
+    order = ["ID", "NAME", "COUNTRY", "EVENT_TYPE", "EVENT_DATE", "EVENT_METADATA", "SOURCE_PLATFORM",
+             "CONSENT_VERSION", "GEO_ACCURACY"]
+    out = set()
+    for path, parts in content.items():
+        recs = parse_dialect("".join(parts))
+        header = [h.upper() for h in recs[0]]
+        for n, rec in enumerate(recs[1:], start=1):
+            for col in order:
+                if col not in header:
+                    continue
+                i = header.index(col)
+                v = rec[i] if i < len(rec) else None
+                if v is None or v.strip(" \t\r") in ("", "NULL", "null"):
+                    continue
+                if not ok(col, v):
+                    out.add((path, n, col, v))
+                    break
+    return out
+
+
+def test_rejects_match_reference_checks(spark, sf):
+    got = {tuple(r) for r in load_jobs.load_rejects(spark, sf).collect()}
+    assert got == _reference_rejects(spark, sf)
