@@ -97,10 +97,9 @@ class Ingest:
     def next_ingest_time(self) -> str:
         """Now, or just after the latest ingest time already in RAW if that is later."""
         now = datetime.now(timezone.utc)
-        latest = self.store.raw().agg(F.max("__INGESTED_TIMESTAMP")).first()[0]
+        latest = self.store.latest_ingest_time()
         if latest is not None:
-            latest = latest if latest.tzinfo else latest.replace(tzinfo=timezone.utc)
-            now = max(now, latest + timedelta(milliseconds=1))
+            now = max(now, datetime.fromisoformat(latest) + timedelta(milliseconds=1))
         return now.astimezone(timezone.utc).isoformat()
 
     def begin(self, parts: int = 1, hook: Hook = _no_hook) -> Batch | None:
@@ -139,7 +138,9 @@ class Ingest:
                 (F.lit(base) + F.col("ordinal") + 1).alias("load_id"),
                 F.pmod(F.xxhash64("path"), F.lit(parts)).alias("part"),
                 (F.lit(start) + F.make_dt_interval(secs=F.col("ordinal") / F.lit(1000.0))).alias("ingested_at"))
-            batch = self.store.begin_batch(ranked, start.isoformat(), parts, batch_id)
+            count = ranked.count()
+            last = start + timedelta(milliseconds=max(count - 1, 0))
+            batch = self.store.begin_batch(ranked, start.isoformat(), parts, batch_id, last.isoformat())
         done = self.store.committed_parts(batch.batch_id)
         for p in range(batch.parts):
             if p not in done:

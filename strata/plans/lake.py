@@ -26,6 +26,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,7 @@ class Batch:
     batch_id: str
     ingested_at: str  # ISO-8601 UTC instant, microsecond precision
     parts: int
+    last_ingested_at: str | None = None  # latest per-file time when files get their own times
 
 
 def new_root(spark: SparkSession, name: str) -> str:
@@ -139,12 +141,32 @@ class DatasetStore:
         path = f"{self.raw_dir}/_intents/{batch_id}.json"
         return Batch(**json.loads(self.fs.read_text(path))) if self.fs.exists(path) else None
 
-    def begin_batch(self, files: DataFrame, ingested_at: str, parts: int, batch_id: str | None = None) -> Batch:
+    def latest_ingest_time(self) -> str | None:
+        """Latest ingest time in RAW, from batch intents and a cached figure for the seed.
+
+        The seed's maximum is computed once (a one-column scan) and kept in a
+        marker, so later loads do not rescan RAW.
+        """
+        times = [b.last_ingested_at or b.ingested_at for b in self.batches()]
+        if self.raw_seed:
+            marker = f"{self.raw_dir}/_seed_latest_ingest"
+            if self.fs.exists(marker):
+                seed = self.fs.read_text(marker).strip() or None
+            else:
+                v = self.spark.read.parquet(self.raw_seed).agg(F.max("__INGESTED_TIMESTAMP")).first()[0]
+                seed = v.astimezone(timezone.utc).isoformat() if v is not None else None
+                self.fs.write_text(marker, seed or "")
+            if seed:
+                times.append(seed)
+        return max(times, key=lambda t: datetime.fromisoformat(t)) if times else None
+
+    def begin_batch(self, files: DataFrame, ingested_at: str, parts: int, batch_id: str | None = None,
+                    last_ingested_at: str | None = None) -> Batch:
         """Record a batch's file list and ingest time before anything is loaded."""
         existing = [n for n in self.fs.list_names(f"{self.raw_dir}/_intents") if n.endswith(".json")]
         batch_id = batch_id or f"{len(existing) + 1:08d}"
         files.write.mode("overwrite").parquet(self.batch_files_path(batch_id))
-        b = Batch(batch_id, ingested_at, parts)
+        b = Batch(batch_id, ingested_at, parts, last_ingested_at)
         self.fs.write_text(f"{self.raw_dir}/_intents/{batch_id}.json", json.dumps(b.__dict__))
         return b
 

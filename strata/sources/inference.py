@@ -126,18 +126,23 @@ def new_columns(files: DataFrame, lines: DataFrame, existing: list[str],
                 chunk_lines: int = CHUNK_LINES) -> list[InferredColumn]:
     """Header columns of the files that ``existing`` lacks, typed over every file carrying them.
 
-    Only headers are read unless a new column turns up; then only the files that
-    carry one are parsed, and only the new columns are profiled.
+    The distinct header layouts are aggregated first (a handful of rows); only
+    when one holds a new column are the files carrying it parsed, and only the
+    new columns profiled.
     """
     have = [c.upper() for c in existing]
-    h = file_headers(files, lines, chunk_lines).join(files.select("file_id", "path"), "file_id")
-    fresh = h.select("file_id", "path", F.filter("columns", lambda c: ~F.array_contains(
-        F.array(*[F.lit(c) for c in have]), c)).alias("new")).where(F.size("new") > 0)
-    carriers = fresh.select("file_id", "path").collect()
-    if not carriers:
+    first = (lines.where(F.col("line_no") == 1).join(files.select("file_id"), "file_id", "left_semi")
+             .dropDuplicates(["file_id"]))
+    layouts = first.groupBy(
+        C.ends_inside_quotes(F.col("text"), False).alias("open"),
+        F.transform(C.split_fields(F.col("text")), lambda f: F.upper(f)).alias("columns")).count().collect()
+    known = set(have)
+    if not any(r.open for r in layouts) and all(set(r.columns) <= known for r in layouts):
         return []
-    spark = files.sparkSession
-    carrier_files = spark.createDataFrame(carriers, "file_id long, path string")
-    recs = parsed_records(carrier_files, lines, chunk_lines)
-    cols = [c for c in infer(recs, carrier_files, {}, only_new_of=have) if c.name.upper() not in set(have)]
+    h = file_headers(files, lines, chunk_lines)
+    # the carrier list is used by several jobs below: cut its lineage (written to the checkpoint folder)
+    carriers = h.where(F.exists("columns", lambda c: ~c.isin(*have))).select("file_id") \
+        .join(files.select("file_id", "path"), "file_id").checkpoint(eager=True)
+    recs = parsed_records(carriers, lines, chunk_lines)
+    cols = [c for c in infer(recs, carriers, {}, only_new_of=have) if c.name.upper() not in known]
     return [InferredColumn(i + 1, c.name, c.inferred, c.final, True) for i, c in enumerate(cols)]
