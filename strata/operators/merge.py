@@ -57,6 +57,31 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return merge_join(target, source, keys).select(*merged_columns(target, source))
 
 
+# Largest source, in rows, merged by broadcasting it instead of shuffling the target.
+BROADCAST_SOURCE_ROWS = 2_000_000
+
+
+def upsert_delta(target: DataFrame, source: DataFrame, keys: Sequence[str],
+                 broadcast_rows: int = BROADCAST_SOURCE_ROWS) -> DataFrame:
+    """:func:`upsert` for a source that is usually small next to the target.
+
+    The source is materialised once (a reliable checkpoint in the shared
+    checkpoint folder) and counted. When it has at most ``broadcast_rows``
+    rows, its keys are broadcast: target rows of other keys pass through an
+    anti-join without being shuffled, and only the target rows of source keys
+    take part in the full outer join. A larger source falls back to the plain
+    full outer join.
+    """
+    source = source.checkpoint(eager=True)
+    if source.count() > broadcast_rows:
+        return upsert(target, source, keys)
+    src_keys = F.broadcast(source.select(*keys))
+    untouched = target.join(src_keys, key_condition(target, src_keys, keys), "left_anti")
+    touched = target.join(src_keys, key_condition(target, src_keys, keys), "left_semi")
+    merged = upsert(touched, source, keys)
+    return untouched.unionByName(merged, allowMissingColumns=True).select(*merged.columns)
+
+
 def upsert_with_action(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As :func:`upsert`, plus an ``action`` column saying what the merge did to each row:
     inserted, updated (some non-key value changed, NULL-safe), unchanged or untouched."""

@@ -18,7 +18,7 @@ from strata.functions import json as J
 from strata.functions.time import utc_day, utc_instant
 from strata.operators import staging as S
 from strata.operators.dedup import first_per_key, sort_columns
-from strata.operators.merge import key_condition, upsert
+from strata.operators.merge import key_condition, upsert, upsert_delta
 from strata.operators.subsets import subset_filter as where_all
 from strata.plans import catalog
 from strata.plans.lake import DatasetStore, new_root
@@ -94,7 +94,7 @@ def incremental_merge(raw: DataFrame, target: DataFrame, touched: DataFrame, spe
     tk = touched.select(*keys).dropDuplicates(keys)
     rows = raw.join(tk, key_condition(raw, tk, keys), "left_semi")
     target = S.evolve(target, S.wanted_schema(raw.schema, spec))
-    return upsert(target, S.merge_source(rows, spec), keys)
+    return upsert_delta(target, S.merge_source(rows, spec), keys)
 
 
 def staging_incremental_merge(spark: SparkSession, d: str) -> DataFrame:

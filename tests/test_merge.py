@@ -49,3 +49,15 @@ def test_filters_are_parenthesised(spark):
     assert got == {("AT", "purchase"), ("DE", "purchase")}
     assert subset_filter(df, []).count() == 4
     assert df.where(F.lit(True)).count() == 4
+
+
+def test_delta_upsert_equals_full_upsert(spark):
+    from strata.operators.merge import upsert_delta
+
+    target = spark.createDataFrame(
+        [(1, "a", "old", 1), (1, "a", "old", 1), (2, "b", "keep", 2), (None, "n", "nullkey", 3)], SCHEMA)
+    source = spark.createDataFrame([(1, "a", None, 9), (3, "c", "new", 3), (None, "n", "nullkey2", 4)], SCHEMA)
+    full = sorted(map(tuple, upsert(target, source, ["k1", "k2"]).collect()), key=str)
+    for limit in (0, 10):
+        delta = sorted(map(tuple, upsert_delta(target, source, ["k1", "k2"], limit).collect()), key=str)
+        assert delta == full
