@@ -107,21 +107,24 @@ def staging_incremental_merge(spark: SparkSession, d: str) -> DataFrame:
 def replay_sources(raw: DataFrame, spec, step: F.Column) -> DataFrame:
     """The merge source of every step of a replay, computed in one pass.
 
-    Step ``s`` merges the winners among all rows with step <= ``s``. Per key, the
-    row of least rank (in sort-key order) over a running frame of steps is the
-    winner as of each step; the result has one row per key and step in which
+    Step ``s`` merges the winners among all rows with step <= ``s``. Rows are
+    first cut to the best row per key and step (a map-side top-1, so a key with
+    very many rows ships one row per task); those are ranked per key in
+    sort-key order, and the least rank over a running frame of steps is the
+    winner as of each step. The result has one row per key and step in which
     the key has rows, holding that step's winner.
     """
     from pyspark.sql import Window
 
     keys = list(spec.primary_keys)
+    order = sort_columns(spec.sort_key)
     kept = raw.where(S.content_filter(raw, spec)).withColumn("__step", step)
-    ranked = kept.withColumn("__rank", F.row_number().over(
-        Window.partitionBy(*keys).orderBy(*sort_columns(spec.sort_key))))
+    per_step = first_per_key(kept, [*keys, "__step"], order)
+    ranked = per_step.withColumn("__rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     row = F.struct(*[F.col(f"`{c}`") for c in raw.columns])
     as_of = ranked.select("__step", F.min_by(row, "__rank").over(
         Window.partitionBy(*keys).orderBy("__step").rangeBetween(Window.unboundedPreceding, 0)).alias("__row"))
-    return as_of.select("__step", "__row.*").dropDuplicates([*keys, "__step"])
+    return as_of.select("__step", "__row.*")
 
 
 def staging_batch_by_batch(spark: SparkSession, d: str) -> DataFrame:
@@ -215,15 +218,18 @@ def raw_staging_reconcile(spark: SparkSession, d: str) -> DataFrame:
 
 
 def staging_duplicate_keys(spark: SparkSession, d: str) -> DataFrame:
-    """Keys held by more than one STAGING row, and whether those rows are identical."""
+    """Keys held by more than one STAGING row, and whether those rows are identical.
+
+    One aggregation: the row count is combined map-side and the distinct-row
+    count is planned as a shuffle on (key, row) first, so a key with very many
+    rows is spread over tasks.
+    """
     keys = list(datasets.user_events().primary_keys)
     stg = _staging(spark, d)
-    from pyspark.sql import Window
-    w = Window.partitionBy(*keys)
-    dup = stg.withColumn("__n", F.count(F.lit(1)).over(w)).where(F.col("__n") > 1)
-    return dup.groupBy(*keys).agg(
+    g = stg.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in stg.columns])) == 1).alias("identical"))
+        F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in stg.columns])).alias("__versions"))
+    return g.where(F.col("rows") > 1).select(*keys, "rows", (F.col("__versions") == 1).alias("identical"))
 
 
 def subset_filter(spark: SparkSession, d: str) -> DataFrame:
