@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,28 +33,36 @@ class InferredColumn:
         return self.inferred != self.final
 
 
-def column_order(recs: DataFrame, files: DataFrame) -> list[str]:
-    """Distinct header names (upper-cased) in order of first appearance: files by path, then position."""
-    h = headers(recs).join(files.select("file_id", "path"), "file_id")
-    pairs = h.select("path", F.posexplode("columns").alias("pos", "name"))
-    first = pairs.groupBy("name").agg(F.min(F.struct("path", "pos")).alias("at"))
-    return [r["name"] for r in first.orderBy("at").collect()]
+ALL_FILES = "\u0000files"
 
 
-def value_profile(recs: DataFrame, skip: list[str] | None = None) -> DataFrame:
-    """Per column name: whether every non-NULL value fits each candidate type,
-    NULL count and number of files whose header has the column."""
-    data = data_records(recs).join(headers(recs).select("file_id", "columns"), "file_id")
-    pairs = data.select("file_id", F.posexplode("columns").alias("pos", "name"), "fields").select(
-        "file_id", "name", F.get(F.col("fields"), F.col("pos")).alias("text"))
+def profile(recs: DataFrame, files: DataFrame, skip: list[str] | None = None) -> DataFrame:
+    """One aggregation over (file, column, value): per column name its first
+    appearance (path, position), files whose header has it, NULL count and
+    whether every non-NULL value fits each candidate type. ``skip`` names
+    columns whose values need no profile (known columns)."""
+    h = headers(recs).join(files.select("file_id", "path"), "file_id")
+    data = data_records(recs).select("file_id", "fields")
+    per_header = h.select("file_id", "path", F.posexplode("columns").alias("pos", "name"))
+    values = data.join(h.select("file_id", "columns"), "file_id").select(
+        "file_id", F.posexplode("columns").alias("pos", "name"), "fields").select(
+        "name", F.get(F.col("fields"), F.col("pos")).alias("text"))
     if skip:
-        pairs = pairs.where(~F.col("name").isin(*skip))
-    fits = [F.bool_and(F.col("text").isNull() | F.col("text").rlike(rx)).alias(f"fit{i}")
+        values = values.where(~F.col("name").isin(*skip))
+    marks = per_header.select("name", F.struct("path", "pos").alias("at"), F.col("file_id"),
+                              F.lit(None).cast("string").alias("text"), F.lit(True).alias("is_header"))
+    vals = values.select("name", F.lit(None).cast("struct<path:string,pos:int>").alias("at"),
+                         F.lit(None).cast("long").alias("file_id"), "text", F.lit(False).alias("is_header"))
+    # one extra group counts the files that have a header at all
+    every = h.select(F.lit(ALL_FILES).alias("name"), F.lit(None).cast("struct<path:string,pos:int>").alias("at"),
+                     "file_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("is_header"))
+    u = marks.unionByName(vals).unionByName(every)
+    fits = [F.bool_and(F.col("is_header") | F.col("text").isNull() | F.col("text").rlike(rx)).alias(f"fit{i}")
             for i, (_, rx) in enumerate(INFERENCE_ORDER)]
-    values = pairs.groupBy("name").agg(*fits, F.count_if(F.col("text").isNull()).alias("nulls"))
-    per_file = headers(recs).select("file_id", F.explode(F.array_distinct("columns")).alias("name")) \
-        .groupBy("name").agg(F.count(F.lit(1)).alias("files"))
-    return per_file.join(values, "name", "left")
+    return u.groupBy("name").agg(
+        F.min("at").alias("at"), F.count_distinct("file_id").alias("files"),
+        F.count_if(~F.col("is_header") & F.col("text").isNull()).alias("nulls"),
+        F.count_if(~F.col("is_header")).alias("values"), *fits)
 
 
 def infer(recs: DataFrame, files: DataFrame, overrides: dict[str, T.DataType],
@@ -64,26 +71,19 @@ def infer(recs: DataFrame, files: DataFrame, overrides: dict[str, T.DataType],
 
     With ``only_new_of``, the values of those (already known) columns are not profiled.
     """
-    recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        names = column_order(recs, files)
-        n_files = headers(recs).select("file_id").distinct().count()
-        prof = {r["name"]: r for r in value_profile(recs, only_new_of).collect()}
-    finally:
-        recs.unpersist()
+    rows = profile(recs, files, only_new_of).collect()
+    n_files = next((r["files"] for r in rows if r["name"] == ALL_FILES), 0)
+    rows = [r for r in rows if r["name"] != ALL_FILES]
     out = []
-    for i, name in enumerate(names):
-        if name not in prof:
-            continue
-        r = prof[name]
+    for i, r in enumerate(sorted(rows, key=lambda r: (r["at"]["path"], r["at"]["pos"]))):
         inferred = T.StringType()
         for j, (t, _) in enumerate(INFERENCE_ORDER):
             if r[f"fit{j}"] is None or r[f"fit{j}"]:
                 inferred = t
                 break
-        final = overrides.get(name.upper(), inferred)
+        final = overrides.get(r["name"].upper(), inferred)
         nullable = not (r["files"] == n_files and (r["nulls"] or 0) == 0)
-        out.append(InferredColumn(i + 1, name, inferred, final, nullable))
+        out.append(InferredColumn(i + 1, r["name"], inferred, final, nullable))
     return out
 
 
