@@ -169,6 +169,22 @@ def load_rejects(spark: SparkSession, d: str) -> DataFrame:
     return ing.store.quarantine().select("path", "record_no", "first_bad_column", "bad_value")
 
 
+def value_shape(text: F.Column) -> F.Column:
+    """The shape of a value: digits become 9, letters a, everything else is kept."""
+    return F.regexp_replace(F.regexp_replace(text, r"[0-9]", "9"), r"\p{L}", "a")
+
+
+def reject_patterns(spark: SparkSession, d: str) -> DataFrame:
+    """Rejected records of a load grouped by failing column and value shape, with a sample
+    location, so producers can see which malformed values they send and how often."""
+    rej = load_rejects(spark, d)
+    return rej.groupBy("first_bad_column", value_shape(F.col("bad_value")).alias("value_shape")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("path").alias("files"),
+        F.min(F.struct("path", "record_no")).alias("first"),
+    ).select("first_bad_column", "value_shape", "records", "files",
+             F.col("first.path").alias("example_path"), F.col("first.record_no").alias("example_record_no"))
+
+
 def raw_load_incremental(spark: SparkSession, d: str) -> DataFrame:
     """Append every pending events file to RAW; return the appended rows."""
     ing = ingest_for(spark, d, "load")

@@ -169,3 +169,10 @@ def _reference_rejects(spark, sf):
 def test_rejects_match_reference_checks(spark, sf):
     got = {tuple(r) for r in load_jobs.load_rejects(spark, sf).collect()}
     assert got == _reference_rejects(spark, sf)
+
+
+def test_reject_patterns_cover_every_reject(spark, sf):
+    patterns = load_jobs.reject_patterns(spark, sf).collect()
+    assert sum(r.records for r in patterns) == len(_reference_rejects(spark, sf))
+    shape = load_jobs.value_shape(F.lit("#12a é")).alias("s")
+    assert spark.range(1).select(shape).first().s == "#99a a"
