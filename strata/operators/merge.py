@@ -4,6 +4,11 @@ Matches are found by a NULL-safe equi-join on the composite key. A matched
 target row takes every source value, NULLs included; unmatched target rows are
 kept as they are (repeats stay repeated); source keys absent from the target
 are inserted. Target columns the source lacks keep their value.
+
+The merge is a left outer join of the target to the source (one row per key),
+so adaptive execution can split a target key held by very many rows, plus the
+source rows whose key the target lacks, found against the target's distinct
+keys (combined map-side before the shuffle).
 """
 
 from __future__ import annotations
@@ -14,7 +19,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MATCHED = "__matched"
 SOURCE_SIDE = "__from_source"
 TARGET_SIDE = "__from_target"
 
@@ -23,17 +27,6 @@ def key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def merge_join(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Full outer join of target and source on the key, with side markers.
-
-    Columns are prefixed ``t.`` / ``s.`` through aliases; callers pick values with
-    :func:`merged_columns`.
-    """
-    t = target.withColumn(TARGET_SIDE, F.lit(True)).alias("t")
-    s = source.withColumn(SOURCE_SIDE, F.lit(True)).alias("s")
-    return t.join(s, key_condition(t, s, keys), "full_outer")
-
-
 def merged_columns(target: DataFrame, source: DataFrame) -> list[Column]:
     """Output columns of an upsert: target order, then source-only columns."""
     src_cols = {c.upper(): c for c in source.columns}
@@ -52,9 +45,22 @@ def merged_columns(target: DataFrame, source: DataFrame) -> list[Column]:
     return out
 
 
+def _inserted(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: list[str]) -> DataFrame:
+    """Source rows whose key is not in the target, shaped to ``columns``."""
+    tk = target.select(*keys).distinct()
+    new = source.join(tk, key_condition(source, tk, keys), "left_anti")
+    src = {c.upper(): c for c in source.columns}
+    types = dict(target.dtypes)
+    return new.select(*[F.col(f"`{src[c.upper()]}`").alias(c) if c.upper() in src
+                        else F.lit(None).cast(types[c]).alias(c) for c in columns])
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target after merging ``source`` (one row per key) into it."""
-    return merge_join(target, source, keys).select(*merged_columns(target, source))
+    t = target.withColumn(TARGET_SIDE, F.lit(True)).alias("t")
+    s = source.withColumn(SOURCE_SIDE, F.lit(True)).alias("s")
+    kept = t.join(s, key_condition(t, s, keys), "left").select(*merged_columns(target, source))
+    return kept.unionByName(_inserted(target, source, keys, kept.columns))
 
 
 # Largest source, in rows, merged by broadcasting it instead of shuffling the target.
@@ -85,15 +91,19 @@ def upsert_delta(target: DataFrame, source: DataFrame, keys: Sequence[str],
 def upsert_with_action(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As :func:`upsert`, plus an ``action`` column saying what the merge did to each row:
     inserted, updated (some non-key value changed, NULL-safe), unchanged or untouched."""
-    j = merge_join(target, source, keys)
+    t = target.withColumn(TARGET_SIDE, F.lit(True)).alias("t")
+    s = source.withColumn(SOURCE_SIDE, F.lit(True)).alias("s")
     tgt_cols = {c.upper() for c in target.columns}
-    non_key = [c for c in source.columns if c.upper() not in {k.upper() for k in keys} and c.upper() in tgt_cols]
+    key_set = {k.upper() for k in keys}
+    non_key = [c for c in source.columns if c.upper() not in key_set and c.upper() in tgt_cols]
     t_names = {c.upper(): c for c in target.columns}
     differs = reduce(lambda a, b: a | b,
                      [~F.col(f"t.`{t_names[c.upper()]}`").eqNullSafe(F.col(f"s.`{c}`")) for c in non_key],
                      F.lit(False))
-    action = (F.when(F.col(f"t.{TARGET_SIDE}").isNull(), F.lit("inserted"))
-              .when(F.col(f"s.{SOURCE_SIDE}").isNull(), F.lit("untouched"))
+    action = (F.when(F.col(f"s.{SOURCE_SIDE}").isNull(), F.lit("untouched"))
               .when(differs, F.lit("updated"))
               .otherwise(F.lit("unchanged")))
-    return j.select(*merged_columns(target, source), action.alias("action"))
+    kept = t.join(s, key_condition(t, s, keys), "left").select(*merged_columns(target, source),
+                                                                action.alias("action"))
+    cols = [c for c in kept.columns if c != "action"]
+    return kept.unionByName(_inserted(target, source, keys, cols).withColumn("action", F.lit("inserted")))
