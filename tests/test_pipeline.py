@@ -176,3 +176,57 @@ def test_reject_patterns_cover_every_reject(spark, sf):
     assert sum(r.records for r in patterns) == len(_reference_rejects(spark, sf))
     shape = load_jobs.value_shape(F.lit("#12a é")).alias("s")
     assert spark.range(1).select(shape).first().s == "#99a a"
+
+
+def test_profiles_latest_update_wins(spark, sf):
+    """Profiles STAGING against a record-by-record Python version of the same rules."""
+    import json
+    import re
+    from datetime import datetime
+
+    from strata.plans import refresh as R
+
+    got = {r.ID: r for r in R.profiles_bootstrap(spark, sf).collect()}
+    ing = ingest_for(spark, sf, "t-prof", with_state=False)
+    files = ing.landed_files.where(F.col("path").startswith("user_activity/user_profiles/")
+                                   & F.col("path").endswith(".csv")).collect()
+    ids = {f.file_id: f.path for f in files}
+    lines = ing.lines.where(F.col("file_id").isin(list(ids))).dropDuplicates(["file_id", "line_no"]).collect()
+    content = {}
+    for r in sorted(lines, key=lambda r: (r.file_id, r.line_no)):
+        content.setdefault(ids[r.file_id], []).append(r.text + "\n")
+    best = {}
+    for path, parts in content.items():
+        recs = parse_dialect("".join(parts))
+        header = [h.upper() for h in recs[0]]
+        for n, rec in enumerate(recs[1:], start=1):
+            row = {c: (rec[i] if i < len(rec) else None) for i, c in enumerate(header)}
+            row = {c: (None if v is None or v.strip(" \t\r") in ("", "NULL", "null") else v) for c, v in row.items()}
+            if row.get("ID") is not None and not re.match(r"^[+-]?[0-9]+$", row["ID"]):
+                continue
+            ts = row.get("UPDATED_AT")
+            if ts is not None:
+                try:
+                    ts = datetime.strptime(ts, "%Y-%m-%d %H:%M:%S") if re.match(
+                        r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", ts) else "bad"
+                except ValueError:
+                    ts = "bad"
+            if ts == "bad":
+                continue
+            try:
+                prefs = json.loads(row["PREFERENCES"]) if row.get("PREFERENCES") is not None else None
+            except ValueError:
+                continue
+            if not isinstance(prefs, dict | list) or len(prefs) == 0:
+                continue
+            key = None if row.get("ID") is None else int(row["ID"])
+            # greatest UPDATED_AT first, a NULL one before all; then smallest file, then record
+            rank = (0 if ts is None else 1, -(ts.timestamp()) if ts else 0, path, n)
+            if key not in best or rank < best[key][0]:
+                best[key] = (rank, prefs, path, n)
+    assert set(got) == set(best)
+    for key, (_, prefs, path, n) in best.items():
+        r = got[key]
+        assert (r["__FILE_NAME"], int(r["__FILE_ROW_NUMBER"])) == (path, n)
+        p = prefs if isinstance(prefs, dict) else {}
+        assert (r.LANGUAGE, r.NEWSLETTER, r.THEME) == (p.get("language"), p.get("newsletter"), p.get("theme"))
