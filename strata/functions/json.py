@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.spec import FlattenField
 
@@ -74,11 +73,3 @@ def entries(v: Column) -> tuple[Column, Column]:
     as_map = F.try_variant_get(v, "$", "map<string,variant>")
     as_array = F.try_variant_get(v, "$", "array<variant>")
     return as_map, as_array
-
-
-def json_equal_text(v: Column) -> Column:
-    """Canonical JSON text of a VARIANT: numbers normalised and object keys sorted."""
-    return F.to_json(v)
-
-
-VARIANT = T.VariantType()

@@ -11,7 +11,7 @@ from strata.plans.load_jobs import Stop, ingest_for
 
 
 def parse_dialect(data: str) -> list[list[str]]:
-    """Character-by-character reference parser of the dataset's CSV dialect."""
+    """Character-by-character parser of the dataset's CSV dialect."""
     records, fields, buf, enclosed, i = [], [], [], False, 0
     in_quotes = False
     while i < len(data):
@@ -45,7 +45,7 @@ def sf(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
-def test_dialect_scan_matches_reference_parser(spark, sf):
+def test_dialect_scan_matches_brute_force_parser(spark, sf):
     ing = ingest_for(spark, sf, "t-dialect")
     src = ing.sources().select("file_id", "path")
     lines = ing.lines.join(src, "file_id").dropDuplicates(["file_id", "line_no"]).collect()
@@ -102,7 +102,7 @@ def test_stopped_load_is_resumed_with_its_time(spark, sf):
     assert len(stamps) == 1
 
 
-def _reference_rejects(spark, sf):
+def _brute_force_rejects(spark, sf):
     """Rejected records of the pending files, worked out record by record in Python."""
     import json
     import re
@@ -166,14 +166,14 @@ def _reference_rejects(spark, sf):
     return out
 
 
-def test_rejects_match_reference_checks(spark, sf):
+def test_rejects_match_brute_force_checks(spark, sf):
     got = {tuple(r) for r in load_jobs.load_rejects(spark, sf).collect()}
-    assert got == _reference_rejects(spark, sf)
+    assert got == _brute_force_rejects(spark, sf)
 
 
 def test_reject_patterns_cover_every_reject(spark, sf):
     patterns = load_jobs.reject_patterns(spark, sf).collect()
-    assert sum(r.records for r in patterns) == len(_reference_rejects(spark, sf))
+    assert sum(r.records for r in patterns) == len(_brute_force_rejects(spark, sf))
     shape = load_jobs.value_shape(F.lit("#12a é")).alias("s")
     assert spark.range(1).select(shape).first().s == "#99a a"
 
