@@ -230,3 +230,60 @@ def test_profiles_latest_update_wins(spark, sf):
         assert (r["__FILE_NAME"], int(r["__FILE_ROW_NUMBER"])) == (path, n)
         p = prefs if isinstance(prefs, dict) else {}
         assert (r.LANGUAGE, r.NEWSLETTER, r.THEME) == (p.get("language"), p.get("newsletter"), p.get("theme"))
+
+
+def _parsed_files(spark, sf, pending_only):
+    ing = ingest_for(spark, sf, "t-files")
+    src = (ing.pending() if pending_only else ing.sources()).select("file_id", "path").collect()
+    ids = {r.file_id: r.path for r in src}
+    lines = ing.lines.where(F.col("file_id").isin(list(ids))).dropDuplicates(["file_id", "line_no"]).collect()
+    content = {}
+    for r in sorted(lines, key=lambda r: (r.file_id, r.line_no)):
+        content.setdefault(ids[r.file_id], []).append(r.text + "\n")
+    return {p: parse_dialect("".join(parts)) for p, parts in content.items()}, ing
+
+
+def test_field_level_reports_match_brute_force(spark, sf):
+    files, ing = _parsed_files(spark, sf, pending_only=False)
+    tokens = ("", "NULL", "null")
+    want_nulls = Counter((p, n, tuple(None if f.strip(" \t\r") in tokens else f for f in rec))
+                         for p, recs in files.items() for n, rec in enumerate(recs) if n > 0)
+    got_nulls = Counter((r.path, r.record_no, tuple(r.fields)) for r in load_jobs.csv_null_tokens(spark, sf).collect())
+    assert got_nulls == want_nulls
+    want_ragged = {(p, n, len(recs[0]), len(rec), "padded" if len(rec) < len(recs[0]) else "truncated")
+                   for p, recs in files.items() for n, rec in enumerate(recs) if n > 0 and len(rec) != len(recs[0])}
+    assert {tuple(r) for r in load_jobs.csv_ragged_rows(spark, sf).collect()} == want_ragged
+    raw_cols = set(ing.store.raw_schema().fieldNames())
+    layouts = {}
+    for p, recs in files.items():
+        cols = tuple(h.upper() for h in recs[0])
+        n, first = layouts.get(cols, (0, p))
+        layouts[cols] = (n + 1, min(first, p))
+    want_variants = {(c, n, first, tuple(x for x in c if x not in raw_cols)) for c, (n, first) in layouts.items()}
+    got_variants = {(tuple(r.columns), r.files, r.first_path, tuple(r.new_columns))
+                    for r in load_jobs.header_variants(spark, sf).collect()}
+    assert got_variants == want_variants
+
+
+def test_load_by_name_matches_brute_force(spark, sf):
+    files, ing = _parsed_files(spark, sf, pending_only=True)
+    raw_cols = set(ing.store.raw_schema().fieldNames())
+    want = {(p, i + 1, h, h.upper(), h.upper() in raw_cols) for p, recs in files.items() if recs
+            for i, h in enumerate(recs[0])}
+    assert {tuple(r) for r in load_jobs.load_by_name(spark, sf).collect()} == want
+
+
+def test_approx_key_counts_within_five_percent(spark, sf):
+    from strata.plans import raw_reports
+
+    raw = spark.read.parquet(os.path.join(sf, "raw_user_events.parquet"))
+    exact = {r[0]: (r[1], r[2]) for r in raw.groupBy(F.to_date("__INGESTED_TIMESTAMP").alias("d")).agg(
+        F.count(F.lit(1)), F.count_distinct(F.struct("ID", "EVENT_TYPE", "EVENT_DATE"))).collect()}
+    for r in raw_reports.approx_key_cardinality(spark, sf).collect():
+        rows, keys = exact[r.ingest_day]
+        assert r.rows == rows and abs(r.approx_keys - keys) <= 0.05 * keys
+
+
+def test_restarted_refresh_equals_uninterrupted(spark, sf):
+    cols = lambda df: Counter(tuple(r) for r in df.drop("__INGESTED_TIMESTAMP").collect())
+    assert cols(refresh.events_refresh_restart(spark, sf)) == cols(refresh.events_refresh(spark, sf))
