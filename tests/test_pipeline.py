@@ -287,3 +287,86 @@ def test_approx_key_counts_within_five_percent(spark, sf):
 def test_restarted_refresh_equals_uninterrupted(spark, sf):
     cols = lambda df: Counter(tuple(r) for r in df.drop("__INGESTED_TIMESTAMP").collect())
     assert cols(refresh.events_refresh_restart(spark, sf)) == cols(refresh.events_refresh(spark, sf))
+
+
+def _canon(x):
+    """A JSON value in a form where equal values compare equal (120.50 == 120.5, key order ignored)."""
+    from decimal import Decimal
+
+    if isinstance(x, bool) or x is None or isinstance(x, str):
+        return x
+    if isinstance(x, int | float | Decimal):
+        d = Decimal(str(x)).normalize()
+        return ("num", format(d, "f"))
+    if isinstance(x, dict):
+        return tuple(sorted((k, _canon(v)) for k, v in x.items()))
+    return tuple(_canon(v) for v in x)
+
+
+def test_lateral_flatten_matches_json_module(spark, sf):
+    import json
+    from decimal import Decimal
+
+    from strata.plans import raw_reports
+
+    raw = spark.read.parquet(os.path.join(sf, "raw_user_events.parquet")).select(
+        "__FILE_NAME", "__FILE_ROW_NUMBER", "EVENT_METADATA").collect()
+    want = Counter()
+    for r in raw:
+        try:
+            v = json.loads(r.EVENT_METADATA, parse_float=Decimal) if r.EVENT_METADATA is not None else None
+        except ValueError:
+            v = None
+        if isinstance(v, dict):
+            for k, x in v.items():
+                want[(r["__FILE_NAME"], r["__FILE_ROW_NUMBER"], k, None, _canon(x))] += 1
+        elif isinstance(v, list):
+            for i, x in enumerate(v):
+                want[(r["__FILE_NAME"], r["__FILE_ROW_NUMBER"], None, i, _canon(x))] += 1
+    out = raw_reports.lateral_flatten(spark, sf).select(
+        "__FILE_NAME", "__FILE_ROW_NUMBER", "entry_key", "entry_index", F.to_json("entry_value").alias("v")).collect()
+    got = Counter((r["__FILE_NAME"], r["__FILE_ROW_NUMBER"], r.entry_key, r.entry_index,
+                   _canon(json.loads(r.v, parse_float=Decimal))) for r in out)
+    assert got == want
+
+
+def test_schema_jobs(spark, sf):
+    import re
+
+    files, _ = _parsed_files(spark, sf, pending_only=False)
+    sample = [p for p in sorted(files) if len(files[p]) > 1][:5]
+    names = []
+    for p in sample:
+        for h in files[p][0]:
+            if h.upper() not in names:
+                names.append(h.upper())
+    patterns = [("bigint", r"^[+-]?[0-9]+$"), ("double", r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+                ("boolean", r"(?i)^(true|false)$"), ("timestamp_ntz", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")]
+    want = {}
+    for name in names:
+        values = []
+        for p in sample:
+            head = [h.upper() for h in files[p][0]]
+            if name in head:
+                i = head.index(name)
+                values += [rec[i] if i < len(rec) else None for rec in files[p][1:]]
+        vals = [v for v in values if v is not None and v.strip(" \t\r") not in ("", "NULL", "null")]
+        t = next((t for t, rx in patterns if all(re.match(rx, v) for v in vals)), "string")
+        want[name] = "variant" if name == "EVENT_METADATA" else t
+    got = {r.column_name: r.data_type for r in load_jobs.infer_raw_schema(spark, sf).collect()}
+    assert got == want
+    evolved = {r.column_name: (r.data_type, r.added) for r in load_jobs.raw_schema_evolution(spark, sf).collect()}
+    assert {k: v for k, v in evolved.items() if v[1]} == {"CONSENT_VERSION": ("bigint", True),
+                                                         "GEO_ACCURACY": ("double", True)}
+    diff = [(r.position, r.column_name, r.data_type) for r in load_jobs.staging_schema_diff(spark, sf).collect()]
+    assert diff == [(1, "CONSENT_VERSION", "bigint"), (2, "GEO_ACCURACY", "double")]
+    created = [r.column_name for r in staging_jobs_module().staging_create(spark, sf).orderBy("position").collect()]
+    assert created[:6] == ["ID", "NAME", "COUNTRY", "EVENT_TYPE", "EVENT_DATE", "SOURCE_PLATFORM"]
+    assert created[-8:] == ["USER_ID", "SESSION_DURATION", "DEVICE", "REFERRER", "AMOUNT", "CURRENCY", "ITEMS",
+                            "PAYMENT_METHOD"]
+
+
+def staging_jobs_module():
+    from strata.plans import staging_jobs
+
+    return staging_jobs
