@@ -15,8 +15,11 @@ is a prefix composition, computed in two levels:
 2. The per-chunk maps (one row per chunk) are composed per file the same way,
    giving each chunk's true start state, record offset and last record start.
 
-Lines that are whole records by themselves (the vast majority) pass straight
-through; only lines of multi-line records are grouped and joined.
+Most objects never leave a quote open at a line end. For those, every line is a
+record by itself (by induction from the first line), so they skip the scan: a
+per-file aggregate finds them and their lines pass through map-side, with no
+shuffle of the text. Only objects with an open quote somewhere take the two-level
+scan, and within those only the lines of multi-line records are grouped.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 from strata.functions import csv as C
 
 CHUNK_LINES = 1 << 20
+# Largest number of plain-file ids broadcast to select their lines; beyond it they are joined by shuffle.
+BROADCAST_FILE_IDS = 1_000_000
 
 
 def _compose(win: Window, f0: str, f1: str, prefix: str) -> list[Column]:
@@ -63,7 +68,25 @@ def records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     copies of a (file_id, line_no) row count once. Returns ``file_id``,
     ``record_no`` (0-based ordinal: 0 is the header) and ``text`` (the record,
     lines joined by ``\\n``).
+
+    The plain-file ids are materialised (a checkpoint in the shared checkpoint
+    folder) so that their count decides between a broadcast and a shuffle join.
     """
+    base = lines.select("file_id", "line_no", "text")
+    info = base.groupBy("file_id").agg(
+        F.max(C.ends_inside_quotes(F.col("text"), False).cast("int")).alias("open"),
+        F.count(F.lit(1)).alias("n"), F.min("line_no").alias("lo"), F.max("line_no").alias("hi"))
+    plain = info.where((F.col("open") == 0) & (F.col("lo") == 1) & (F.col("hi") == F.col("n"))) \
+        .select("file_id").checkpoint(eager=True)
+    ids = F.broadcast(plain) if plain.count() <= BROADCAST_FILE_IDS else plain
+    simple = base.join(ids, "file_id", "left_semi").select(
+        "file_id", (F.col("line_no") - 1).alias("record_no"), "text")
+    rest = base.join(ids, "file_id", "left_anti")
+    return simple.unionByName(scanned_records(rest, chunk_lines))
+
+
+def scanned_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """:func:`records` by the two-level quote-state scan, for objects that need it."""
     # shuffle by (file, chunk) before the regexes so they run in parallel after the
     # exchange; the windows below reuse this partitioning
     base = (lines.select("file_id", "line_no", "text")

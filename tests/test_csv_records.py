@@ -3,7 +3,7 @@
 import pytest
 
 from strata.functions import csv as C
-from strata.sources.records import fields, records
+from strata.sources.records import fields, records, scanned_records
 
 # made up for the test: quoted JSON, doubled quotes, a quoted newline, null tokens,
 # padded fields, a carriage return, a three-line record and a copied line
@@ -38,3 +38,9 @@ def test_null_tokens(spark):
     df = spark.createDataFrame([(["", "NULL", "null", " null ", "Null", "n/a", "x"],)], "f array<string>")
     out = df.select(C.null_tokens(df.f).alias("f")).first().f
     assert out == [None, None, None, None, "Null", "n/a", "x"]
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 1 << 20])
+def test_scan_alone_gives_the_same_records(lines, chunk):
+    got = {(r.file_id, r.record_no): list(r.fields) for r in fields(scanned_records(lines, chunk)).collect()}
+    assert got == EXPECTED
