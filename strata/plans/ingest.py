@@ -115,13 +115,15 @@ class Ingest:
                              F.pmod(F.xxhash64("path"), F.lit(parts)).alias("part")).drop("ordinal")
         return self.store.begin_batch(files, self.next_ingest_time(), parts)
 
-    def run_files(self, files: DataFrame, batch_id: str, parts: int = 1) -> Batch | None:
+    def run_files(self, files: DataFrame, batch_id: str, parts: int = 1,
+                  per_file_times: bool = True) -> Batch | None:
         """Load the given listing rows as the batch ``batch_id``, once.
 
         Files already recorded as loaded are skipped; a batch already begun is
         finished (or left alone when complete), so redelivering the same files
-        under the same id loads nothing twice. Each file gets its own ingest
-        time, increasing in (last_modified, path) order after the batch time.
+        under the same id loads nothing twice. With ``per_file_times`` each file
+        gets its own ingest time, increasing in (last_modified, path) order
+        after the batch time; otherwise the batch shares one.
         """
         batch = self.store.find_batch(batch_id)
         if batch is None:
@@ -138,7 +140,9 @@ class Ingest:
                 (F.lit(base) + F.col("ordinal") + 1).alias("load_id"),
                 F.pmod(F.xxhash64("path"), F.lit(parts)).alias("part"),
                 (F.lit(start) + F.make_dt_interval(secs=F.col("ordinal") / F.lit(1000.0))).alias("ingested_at"))
-            count = ranked.count()
+            if not per_file_times:
+                ranked = ranked.drop("ingested_at")
+            count = ranked.count() if per_file_times else 1
             last = start + timedelta(milliseconds=max(count - 1, 0))
             batch = self.store.begin_batch(ranked, start.isoformat(), parts, batch_id, last.isoformat())
         done = self.store.committed_parts(batch.batch_id)
