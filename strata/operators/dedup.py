@@ -26,7 +26,7 @@ def sort_column(text: str) -> Column:
     """Order for one sort-key item ``COL [ASC|DESC] [NULLS FIRST|LAST]``.
 
     Without an explicit NULLS clause, NULLs sort last ascending and first
-    descending, as in the warehouse dialect the sort keys are written for.
+    descending, the usual SQL default for sort keys.
     """
     m = _SORT_RE.match(text)
     if not m:
