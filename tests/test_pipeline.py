@@ -370,3 +370,21 @@ def staging_jobs_module():
     from strata.plans import staging_jobs
 
     return staging_jobs
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf):
+    from strata.plans import raw_reports
+
+    def run():
+        return (sorted(tuple(r) for r in raw_reports.late_events(spark, sf).collect()),
+                sorted(tuple(r) for r in raw_reports.approx_key_cardinality(spark, sf).select("ingest_day", "rows")
+                       .collect()),
+                sorted(tuple(r) for r in load_jobs.file_lineage(spark, sf).collect()))
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
