@@ -116,7 +116,8 @@ def within(queries: DataFrame, fps: DataFrame, radius: int = RADIUS) -> DataFram
     masks = [sum(0xFF << (8 * i) for i in kept) for kept in combinations(range(8), 8 - radius)]
     masks = [m - (1 << 64) if m >> 63 else m for m in masks]
     keyed = lambda df: df.select("fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in masks])).alias("t", "k"))
-    met = keyed(queries).withColumnRenamed("fp", "query").join(keyed(fps), ["t", "k"])
+    # merged, not broadcast: the tables are many times larger than the fingerprints that Spark sizes them by
+    met = keyed(queries).withColumnRenamed("fp", "query").join(keyed(fps).hint("merge"), ["t", "k"])
     changed = F.col("query").bitwiseXOR(F.col("fp"))
     first = F.coalesce(*[F.when(changed.bitwiseAND(F.lit(m)) == 0, F.lit(i)) for i, m in enumerate(masks)])
     return met.withColumn("bits", F.bit_count(changed)).filter((F.col("bits") <= radius) & (F.col("t") == first)).select("query", "fp", "bits")

@@ -134,8 +134,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     own = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                       F.coalesce(F.col("doc_id").cast("bigint"), lowest).alias("doc"), F.xxhash64("text").alias("mark"))
     maybe = stored(suspects(own, min_chars, bits), "suspects")
-    repeated = (maybe.groupBy("key").agg(F.count_distinct("doc").alias("n"), F.max("doc").alias("keeper"))
-                .filter(F.col("n") >= min_docs).select("key", "keeper"))
+    # stored, so that the join below can split a key that very many documents share
+    repeated = stored(maybe.groupBy("key").agg(F.count_distinct("doc").alias("n"), F.max("doc").alias("keeper"))
+                      .filter(F.col("n") >= min_docs).select("key", "keeper"), "repeated")
     drops = (maybe.join(repeated, "key").filter("doc <> keeper").groupBy("doc", "mark")
              .agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines")))
 

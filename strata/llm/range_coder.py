@@ -15,10 +15,10 @@ BLOCK = 4096
 COUNT = 15
 #: Slots for contexts in each block. More would help longer blocks only.
 CONTEXTS = 1024
-#: Ids from 8 on are grouped by their leading bit and the next two; smaller ones stand alone.
-BASES = np.array([*range(8), *[(4 + q) << e for e in range(1, 17) for q in range(4)]], dtype=np.int64)
-BITS = np.array([0] * 8 + [e for e in range(1, 17) for _ in range(4)], dtype=np.uint32)
-LARGEST = (8 << 16) - 1
+#: Ids from 4 on are grouped by their leading two bits; smaller ones stand alone.
+BASES = np.array([*range(4), *[(2 + q) << e for e in range(1, 17) for q in range(2)]], dtype=np.int64)
+BITS = np.array([0] * 4 + [e for e in range(1, 17) for _ in range(2)], dtype=np.uint32)
+LARGEST = (4 << 16) - 1
 U16, LOW = np.uint64(16), np.uint64(0xFFFF)
 
 
@@ -65,17 +65,17 @@ def _active(sizes: np.ndarray) -> list[int]:
     return np.searchsorted(-sizes, -np.arange(sizes[0]), "left").tolist()
 
 
-def encode(blocks: list[np.ndarray]) -> list[bytes]:
-    """Code blocks of 1 to BLOCK ids each, the longest first. Ids are at most LARGEST."""
+def encode(blocks: list[np.ndarray], largest: int) -> list[bytes]:
+    """Code blocks of 1 to BLOCK ids each, the longest first. ``largest`` bounds the ids and is at most LARGEST."""
     sizes, count = np.array([len(b) for b in blocks]), len(blocks)
     ids = np.zeros((sizes[0], count), np.int64)
     for i, b in enumerate(blocks):
         ids[:len(b), i] = b
-    if ids.max() > LARGEST:
+    if largest > LARGEST:
         raise ValueError(f"ids above {LARGEST} can't be coded")
-    group_of = np.repeat(np.arange(len(BASES), dtype=np.uint8), np.diff([*BASES, ids.max() + 1 if ids.max() >= BASES[-1] else BASES[-1] + 1]))
+    group_of = np.repeat(np.arange(len(BASES), dtype=np.uint8), np.diff([*BASES, LARGEST + 1]))
     groups = group_of.take(ids)
-    model = _Blocks(count, int(ids.max()))
+    model = _Blocks(count, largest)
     low, width = np.zeros(count, np.uint64), np.full(count, (1 << 32) - 1, np.uint64)
     out, at = np.zeros((2 * sizes[0] + 2) * count, np.uint32), np.arange(count)
 
@@ -117,7 +117,7 @@ def encode(blocks: list[np.ndarray]) -> list[bytes]:
 
 
 def decode(coded: list[bytes], sizes: list[int], largest: int) -> list[np.ndarray]:
-    """The ids of blocks coded together; ``largest`` is the greatest id among them."""
+    """The ids of blocks coded together; ``largest`` as given to ``encode``."""
     sizes, count = np.array(sizes), len(coded)
     words = np.zeros((count, max(map(len, coded)) // 2 + 2), np.uint16)
     for i, b in enumerate(coded):

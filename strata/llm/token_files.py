@@ -114,8 +114,9 @@ def write(docs: DataFrame, path: str, vocabulary: str, end: int = END) -> None:
 def frame(part: int, first: int, doc_ids: list[int | None], docs: list[np.ndarray]) -> pa.RecordBatch:
     ids = np.concatenate(docs)
     blocks = [ids[i:i + BLOCK] for i in range(0, len(ids), BLOCK)]
-    coded = [b for i in range(0, len(blocks), BLOCKS) for b in encode(blocks[i:i + BLOCKS])]
-    row = {"part": part, "first": first, "doc_ids": doc_ids, "sizes": [len(d) for d in docs], "largest": int(ids.max()),
+    largest = int(ids.max())
+    coded = [b for i in range(0, len(blocks), BLOCKS) for b in encode(blocks[i:i + BLOCKS], largest)]
+    row = {"part": part, "first": first, "doc_ids": doc_ids, "sizes": [len(d) for d in docs], "largest": largest,
            "blocks": coded, "checksums": [crc32(b.astype("<u4", copy=False)) for b in blocks]}
     kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
     return pa.record_batch([pa.array([v], kind) for v, kind in zip(row.values(), kinds)], names=list(row))
