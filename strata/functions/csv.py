@@ -27,9 +27,9 @@ _PLAIN_FIELD = r'(?!' + _WS + r'*")[^,]*'
 _FIELD = r"(?:" + _QUOTED_FIELD + "|" + _PLAIN_FIELD + ")"
 
 # A physical line read from a record start is complete when all its quotes close.
-COMPLETE_FROM_RECORD_START = r"(?s)^" + _FIELD + r"(?:," + _FIELD + r")*\z"
+COMPLETE_FROM_RECORD_START = r"(?s)^" + _FIELD + r"(?:," + _FIELD + r")*+\z"
 # A line that starts inside an enclosed field is complete when that field and all later ones close.
-COMPLETE_FROM_INSIDE_QUOTES = r"(?s)^" + _QUOTED_BODY + r'"[^,]*(?:,' + _FIELD + r")*\z"
+COMPLETE_FROM_INSIDE_QUOTES = r"(?s)^" + _QUOTED_BODY + r'"[^,]*(?:,' + _FIELD + r")*+\z"
 # One field followed by its separator (a comma is appended to every record).
 FIELD_TOKEN = r"(?s)(" + _FIELD + r"),"
 _ENCLOSED_CONTENT = r"(?s)^" + _WS + r'*"(' + _QUOTED_BODY + r')"'

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def utc_wall_clock(ts: Column) -> Column:
     """A TIMESTAMP as UTC wall-clock time (TIMESTAMP_NTZ)."""
-    return F.to_utc_timestamp(ts, F.current_timezone()).cast("timestamp_ntz")
+    seconds = (F.unix_micros(ts) / F.lit(1000000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_day(ts: Column) -> Column:

@@ -11,6 +11,8 @@ NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 BOOLEAN_TEXT = r"(?i)^(true|false)$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+_END = "\u2404 end of value"
+
 # Inference candidates, tried in this order; a column takes the first whose text
 # form every non-NULL value has, else string.
 INFERENCE_ORDER = (
@@ -21,6 +23,16 @@ INFERENCE_ORDER = (
 )
 
 
+def is_json_text(text: Column) -> Column:
+    """True if the whole text is one JSON value of any kind; objects may repeat a key.
+
+    A parser stops after the first value, so the text is read as the first of two elements: whatever
+    follows it, or cuts it short, then breaks the list or changes its length.
+    """
+    listed = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    return F.coalesce((F.json_array_length(listed) == 2) & (F.get_json_object(listed, "$[1]") == _END), F.lit(False))
+
+
 def convert(text: Column, data_type: T.DataType, is_json: bool = False) -> tuple[Column, Column]:
     """(value, ok) for a text field loaded into ``data_type``.
 
@@ -28,7 +40,7 @@ def convert(text: Column, data_type: T.DataType, is_json: bool = False) -> tuple
     JSON columns keep their text and only check that it parses.
     """
     if is_json or isinstance(data_type, T.VariantType):
-        ok = F.try_parse_json(text).isNotNull()
+        ok = is_json_text(text)
         value = text
     elif isinstance(data_type, T.LongType | T.IntegerType | T.ShortType | T.ByteType):
         value = text.try_cast(data_type.simpleString())

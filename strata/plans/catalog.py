@@ -40,7 +40,22 @@ def drop_entry(spark: SparkSession, name: str) -> None:
 
 
 def point_table(spark: SparkSession, name: str, path: str, schema=None) -> None:
-    """(Re)register an external Parquet table at ``path`` (with ``schema`` when given)."""
+    """(Re)register an external Parquet table at ``path`` (with ``schema`` when given).
+
+    A table that exists is pointed at the new files, so readers always find it. It is
+    created anew only if a column has gone or changed its type.
+    """
+    plain = name.replace("`", "")
+    if spark.catalog.tableExists(plain) and spark.catalog.getTable(plain).tableType != "VIEW":
+        have = {f.name: f.dataType for f in spark.table(name).schema}
+        want = {f.name: f.dataType for f in schema or spark.read.parquet(path).schema}
+        if all(want.get(c) == kind for c, kind in have.items()) and list(want)[:len(have)] == list(have):
+            added = ", ".join(f"`{c}` {kind.simpleString()}" for c, kind in want.items() if c not in have)
+            if added:
+                spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added})")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(plain)
+            return
     drop_entry(spark, name)
     cols = f"({schema.toDDL()}) " if schema is not None else ""
     spark.sql(f"CREATE TABLE {name} {cols}USING parquet LOCATION '{path}'")

@@ -6,6 +6,7 @@ through Spark readers and writers.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +49,33 @@ class FileSystem:
             fs.delete(p, False)
         fs.rename(tmp, p)
 
+    def create_new(self, path: str) -> bool:
+        """Create an empty file; False if it exists, decided by the file system in one step."""
+        p = self._path(path)
+        fs = self._fs(p)
+        fs.mkdirs(p.getParent())
+        try:
+            return bool(fs.createNewFile(p)) if fs.getScheme() != "file" else bool(self._jvm.java.io.File(p.toUri().getPath()).createNewFile())
+        except Py4JJavaError:
+            if fs.exists(p):
+                return False
+            raise
+
+    def touch(self, path: str) -> None:
+        """Rewrite an empty file, which renews its modification time."""
+        p = self._path(path)
+        self._fs(p).create(p, True).close()
+
+    def modified(self, path: str) -> float | None:
+        """Modification time in seconds, or None if the file has gone."""
+        p = self._path(path)
+        fs = self._fs(p)
+        return fs.getFileStatus(p).getModificationTime() / 1000 if fs.exists(p) else None
+
+    def delete(self, path: str) -> None:
+        p = self._path(path)
+        self._fs(p).delete(p, False)
+
     def read_text(self, path: str) -> str:
         p = self._path(path)
         fs = self._fs(p)

@@ -27,6 +27,7 @@ import json
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -291,13 +292,19 @@ class DatasetStore:
     def staging(self) -> DataFrame | None:
         return self.read_version(self.staging_dir, self.staging_seed)
 
-    def publish_staging(self, df: DataFrame, before_mark=lambda: None) -> str:
-        return self.publish(self.staging_dir, df, {"raw_commits": self.raw_commits()}, before_mark)
+    def publish_staging(self, df: DataFrame, before_mark=lambda: None, merged: bool = True) -> str:
+        """Make ``df`` the current STAGING; ``merged`` says that it reflects all committed RAW parts."""
+        note = {"raw_commits": self.raw_commits(), "config": self._config_mark()} if merged else None
+        return self.publish(self.staging_dir, df, note, before_mark)
+
+    def _config_mark(self) -> int:
+        """Changes with the dataset's configuration, such as an added flatten field."""
+        return crc32(repr(self.spec).encode())
 
     def staging_is_current(self) -> bool:
-        """True when the current STAGING was merged from exactly the committed RAW parts."""
-        return bool(self._versions(self.staging_dir)) and \
-            self.version_note(self.staging_dir).get("raw_commits") == self.raw_commits()
+        """True when the current STAGING was merged from exactly the committed RAW parts under this configuration."""
+        note = self.version_note(self.staging_dir) if self._versions(self.staging_dir) else {}
+        return note.get("raw_commits") == self.raw_commits() and note.get("config") == self._config_mark()
 
     def evolve_staging(self, fields: list[T.StructField]) -> None:
         if fields:

@@ -164,7 +164,7 @@ def build_staging(store: DatasetStore, raw: DataFrame | None = None, before_mark
     raw = store.raw() if raw is None else raw
     wanted = S.wanted_schema(raw.schema, spec)
     if store.staging() is None:
-        store.publish_staging(S.empty_like(spark, wanted))
+        store.publish_staging(S.empty_like(spark, wanted), merged=False)
     store.evolve_staging(S.missing_columns(store.staging().schema, wanted))
     store.publish_staging(S.build(raw, store.staging(), spec), before_mark)
     catalog.register_staging(store)
