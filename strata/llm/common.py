@@ -83,7 +83,11 @@ def training_texts(docs: DataFrame, marks: DataFrame, per_label: int) -> DataFra
     ``per_label`` for each label.
     """
     order = W.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (marks.select("doc_id", "label").filter(~held_out() & F.col("label").isNotNull()).distinct()
+    known = marks.select("doc_id", "label").filter(~held_out() & F.col("label").isNotNull())
+    # only hashes low enough to be among the first are ranked: about twice as many as wanted, however common a label
+    place = (F.xxhash64("doc_id") / F.lit(2.0 ** 64)) + 0.5
+    sizes = known.groupBy("label").agg(F.count("*").alias("of"))
+    chosen = (known.join(sizes, "label").filter(place * F.col("of") <= 2 * per_label + 100).select("doc_id", "label").distinct()
               .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_label).select("doc_id", "label"))
     return (docs.select("doc_id", "text").filter(F.length("text") > 0)
             .join(F.broadcast(chosen), "doc_id").select("text", "label"))
