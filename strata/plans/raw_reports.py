@@ -247,3 +247,17 @@ SELECT json_key, count(*) AS rows, count(*) FILTER (WHERE t = 'NULL') AS null_ro
                           FILTER (WHERE t <> 'NULL')), []) AS types
 FROM kv GROUP BY json_key
 """
+
+
+def load_history(spark: SparkSession, d: str) -> DataFrame:
+    """What every load batch of every dataset brought: files, rows appended, rows rejected and ingest time.
+
+    A batch that was stopped part way logs some files again when it resumes; the last entry of a file counts.
+    """
+    log = tables.read(spark, d, tables.BATCH_LOG)
+    last = log.groupBy("dataset", "batch_id", "file_path").agg(
+        F.max_by(F.struct("started_at", "status", "rows_parsed", "rows_loaded"), "entry_id").alias("e")).select("dataset", "batch_id", "e.*")
+    return last.groupBy("dataset", "batch_id").agg(
+        F.min("started_at").alias("ingested_at"), F.count("*").alias("files"),
+        F.count_if(F.col("status") == "LOAD_FAILED").alias("failed_files"), F.sum("rows_loaded").alias("rows_appended"),
+        F.sum(F.col("rows_parsed") - F.col("rows_loaded")).alias("rows_rejected"))

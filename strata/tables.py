@@ -9,6 +9,7 @@ LANDED_LINES = "landed_lines"
 RAW_USER_EVENTS = "raw_user_events"
 STAGING_USER_EVENTS = "staging_user_events"
 LOAD_LOG = "load_log"
+BATCH_LOG = "batch_log"
 
 
 def table_path(tables_dir: str, name: str) -> str:
