@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import sys
@@ -12,6 +13,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -26,25 +28,35 @@ VOCABULARY = "word_bpe_49k.json"
 END = 2
 #: Blocks coded side by side. A frame closes after the document that fills so many.
 BLOCKS = 1024
-#: Words whose ids a worker remembers.
-REMEMBERED = 1 << 19
+#: Pieces of words whose ids a worker remembers.
+REMEMBERED = 1 << 20
+#: Pieces encoded in one call.
+TOGETHER = 100
+LETTERS = "".join(chr(c) for c in [*range(65, 91), *range(97, 123), *range(0xC0, 0x100)] if chr(c).isalpha())
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Latin letters with ASCII punctuation behind them, apostrophes aside.
-SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+SIMPLE = f"^[{LETTERS}]+[{re.escape(MARKS)}]*$"
 
 FRAME = ("part int, first bigint, doc_ids array<bigint>, sizes array<bigint>, largest bigint, blocks array<binary>, checksums array<bigint>")
 
 
 class WordIds:
-    """Ids of texts from a tokenizer that splits at white space, each word encoded once and then remembered.
+    """Ids of texts from a tokenizer that splits at white space and between letters and punctuation.
 
-    Letters and the punctuation behind them are separate to the tokenizer and so remembered apart, in lower case.
+    The words of many texts are reduced to distinct ones in Arrow, and simple words to lower-case letters and the
+    punctuation behind them. Each such piece is encoded once and then remembered.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
         self.encode = Tokenizer.from_str(vocabulary).encode_batch_fast
-        self.words: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        definition = json.loads(vocabulary)
+        suffix = definition["model"].get("end_of_word_suffix")
+        ids = definition["model"]["vocab"]
+        self.closes = np.zeros(max(ids.values()) + 1, bool)  # ids that end a piece, where the vocabulary marks them
+        self.closes[[i for word, i in ids.items() if suffix and word.endswith(suffix)]] = True
+        self.encode_plain = Tokenizer.from_str(json.dumps(definition | {"normalizer": None})).encode_batch_fast
+        self.pieces = {"": b""}
 
     @classmethod
     def kept(cls, vocabulary: str) -> WordIds:
@@ -55,24 +67,46 @@ class WordIds:
             store[mark] = cls(vocabulary)
         return store[mark]
 
-    def ids(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [t.split() for t in texts]
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        simple = pc.match_substring_regex(words.dictionary, SIMPLE)
+        heads = pc.if_else(simple, pc.utf8_lower(pc.utf8_rtrim(words.dictionary, MARKS)), words.dictionary)
+        tails = pc.if_else(simple, pc.utf8_ltrim(words.dictionary, LETTERS), "")
+        pieces = pa.concat_arrays([heads, tails]).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct, heads.filter(pc.invert(simple)).to_pylist())
+        found = list(map(self.pieces.__getitem__, distinct))
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        parts = pieces.indices.to_numpy().reshape(2, -1).T[words.indices.to_numpy()].ravel()  # head and tail of every word
+        ends = np.cumsum(sizes[parts])
+        total = int(ends[-1]) if len(ends) else 0
+        at = np.arange(total) + np.repeat(starts[parts] - ends + sizes[parts], sizes[parts])
+        ids = np.frombuffer(b"".join(found), "<u4")[at]
+        last = 2 * np.cumsum(pc.list_value_length(split).to_numpy())
+        return np.split(ids, np.concatenate([[0], ends])[last[:-1]])[:len(texts)]
+
+    def _learn(self, pieces: list[str], odd: list[str]) -> None:
+        """Remember the ids of new ``pieces``. Those in ``odd`` go through the whole tokenizer, one by one."""
         if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        new = {w: self._pieces(w.decode()) for w in set().union(*split).difference(self.words)}
-        pieces = list({p for ps in new.values() for p in ps}.difference(self.pieces))
-        for start in range(0, len(pieces), 10_000):
-            some = pieces[start:start + 10_000]
+            self.pieces = {"": b""}
+        whole = set(odd).difference(self.pieces)
+        plain = [p for p in pieces if p not in self.pieces and p not in whole]
+        for i in range(0, len(plain), TOGETHER):
+            some = plain[i:i + TOGETHER]
+            ids = np.array(self.encode_plain([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()
+            if len(ends) == len(some):
+                raw = ids.tobytes()
+                self.pieces.update(zip(some, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+            else:
+                whole.update(some)
+        each = list(whole)
+        for i in range(0, len(each), 10_000):
+            some = each[i:i + 10_000]
             self.pieces.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, self.encode(some, add_special_tokens=False)))
-        self.words.update((w, b"".join(map(self.pieces.__getitem__, ps))) for w, ps in new.items())
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
-
-    @staticmethod
-    def _pieces(word: str) -> tuple[str, ...]:
-        simple = SIMPLE.fullmatch(word)
-        return (simple[1].lower(), simple[2]) if simple else (word,)
 
 
 def write(docs: DataFrame, path: str, vocabulary: str, end: int = END) -> None:
@@ -96,8 +130,7 @@ def write(docs: DataFrame, path: str, vocabulary: str, end: int = END) -> None:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 some = batch.slice(start, 1000)
-                texts = [t or b"" for t in some.column(1).cast(pa.binary()).to_pylist()]
-                for doc_id, ids in zip(some.column(0).to_pylist(), words.ids(texts)):
+                for doc_id, ids in zip(some.column(0).to_pylist(), words.ids(some.column(1))):
                     doc_ids.append(doc_id)
                     held.append(np.append(ids, np.uint32(end)))
                     total += len(held[-1])
