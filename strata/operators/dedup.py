@@ -16,22 +16,22 @@ from pyspark.sql import functions as F
 # Ties on the configured sort key are broken by file, then by record in file.
 TIEBREAK = ("__FILE_NAME", "__FILE_ROW_NUMBER")
 
-_SORT_RE = re.compile(
-    r"^\s*(?P<col>[A-Za-z_][A-Za-z0-9_$]*)\s*(?P<dir>ASC|DESC)?\s*(?:NULLS\s+(?P<nulls>FIRST|LAST))?\s*$",
-    re.IGNORECASE,
-)
+_SORT_RE = re.compile(r"^\s*(?P<by>\S.*?)(?:\s+(?P<dir>ASC|DESC))?(?:\s+NULLS\s+(?P<nulls>FIRST|LAST))?\s*$",
+                      re.IGNORECASE | re.DOTALL)
+_NAME_RE = re.compile(r"[A-Za-z_][A-Za-z0-9_$]*")
 
 
 def sort_column(text: str) -> Column:
     """Order for one sort-key item ``COL [ASC|DESC] [NULLS FIRST|LAST]``.
 
+    ``COL`` is a column name or an SQL expression, such as ``COALESCE(UPDATED_AT, CREATED_AT)``.
     Without an explicit NULLS clause, NULLs sort last ascending and first
     descending, the usual SQL default for sort keys.
     """
     m = _SORT_RE.match(text)
     if not m:
         raise ValueError(f"sort key item must be 'COL [ASC|DESC] [NULLS FIRST|LAST]', got {text!r}")
-    c = F.col(m["col"].upper())
+    c = F.col(m["by"].upper()) if _NAME_RE.fullmatch(m["by"]) else F.expr(m["by"])
     desc = (m["dir"] or "ASC").upper() == "DESC"
     nulls = (m["nulls"] or ("FIRST" if desc else "LAST")).upper()
     if desc:
@@ -41,7 +41,7 @@ def sort_column(text: str) -> Column:
 
 def sort_columns(sort_key: Sequence[str], tiebreak: Sequence[str] = TIEBREAK) -> list[Column]:
     """Sort-key orders followed by the tie-breakers the key does not already name."""
-    named = {(_SORT_RE.match(s) or re.match(r"(\S+)", s))[1].upper() for s in sort_key}
+    named = {m["by"].upper() for s in sort_key if (m := _SORT_RE.match(s))}
     return [sort_column(s) for s in sort_key] + [
         F.col(t).asc_nulls_last() for t in tiebreak if t.upper() not in named
     ]

@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.plans.fs import stored
+
 SOURCE_SIDE = "__from_source"
 TARGET_SIDE = "__from_target"
 
@@ -63,25 +65,16 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return kept.unionByName(_inserted(target, source, keys, kept.columns))
 
 
-# Largest source, in rows, merged by broadcasting it instead of shuffling the target.
-BROADCAST_SOURCE_ROWS = 2_000_000
-
-
-def upsert_delta(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                 broadcast_rows: int = BROADCAST_SOURCE_ROWS) -> DataFrame:
+def upsert_delta(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`upsert` for a source that is usually small next to the target.
 
-    The source is materialised once (a reliable checkpoint in the shared
-    checkpoint folder) and counted. When it has at most ``broadcast_rows``
-    rows, its keys are broadcast: target rows of other keys pass through an
-    anti-join without being shuffled, and only the target rows of source keys
-    take part in the full outer join. A larger source falls back to the plain
-    full outer join.
+    The source is written once to the shared work folder, so its size in bytes is known
+    to the optimizer. If its keys are small enough to broadcast, target rows of other
+    keys pass through an anti-join without being shuffled; otherwise they are joined by
+    shuffle. Only the target rows of source keys take part in the merge.
     """
-    source = source.checkpoint(eager=True)
-    if source.count() > broadcast_rows:
-        return upsert(target, source, keys)
-    src_keys = F.broadcast(source.select(*keys))
+    source = stored(source, "merge-source")
+    src_keys = source.select(*keys)
     untouched = target.join(src_keys, key_condition(target, src_keys, keys), "left_anti")
     touched = target.join(src_keys, key_condition(target, src_keys, keys), "left_semi")
     merged = upsert(touched, source, keys)

@@ -199,9 +199,12 @@ class DatasetStore:
 
     def raw_batch(self, batch: Batch) -> DataFrame:
         """The committed RAW rows of one batch."""
+        return self.raw_parts([(batch.batch_id, p) for p in sorted(self.committed_parts(batch.batch_id))])
+
+    def raw_parts(self, parts: list[tuple[str, int]]) -> DataFrame:
+        """The RAW rows of the given (batch id, part) pairs."""
         schema = self.raw_schema()
-        paths = [f"{self.raw_dir}/data/batch={batch.batch_id}/part={p}"
-                 for p in sorted(self.committed_parts(batch.batch_id))]
+        paths = [f"{self.raw_dir}/data/batch={b}/part={p}" for b, p in parts]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -306,6 +309,14 @@ class DatasetStore:
         note = self.version_note(self.staging_dir) if self._versions(self.staging_dir) else {}
         return note.get("raw_commits") == self.raw_commits() and note.get("config") == self._config_mark()
 
+    def unmerged_parts(self) -> list[tuple[str, int]] | None:
+        """RAW parts committed since the current STAGING was merged; None if it must be built from all of RAW."""
+        note = self.version_note(self.staging_dir)
+        merged, now = set(note.get("raw_commits") or ()), self._committed()
+        if note.get("raw_commits") is None or note.get("config") != self._config_mark() or merged - set(self.raw_commits()):
+            return None
+        return [(b, p) for b, p in now if f"{b}-{p}" not in merged]
+
     def evolve_staging(self, fields: list[T.StructField]) -> None:
         if fields:
             self.add_columns(self.staging_dir, self.staging_seed, fields)

@@ -171,6 +171,22 @@ def build_staging(store: DatasetStore, raw: DataFrame | None = None, before_mark
     return store.staging()
 
 
+def merge_loaded(store: DatasetStore, before_mark=lambda: None) -> DataFrame:
+    """Bring STAGING up to date with the RAW parts loaded since it was last merged.
+
+    Only keys of the new rows are merged, each ranked over all of its RAW rows. A STAGING built
+    elsewhere, or under another configuration, is merged with the whole of RAW.
+    """
+    parts = store.unmerged_parts()
+    if parts is None:
+        return build_staging(store, before_mark=before_mark)
+    raw = store.raw()
+    merged = incremental_merge(raw, store.staging(), store.raw_parts(parts), store.spec)
+    store.publish_staging(merged, before_mark)
+    catalog.register_staging(store)
+    return store.staging()
+
+
 def merge_change_summary(spark: SparkSession, d: str) -> DataFrame:
     """What a STAGING build does to each output row: inserted, updated, unchanged or untouched."""
     spec = datasets.user_events()

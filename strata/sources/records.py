@@ -28,10 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import csv as C
+from strata.plans.fs import stored
 
 CHUNK_LINES = 1 << 20
-# Largest number of plain-file ids broadcast to select their lines; beyond it they are joined by shuffle.
-BROADCAST_FILE_IDS = 1_000_000
 
 
 def _compose(win: Window, f0: str, f1: str, prefix: str) -> list[Column]:
@@ -69,16 +68,16 @@ def records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     ``record_no`` (0-based ordinal: 0 is the header) and ``text`` (the record,
     lines joined by ``\\n``).
 
-    The plain-file ids are materialised (a checkpoint in the shared checkpoint
-    folder) so that their count decides between a broadcast and a shuffle join.
+    The plain-file ids are written to the shared work folder, so that their size in
+    bytes decides between a broadcast and a shuffle join.
     """
     base = lines.select("file_id", "line_no", "text")
     info = base.groupBy("file_id").agg(
         F.max(C.ends_inside_quotes(F.col("text"), False).cast("int")).alias("open"),
         F.count(F.lit(1)).alias("n"), F.min("line_no").alias("lo"), F.max("line_no").alias("hi"))
     plain = info.where((F.col("open") == 0) & (F.col("lo") == 1) & (F.col("hi") == F.col("n"))) \
-        .select("file_id").checkpoint(eager=True)
-    ids = F.broadcast(plain) if plain.count() <= BROADCAST_FILE_IDS else plain
+        .select("file_id")
+    ids = stored(plain, "plain-files")
     simple = base.join(ids, "file_id", "left_semi").select(
         "file_id", (F.col("line_no") - 1).alias("record_no"), "text")
     rest = base.join(ids, "file_id", "left_anti")

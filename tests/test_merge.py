@@ -58,6 +58,14 @@ def test_delta_upsert_equals_full_upsert(spark):
         [(1, "a", "old", 1), (1, "a", "old", 1), (2, "b", "keep", 2), (None, "n", "nullkey", 3)], SCHEMA)
     source = spark.createDataFrame([(1, "a", None, 9), (3, "c", "new", 3), (None, "n", "nullkey2", 4)], SCHEMA)
     full = sorted(map(tuple, upsert(target, source, ["k1", "k2"]).collect()), key=str)
-    for limit in (0, 10):
-        delta = sorted(map(tuple, upsert_delta(target, source, ["k1", "k2"], limit).collect()), key=str)
+    for limit in ("-1", "10MB"):  # joined by shuffle, then by broadcast
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        delta = sorted(map(tuple, upsert_delta(target, source, ["k1", "k2"]).collect()), key=str)
         assert delta == full
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_sort_key_takes_expressions(spark):
+    df = spark.createDataFrame([(1, None, 5), (1, 3, 9), (2, 1, None)], "K int, UPDATED_AT int, CREATED_AT int")
+    order = sort_columns(["coalesce(UPDATED_AT, CREATED_AT) DESC NULLS LAST"], ())
+    assert sorted(r.CREATED_AT or 0 for r in first_per_key(df, ["K"], order).collect()) == [0, 5]
