@@ -6,13 +6,34 @@ from dataclasses import replace
 from functools import lru_cache
 from importlib import resources
 
+from pyspark.sql import types as T
+
 from strata.spec import DatasetSpec, load_config
 
+# Columns of the events dataset that its producers agreed on; files may bring more.
+EVENT_COLUMNS = T.StructType([T.StructField(name, kind) for name, kind in {
+    "ID": T.LongType(), "NAME": T.StringType(), "COUNTRY": T.StringType(), "EVENT_TYPE": T.StringType(),
+    "EVENT_DATE": T.TimestampNTZType(), "EVENT_METADATA": T.StringType(), "SOURCE_PLATFORM": T.StringType(),
+}.items()])
+
+
+@lru_cache
+def _packaged(name: str) -> tuple[DatasetSpec, ...]:
+    return tuple(load_config(resources.files("strata.config").joinpath(name).read_text(encoding="utf-8")))
+
 
-@lru_cache(maxsize=1)
 def user_activity() -> tuple[DatasetSpec, ...]:
-    text = resources.files("strata.config").joinpath("user_activity.yaml").read_text(encoding="utf-8")
-    return tuple(load_config(text))
+    return _packaged("user_activity.yaml")
+
+
+def event_attributes() -> DatasetSpec:
+    """One row per JSON entry of each event."""
+    return _packaged("event_attributes.yaml")[0]
+
+
+def event_channels() -> DatasetSpec:
+    """Events by channel, with lineage columns, sort keys and fields of its own."""
+    return _packaged("event_channels.yaml")[0]
 
 
 def user_events() -> DatasetSpec:

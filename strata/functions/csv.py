@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # Null tokens of the dialect.
 NULL_TOKENS = ("", "NULL", "null")
 
+# Stands in a text for bytes that are not UTF-8: three code points that Unicode keeps out of texts.
+INVALID_BYTES = "\ufdd0\uffff\ufdd1"
+
 _WS = r"[ \t\r]"
 # Content of an enclosed field: any char but quote or backslash, an escaped char, or a doubled quote.
 _QUOTED_BODY = r'(?:[^"\\]|\\.|"")*+'

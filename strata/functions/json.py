@@ -68,6 +68,18 @@ def extract(v: Column, f: FlattenField, strict: bool = True) -> Column:
     return getter(v, f.json_path, f.data_type.simpleString()).alias(f.alias)
 
 
+def entry_list(v: Column) -> Column:
+    """The top-level entries of a VARIANT, as an array of (ENTRY_KEY, ENTRY_INDEX, ENTRY_VALUE).
+
+    An object gives its keys, an array its elements by 0-based position, anything else NULL.
+    """
+    as_map, as_array = entries(v)
+    kind = "array<struct<ENTRY_KEY:string,ENTRY_INDEX:int,ENTRY_VALUE:variant>>"
+    from_map = F.transform(F.map_entries(as_map), lambda e: F.struct(e["key"], F.lit(None).cast("int"), e["value"]))
+    from_array = F.transform(as_array, lambda x, i: F.struct(F.lit(None).cast("string"), i, x))
+    return F.coalesce(from_map.cast(kind), from_array.cast(kind))
+
+
 def entries(v: Column) -> tuple[Column, Column]:
     """The object (key -> value map) and array views of a VARIANT, NULL when it is not one."""
     as_map = F.try_variant_get(v, "$", "map<string,variant>")

@@ -11,20 +11,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import json as J
 from strata.operators.dedup import first_per_key, sort_columns
 from strata.operators.merge import upsert, upsert_with_action
-from strata.spec import DatasetSpec
+from strata.spec import DatasetSpec, ExpressionField
 
 
 def content_filter(raw: DataFrame, spec: DatasetSpec) -> Column:
     """Rows kept by the lateral flatten: every flattened JSON column holds a non-empty
-    object or array."""
+    object or array, unless the configuration keeps rows without."""
     cond = F.lit(True)
+    if spec.keep_without_content:
+        return cond
     for c in spec.json_columns:
         cond = cond & J.has_content(F.col(c).cast("string"))
     return cond
@@ -40,14 +42,31 @@ def project(df: DataFrame, spec: DatasetSpec, strict: bool = True) -> DataFrame:
     """RAW columns minus exclusions, then the flatten fields as typed columns."""
     parsed = {c: J.parse(F.col(c).cast("string")) for c in spec.json_columns}
     cols = [F.col(f"`{c}`") for c in projected_fields(spec, df.columns)]
-    cols += [J.extract(parsed[f.column], f, strict) for f in spec.flatten]
+    getter = "variant_get" if strict else "try_variant_get"
+    cols += [F.expr(f.sql(getter)).alias(f.alias) if isinstance(f, ExpressionField)
+             else J.extract(parsed[f.column], f, strict) for f in spec.flatten]
     return df.select(*cols)
 
 
+def with_entries(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """RAW with one row per top-level entry of the JSON column that the configuration flattens, if any.
+
+    Adds ENTRY_KEY, ENTRY_INDEX and ENTRY_VALUE, all NULL in a row kept without content.
+    """
+    if spec.entries_column is None:
+        return raw
+    items = J.entry_list(J.parse(F.col(spec.entries_column).cast("string")))
+    return raw.select("*", F.inline_outer(items) if spec.keep_without_content else F.inline(items))
+
+
 def wanted_schema(raw_schema: T.StructType, spec: DatasetSpec) -> T.StructType:
     """Schema STAGING should have for a RAW schema: RAW minus exclusions, then flatten fields."""
     keep = set(projected_fields(spec, raw_schema.fieldNames()))
     fields = [f for f in raw_schema.fields if f.name in keep]
+    if spec.entries_column or any(isinstance(f, ExpressionField) for f in spec.flatten):
+        # the types of expressions are Spark's to tell
+        shaped = project(with_entries(empty_like(SparkSession.active(), raw_schema), spec), spec).schema
+        return T.StructType(fields + [T.StructField(f.name, f.dataType, True) for f in shaped.fields[len(fields):]])
     fields += [T.StructField(f.alias, f.data_type, True) for f in spec.flatten]
     return T.StructType(fields)
 
@@ -56,8 +75,8 @@ def merge_source(raw: DataFrame, spec: DatasetSpec, strict: bool = True,
                  keys: Sequence[str] | None = None) -> DataFrame:
     """Winners per key among RAW rows with JSON content, projected to STAGING's columns."""
     keys = list(keys or spec.primary_keys)
-    kept = raw.where(content_filter(raw, spec))
-    winners = first_per_key(kept, keys, sort_columns(spec.sort_key))
+    kept = with_entries(raw.where(content_filter(raw, spec)), spec)
+    winners = first_per_key(kept, keys, sort_columns(spec.sort_key, spec.tiebreak))
     return project(winners, spec, strict)
 
 

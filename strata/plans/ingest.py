@@ -24,7 +24,7 @@ from strata.plans.lake import Batch, DatasetStore
 from strata.sources import inference, landing
 from strata.sources.load import FileLoad, log_status, parsed_records
 from strata.sources.records import CHUNK_LINES
-from strata.spec import SYSTEM_COLUMNS, config_type
+from strata.spec import config_type
 
 Hook = Callable[[str], None]
 
@@ -37,13 +37,15 @@ class Ingest:
     """Load pending files of one dataset from a bucket (listing + content tables) into RAW."""
 
     def __init__(self, store: DatasetStore, landed_files: DataFrame, landed_lines: DataFrame,
-                 chunk_lines: int = CHUNK_LINES, checksums: DataFrame | None = None):
+                 chunk_lines: int = CHUNK_LINES, checksums: DataFrame | None = None,
+                 unreadable: DataFrame | None = None):
         self.store = store
         self.spec = store.spec
         self.landed_files = landed_files
         self.lines = landed_lines
         self.chunk_lines = chunk_lines
         self.checksums = checksums
+        self.unreadable = unreadable  # file_id and error of objects that fail as a whole
 
     # ---- selection ---------------------------------------------------------------------
     def sources(self) -> DataFrame:
@@ -68,7 +70,7 @@ class Ingest:
             return existing
         cols = self.infer_columns()
         fields = [T.StructField(c.name, physical(c.final), c.nullable) for c in cols]
-        fields += [T.StructField(s.name, config_type(s.type_name), False) for s in SYSTEM_COLUMNS]
+        fields += [T.StructField(s.name, config_type(s.type_name), False) for s in self.spec.system_columns]
         schema = T.StructType(fields)
         self.store.set_raw_schema(schema)
         return schema
@@ -115,8 +117,20 @@ class Ingest:
                              F.pmod(F.xxhash64("path"), F.lit(parts)).alias("part")).drop("ordinal")
         return self.store.begin_batch(files, self.next_ingest_time(), parts)
 
+    def reload(self, files: DataFrame) -> Batch | None:
+        """Load the given source files again, in place of the RAW rows they gave before; None if there are none."""
+        if files.limit(1).count() == 0:
+            return None
+        self.evolve_raw(files)
+        base = self.store.load_log().agg(F.max("load_id")).first()[0] or 0
+        listed = dense_index(files.select("file_id", "path", "size_bytes", "last_modified"), ["path"], "ordinal")
+        listed = listed.select("*", (F.lit(base) + F.col("ordinal") + 1).alias("load_id"), F.lit(0).alias("part"))
+        batch = self.store.begin_batch(listed.drop("ordinal"), self.next_ingest_time(), 1, replaces=True)
+        self.load_part(batch, 0)
+        return batch
+
     def run_files(self, files: DataFrame, batch_id: str, parts: int = 1,
-                  per_file_times: bool = True) -> Batch | None:
+                  per_file_times: bool = True, stream_id: str | None = None) -> Batch | None:
         """Load the given listing rows as the batch ``batch_id``, once.
 
         Files already recorded as loaded are skipped; a batch already begun is
@@ -144,7 +158,8 @@ class Ingest:
                 ranked = ranked.drop("ingested_at")
             count = ranked.count() if per_file_times else 1
             last = start + timedelta(milliseconds=max(count - 1, 0))
-            batch = self.store.begin_batch(ranked, start.isoformat(), parts, batch_id, last.isoformat())
+            batch = self.store.begin_batch(ranked, start.isoformat(), parts, batch_id, last.isoformat(),
+                                           stream_id)
         done = self.store.committed_parts(batch.batch_id)
         for p in range(batch.parts):
             if p not in done:
@@ -155,19 +170,29 @@ class Ingest:
         files = self.store.batch_files(batch).where(F.col("part") == part)
         ingested = F.lit(datetime.fromisoformat(batch.ingested_at))
         fl = FileLoad(files, self.lines, self.store.raw_schema(), self.spec_json_columns(), ingested,
-                      self.chunk_lines, self.checksums)
+                      self.chunk_lines, self.checksums, self.spec.system_columns)
+        fl.typed = self.store.without_erased(fl.typed)
         fl.typed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             per_file = fl.per_file().join(fl.meta, "file_id")
+            if self.unreadable is None:
+                per_file = per_file.withColumn("error", F.lit(None).cast("string"))
+            else:
+                per_file = per_file.join(self.unreadable, "file_id", "left")
             loaded_at = F.col("ingested_at") if "ingested_at" in files.columns else ingested
             log = per_file.select(
                 "load_id", F.lit(self.spec.dataset).alias("dataset"), F.col("path").alias("file_path"),
                 F.col("__checksum").alias("file_checksum"),
                 F.col("__last_modified_ntz").alias("file_last_modified"),
                 loaded_at.cast("timestamp").alias("loaded_at"),
-                log_status(F.col("records"), F.col("rejected")).alias("status"),
+                F.when(F.col("error").isNotNull(), F.lit(landing.FAILED_STATUS))
+                .otherwise(log_status(F.col("records"), F.col("rejected"))).alias("status"),
                 F.col("records").cast("bigint").alias("rows_parsed"),
-                F.col("loaded").cast("bigint").alias("rows_loaded"), "first_error")
+                F.col("loaded").cast("bigint").alias("rows_loaded"),
+                F.coalesce("error", "first_error").alias("first_error"),
+                F.col("load_id").alias("entry_id"), F.lit(batch.number).cast("bigint").alias("batch_id"),
+                F.lit(batch.stream_id).cast("string").alias("stream_id"),
+                loaded_at.cast("timestamp").alias("started_at"), F.col("last_modified").alias("file_landed_at"))
             self.store.write_part(batch, part, fl.accepted(), fl.rejected(), log,
                                   before_commit=lambda: hook(f"written:{part}"))
         finally:

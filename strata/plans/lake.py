@@ -6,6 +6,7 @@ Layout under a root folder (one per deployment), per dataset ``SCHEMA/TABLE``::
     raw/SCHEMA/TABLE/_schema/NNNNNNNN.json      RAW schema versions (evolution)
     raw/SCHEMA/TABLE/_intents/B.json, B.files/  a load batch: ingest time and its files
     raw/SCHEMA/TABLE/_commits/B-P               a load part is visible once this exists
+    raw/SCHEMA/TABLE/_versions/N                RAW as last rewritten: its files, and the load parts in them
     quarantine/SCHEMA/TABLE/batch=B/part=P/     rejected records of that part
     load_log/SCHEMA/TABLE/batch=B/part=P/       one log row per file read in that part
     staging/SCHEMA/TABLE/v=N/ + _versions/N     STAGING versions; the newest marker wins
@@ -17,6 +18,11 @@ leaves nothing half-visible and a rerun overwrites the uncommitted part. STAGING
 and snapshot subsets are replaced by writing a new version and then its marker:
 readers see the old or the new version, never half of one.
 
+When rows leave RAW (a file is loaded again, an account is erased), only the data
+files that hold them are written anew, and one marker lists the files that RAW then
+consists of. Files it no longer lists are kept, for the store's retention rules to
+remove; ``superseded`` in the marker names them.
+
 Tables that existed before this deployment (a RAW, STAGING or load log written
 elsewhere) are read in place as seeds and never modified.
 """
@@ -24,9 +30,11 @@ elsewhere) are read in place as seeds and never modified.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from urllib.parse import unquote
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.plans.fs import FileSystem, work_dir
-from strata.spec import DatasetSpec
+from strata.spec import FILE_NAME, LOAD_TIME, DatasetSpec
 
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
@@ -55,6 +63,20 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("first_bad_column", T.StringType()),
     T.StructField("bad_value", T.StringType()),
     T.StructField("fields", T.ArrayType(T.StringType())),
+    T.StructField("columns", T.ArrayType(T.StringType())),
+])
+
+BATCH_LOG_SCHEMA = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("dataset", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("stream_id", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("file_landed_at", T.TimestampType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("rows_parsed", T.LongType()),
+    T.StructField("rows_loaded", T.LongType()),
 ])
 
 
@@ -66,6 +88,14 @@ class Batch:
     ingested_at: str  # ISO-8601 UTC instant, microsecond precision
     parts: int
     last_ingested_at: str | None = None  # latest per-file time when files get their own times
+    number: int = 0  # counts the dataset's batches, on demand and from streams alike
+    stream_id: str | None = None  # the file stream whose micro-batch this is
+    replaces: bool = False  # the files' earlier RAW rows make way for the new ones
+
+
+def data_file(uri: str) -> str:
+    """The path to read a data file by, from the encoded address that Spark gives."""
+    return re.sub(r"^file:/+", "file:/", unquote(uri))
 
 
 def new_root(spark: SparkSession, name: str) -> str:
@@ -93,6 +123,7 @@ class DatasetStore:
         self.raw_seed = raw_seed
         self.staging_seed = staging_seed
         self.load_log_seed = load_log_seed
+        self._rewritten: tuple[int, dict | None] = (0, None)
 
     # ---- RAW schema -------------------------------------------------------------------
     def raw_schema(self) -> T.StructType | None:
@@ -116,7 +147,19 @@ class DatasetStore:
                 continue
             b, p = name.rsplit("-", 1)
             out.append((b, int(p)))
-        return out
+        return sorted({*out, *self._covered()})
+
+    def rewritten(self) -> dict | None:
+        """The marker of RAW's last rewrite, if there was one."""
+        versions = self._versions(self.raw_dir)
+        if versions and self._rewritten[0] != versions[-1]:
+            text = self.fs.read_text(f"{self.raw_dir}/_versions/{versions[-1]:08d}")
+            self._rewritten = versions[-1], json.loads(text)
+        return self._rewritten[1]
+
+    def _covered(self) -> set[tuple[str, int]]:
+        """Load parts whose rows are in the files of the last rewrite."""
+        return {(b, p) for b, p in (self.rewritten() or {}).get("parts", ())}
 
     def committed_parts(self, batch_id: str) -> set[int]:
         return {p for b, p in self._committed() if b == batch_id}
@@ -154,7 +197,8 @@ class DatasetStore:
             if self.fs.exists(marker):
                 seed = self.fs.read_text(marker).strip() or None
             else:
-                v = self.spark.read.parquet(self.raw_seed).agg(F.max("__INGESTED_TIMESTAMP")).first()[0]
+                column = self.spec.lineage_column(LOAD_TIME)
+                v = self.spark.read.parquet(self.raw_seed).agg(F.max(column)).first()[0] if column else None
                 seed = v.astimezone(timezone.utc).isoformat() if v is not None else None
                 self.fs.write_text(marker, seed or "")
             if seed:
@@ -162,12 +206,12 @@ class DatasetStore:
         return max(times, key=lambda t: datetime.fromisoformat(t)) if times else None
 
     def begin_batch(self, files: DataFrame, ingested_at: str, parts: int, batch_id: str | None = None,
-                    last_ingested_at: str | None = None) -> Batch:
+                    last_ingested_at: str | None = None, stream_id: str | None = None, replaces: bool = False) -> Batch:
         """Record a batch's file list and ingest time before anything is loaded."""
         existing = [n for n in self.fs.list_names(f"{self.raw_dir}/_intents") if n.endswith(".json")]
         batch_id = batch_id or f"{len(existing) + 1:08d}"
         files.write.mode("overwrite").parquet(self.batch_files_path(batch_id))
-        b = Batch(batch_id, ingested_at, parts, last_ingested_at)
+        b = Batch(batch_id, ingested_at, parts, last_ingested_at, len(existing) + 1, stream_id, replaces)
         self.fs.write_text(f"{self.raw_dir}/_intents/{batch_id}.json", json.dumps(b.__dict__))
         return b
 
@@ -179,20 +223,73 @@ class DatasetStore:
 
     def write_part(self, batch: Batch, part: int, raw_rows: DataFrame, rejects: DataFrame,
                    log_rows: DataFrame, before_commit=lambda: None) -> None:
-        """Write one part's outputs, then its commit marker."""
+        """Write one part's outputs, then its commit marker.
+
+        The marker of a batch that replaces rows is that of the rewritten RAW: old rows go as the new ones come.
+        """
         sub = f"batch={batch.batch_id}/part={part}"
         raw_rows.write.mode("overwrite").parquet(f"{self.raw_dir}/data/{sub}")
         rejects.write.mode("overwrite").parquet(f"{self.quarantine_dir}/{sub}")
         log_rows.write.mode("overwrite").parquet(f"{self.log_dir}/{sub}")
+        kept = None
+        if batch.replaces:
+            names = self.batch_files(batch).where(F.col("part") == part).select(
+                F.col("path").alias(self.spec.lineage_column(FILE_NAME)))
+            kept = self.raw_files_without(names)
         before_commit()
-        self.fs.write_text(f"{self.raw_dir}/_commits/{batch.batch_id}-{part}", "")
+        if kept is None:
+            self.fs.write_text(f"{self.raw_dir}/_commits/{batch.batch_id}-{part}", "")
+        else:
+            self.mark_rewritten(*kept, new_part=(batch.batch_id, part))
+
+    def raw_files_without(self, doomed: DataFrame) -> tuple[list[str], list[str]]:
+        """RAW's files once the rows whose value is in ``doomed`` (one column, named as in RAW) are gone.
+
+        Only files that hold such rows are written anew. Returns RAW's new files and those they supersede.
+        """
+        if not self.raw_paths():
+            return [], []
+        raw, column = self.raw(), doomed.columns[0]
+        where = raw.select(column, F.col("_metadata.file_path").alias("__file"))
+        touched = sorted(data_file(r[0]) for r in where.join(doomed, column, "left_semi").select("__file").distinct().collect())
+        files = [data_file(f) for f in raw.inputFiles()]
+        if not set(touched) <= set(files):
+            raise RuntimeError(f"data files of {self.spec.dataset} can't be told apart by name")
+        kept = sorted(set(files) - set(touched))
+        if touched:
+            path = f"{self.raw_dir}/rewritten/{uuid.uuid4().hex}"
+            rows = self.spark.read.schema(raw.schema).parquet(*touched)
+            rows.join(doomed, column, "left_anti").select(*raw.columns).write.parquet(path)
+            kept.append(path)
+        return kept, touched
+
+    def mark_rewritten(self, files: list[str], superseded: list[str], new_part: tuple[str, int] | None = None,
+                       quarantine: str | None = None) -> None:
+        """Make ``files``, and the rows of ``new_part``, the whole of RAW; ``quarantine`` replaces all rejects so far."""
+        parts = self._committed()
+        body = self.rewritten() or {}
+        rejects = {"quarantine": body.get("quarantine"), "quarantined_parts": body.get("quarantined_parts", [])}
+        if quarantine:
+            rejects = {"quarantine": quarantine, "quarantined_parts": parts}
+        if new_part:
+            files = [*files, f"{self.raw_dir}/data/batch={new_part[0]}/part={new_part[1]}"]
+            parts = [*parts, new_part]
+        n = max(self._versions(self.raw_dir), default=0) + 1
+        self.fs.write_text(f"{self.raw_dir}/_versions/{n:08d}",
+                           json.dumps({"files": files, "parts": parts, "superseded": superseded, **rejects}))
 
     # ---- reads ----------------------------------------------------------------------------
+    def raw_paths(self) -> list[str]:
+        body = self.rewritten()
+        first = body["files"] if body else [self.raw_seed] if self.raw_seed else []
+        covered = self._covered()
+        return first + [f"{self.raw_dir}/data/batch={b}/part={p}" for b, p in self._committed() if (b, p) not in covered]
+
     def raw(self) -> DataFrame:
         schema = self.raw_schema()
         if schema is None:
             raise ValueError(f"RAW of {self.spec.dataset} does not exist yet")
-        paths = ([self.raw_seed] if self.raw_seed else []) + self._part_paths(f"{self.raw_dir}/data")
+        paths = self.raw_paths()
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -222,8 +319,28 @@ class DatasetStore:
             out = out.unionByName(f)
         return out.where(F.col("dataset") == self.spec.dataset)
 
+    def batch_log(self) -> DataFrame:
+        """One row per file that a load batch of this deployment read, as the load reports take it."""
+        parts = self._part_paths(self.log_dir)
+        log = self.spark.read.schema(BATCH_LOG_SCHEMA).parquet(*parts) if parts \
+            else self.spark.createDataFrame([], BATCH_LOG_SCHEMA)
+        return log.withColumnRenamed("file_landed_at", "file_last_modified")
+
+    def erased_dir(self, column: str) -> str:
+        return f"{self.raw_dir}/_erased/{column}"
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those of erased key values, such as accounts."""
+        for column in self.fs.list_names(f"{self.raw_dir}/_erased"):
+            rows = rows.join(self.spark.read.parquet(self.erased_dir(column)), column, "left_anti")
+        return rows
+
     def quarantine(self) -> DataFrame:
-        parts = self._part_paths(self.quarantine_dir)
+        body = self.rewritten() or {}
+        done = {(b, p) for b, p in body.get("quarantined_parts", ())}
+        parts = [f"{self.quarantine_dir}/batch={b}/part={p}" for b, p in self._committed() if (b, p) not in done]
+        if body.get("quarantine"):
+            parts.append(body["quarantine"])
         if not parts:
             return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(*parts)
@@ -315,7 +432,8 @@ class DatasetStore:
         merged, now = set(note.get("raw_commits") or ()), self._committed()
         if note.get("raw_commits") is None or note.get("config") != self._config_mark() or merged - set(self.raw_commits()):
             return None
-        return [(b, p) for b, p in now if f"{b}-{p}" not in merged]
+        new = [(b, p) for b, p in now if f"{b}-{p}" not in merged]
+        return None if self._covered() & set(new) else new
 
     def evolve_staging(self, fields: list[T.StructField]) -> None:
         if fields:

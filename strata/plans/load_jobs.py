@@ -54,8 +54,11 @@ def file_lineage(spark: SparkSession, d: str) -> DataFrame:
 
 def rewritten_files(spark: SparkSession, d: str) -> DataFrame:
     """Source files whose path was loaded before with other content."""
-    ing = ingest_for(spark, d, "rewritten")
-    spec = ing.spec
+    return rewritten(ingest_for(spark, d, "rewritten"))
+
+
+def rewritten(ing: Ingest) -> DataFrame:
+    """Per source file whose content is no longer what was last loaded: both checksums and times."""
     log = ing.store.load_log().where(F.col("status").isin(*landing.LOADED_STATUSES))
     last = log.groupBy(F.col("file_path").alias("path")).agg(
         F.max_by(F.struct("file_checksum", "file_last_modified", "loaded_at"),
@@ -150,7 +153,8 @@ def load_by_name(spark: SparkSession, d: str) -> DataFrame:
 def _file_load(ing: Ingest) -> tuple[FileLoad, DataFrame]:
     pend = ing.pending()
     schema = ing.evolved_schema(pend)
-    fl = FileLoad(pend, ing.lines, schema, ing.spec_json_columns(), F.current_timestamp())
+    fl = FileLoad(pend, ing.lines, schema, ing.spec_json_columns(), F.current_timestamp(),
+                  system_columns=ing.spec.system_columns)
     return fl, pend
 
 

@@ -120,19 +120,9 @@ def case_variant_values(spark: SparkSession, d: str) -> DataFrame:
 
 def lateral_flatten(spark: SparkSession, d: str) -> DataFrame:
     """One row per top-level key of an object or element of an array in EVENT_METADATA."""
-    v = J.parse(F.col("EVENT_METADATA"))
-    as_map, as_array = J.entries(v)
-    entry = "struct<entry_key:string,entry_index:int,entry_value:variant>"
-    from_map = F.transform(F.map_entries(as_map), lambda e: F.struct(
-        e["key"].alias("entry_key"), F.lit(None).cast("int").alias("entry_index"), e["value"].alias("entry_value")))
-    from_array = F.transform(as_array, lambda x, i: F.struct(
-        F.lit(None).cast("string").alias("entry_key"), i.alias("entry_index"), x.alias("entry_value")))
-    items = F.coalesce(from_map.cast(f"array<{entry}>"), from_array.cast(f"array<{entry}>"))
-    return (_raw(spark, d)
-            .select("ID", "EVENT_TYPE", "EVENT_DATE", "__FILE_NAME", "__FILE_ROW_NUMBER",
-                    F.explode(items).alias("e"))
-            .select("ID", "EVENT_TYPE", "EVENT_DATE", "__FILE_NAME", "__FILE_ROW_NUMBER",
-                    "e.entry_key", "e.entry_index", "e.entry_value"))
+    row = ["ID", "EVENT_TYPE", "EVENT_DATE", "__FILE_NAME", "__FILE_ROW_NUMBER"]
+    items = J.entry_list(J.parse(F.col("EVENT_METADATA")))
+    return _raw(spark, d).select(*row, F.inline(items)).toDF(*row, "entry_key", "entry_index", "entry_value")
 
 
 def raw_load_log_reconcile(spark: SparkSession, d: str) -> DataFrame:
@@ -249,12 +239,38 @@ FROM kv GROUP BY json_key
 """
 
 
+def events_file_stream_lag(spark: SparkSession, d: str) -> DataFrame:
+    """How far the events file stream lags behind the bucket, per micro-batch."""
+    return stream_lag(tables.read(spark, d, tables.BATCH_LOG), datasets.user_events().dataset)
+
+
+def stream_lag(log: DataFrame, dataset: str) -> DataFrame:
+    """Per micro-batch of a dataset's file streams: files, rows appended, and seconds from the landing of the newest
+    file to its load, negative where the store's clock runs ahead.
+
+    ``log`` has the form of :meth:`~strata.plans.lake.DatasetStore.batch_log`. Loads on demand are left out.
+    A batch that was stopped part way logs some files again when it resumes; the last entry of a file counts.
+    """
+    last = log.where((F.col("dataset") == dataset) & F.col("stream_id").isNotNull()) \
+        .groupBy("stream_id", "batch_id", "file_path") \
+        .agg(F.max_by(F.struct("started_at", "file_last_modified", "rows_loaded"), "entry_id").alias("e"))
+    lag = (F.unix_micros("loaded_at") - F.unix_micros("newest_landed")) / F.lit(1e6)
+    return last.select("stream_id", "batch_id", "e.*").groupBy("stream_id", "batch_id").agg(
+        F.count("*").alias("files"), F.sum("rows_loaded").alias("rows_appended"),
+        F.max("file_last_modified").alias("newest_landed"), F.min("started_at").alias("loaded_at"),
+    ).withColumn("lag_seconds", lag)
+
+
 def load_history(spark: SparkSession, d: str) -> DataFrame:
-    """What every load batch of every dataset brought: files, rows appended, rows rejected and ingest time.
+    """What every load batch of every dataset brought: files, rows appended, rows rejected and ingest time."""
+    return batch_history(tables.read(spark, d, tables.BATCH_LOG))
+
+
+def batch_history(log: DataFrame) -> DataFrame:
+    """Per dataset and load batch: ingest time, files, failed files, rows appended and rows rejected.
 
     A batch that was stopped part way logs some files again when it resumes; the last entry of a file counts.
     """
-    log = tables.read(spark, d, tables.BATCH_LOG)
     last = log.groupBy("dataset", "batch_id", "file_path").agg(
         F.max_by(F.struct("started_at", "status", "rows_parsed", "rows_loaded"), "entry_id").alias("e")).select("dataset", "batch_id", "e.*")
     return last.groupBy("dataset", "batch_id").agg(

@@ -91,8 +91,9 @@ def incremental_merge(raw: DataFrame, target: DataFrame, touched: DataFrame, spe
     reads and shuffles only those keys' rows.
     """
     keys = list(spec.primary_keys)
-    tk = touched.select(*keys).dropDuplicates(keys)
-    rows = raw.join(tk, key_condition(raw, tk, keys), "left_semi")
+    raw_keys = [k for k in keys if k in raw.columns]  # the others come from the JSON entries of these rows
+    tk = touched.select(*raw_keys).dropDuplicates(raw_keys)
+    rows = raw.join(tk, key_condition(raw, tk, raw_keys), "left_semi")
     target = S.evolve(target, S.wanted_schema(raw.schema, spec))
     return upsert_delta(target, S.merge_source(rows, spec), keys)
 
@@ -117,7 +118,7 @@ def replay_sources(raw: DataFrame, spec, step: F.Column) -> DataFrame:
     from pyspark.sql import Window
 
     keys = list(spec.primary_keys)
-    order = sort_columns(spec.sort_key)
+    order = sort_columns(spec.sort_key, spec.tiebreak)
     kept = raw.where(S.content_filter(raw, spec)).withColumn("__step", step)
     per_step = first_per_key(kept, [*keys, "__step"], order)
     ranked = per_step.withColumn("__rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

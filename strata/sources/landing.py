@@ -13,7 +13,6 @@ import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.time import utc_wall_clock
 from strata.spec import DatasetSpec
@@ -107,12 +106,3 @@ def lineage(files: DataFrame, lines: DataFrame, sums: DataFrame | None = None) -
     sums = checksums(files, lines) if sums is None else sums.join(files.select("file_id"), "file_id", "left_semi")
     return files.join(sums, "file_id").select(
         "file_id", "path", "checksum", utc_wall_clock(F.col("last_modified")).alias("last_modified_ntz"))
-
-
-LINEAGE_TYPES = {
-    "__INGESTED_TIMESTAMP": T.TimestampType(),
-    "__FILE_NAME": T.StringType(),
-    "__FILE_ROW_NUMBER": T.DecimalType(38, 0),
-    "__FILE_CHECKSUM": T.StringType(),
-    "__FILE_LAST_MODIFIED": T.TimestampNTZType(),
-}

@@ -4,7 +4,7 @@ Records are parsed from the objects' lines (:mod:`strata.sources.records`),
 null tokens applied, and each data field mapped to a RAW column by its header
 name (case-insensitive), so files with reordered or partial headers load the
 same values. A record is rejected when a non-NULL field fails its column's
-type; the rest of the file loads. Short records read NULL for missing trailing
+type, or if any field holds bytes that are not UTF-8; the rest of the file loads. Short records read NULL for missing trailing
 columns and fields beyond the header are ignored.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata import spec
 from strata.functions import csv as C
 from strata.functions.typing import convert
 from strata.sources import landing
@@ -68,18 +69,24 @@ def typed(data: DataFrame, schema: Sequence[T.StructField], json_columns: Sequen
         texts.append(t)
     first_bad = F.coalesce(*[F.when(~ok, F.lit(f.name)) for ok, f in zip(oks, schema)], F.lit(None).cast("string"))
     bad_value = F.coalesce(*[F.when(~ok, t) for ok, t in zip(oks, texts)], F.lit(None).cast("string"))
+    # bytes that are no text reject a record wherever they stand, also in fields without a column
+    bad_text = F.get(F.filter("fields", lambda f: f.contains(C.INVALID_BYTES)), F.lit(0))
+    first_bad = F.coalesce(first_bad, F.when(bad_text.isNotNull(), F.lit("*")))
+    bad_value = F.replace(F.coalesce(bad_value, bad_text), F.lit(C.INVALID_BYTES), F.lit("\ufffd"))
     return data.select("file_id", "record_no", "fields", *values,
+                       F.when(first_bad.isNotNull(), F.col("columns")).alias("__columns"),
                        first_bad.alias("__first_bad_column"), bad_value.alias("__bad_value"))
 
 
-def lineage_columns(ingested_at: Column) -> list[Column]:
-    return [
-        ingested_at.cast("timestamp").alias("__INGESTED_TIMESTAMP"),
-        F.col("__path").alias("__FILE_NAME"),
-        F.col("record_no").cast("decimal(38,0)").alias("__FILE_ROW_NUMBER"),
-        F.col("__checksum").alias("__FILE_CHECKSUM"),
-        F.col("__last_modified_ntz").alias("__FILE_LAST_MODIFIED"),
-    ]
+def load_facts(ingested_at: Column) -> dict[str, Column]:
+    """What the expressions of lineage columns may use, by name."""
+    return {
+        spec.LOAD_TIME: ingested_at.cast("timestamp"),
+        spec.FILE_NAME: F.col("__path"),
+        spec.FILE_ROW_NUMBER: F.col("record_no").cast("decimal(38,0)"),
+        spec.FILE_CHECKSUM: F.col("__checksum"),
+        spec.FILE_LAST_MODIFIED: F.col("__last_modified_ntz"),
+    }
 
 
 class FileLoad:
@@ -91,10 +98,12 @@ class FileLoad:
 
     def __init__(self, files: DataFrame, lines: DataFrame, raw_schema: T.StructType,
                  json_columns: Sequence[str], ingested_at: Column, chunk_lines: int = CHUNK_LINES,
-                 checksums: DataFrame | None = None):
+                 checksums: DataFrame | None = None,
+                 system_columns: Sequence[spec.SystemColumn] = spec.SYSTEM_COLUMNS):
         self.files = files
         self.raw_schema = raw_schema
-        lineage_names = set(landing.LINEAGE_TYPES)
+        self.system_columns = {c.name: c for c in system_columns}
+        lineage_names = set(self.system_columns)
         self.data_fields = [f for f in raw_schema.fields if f.name not in lineage_names]
         recs = parsed_records(files, lines, chunk_lines)
         meta = landing.lineage(files.select("file_id", "path", "last_modified"), lines, checksums).select(
@@ -110,16 +119,17 @@ class FileLoad:
 
     def accepted(self) -> DataFrame:
         cols = []
-        lin = {c: col for c, col in zip(landing.LINEAGE_TYPES, lineage_columns(self.ingested_at))}
         for f in self.raw_schema.fields:
-            cols.append(lin[f.name] if f.name in lin else F.col(f"`{f.name}`"))
-        return self.typed.where(F.col("__first_bad_column").isNull()).select(*cols)
+            c = self.system_columns.get(f.name)
+            cols.append(F.expr(c.sql).cast(f.dataType).alias(f.name) if c else F.col(f"`{f.name}`"))
+        good = self.typed.where(F.col("__first_bad_column").isNull())
+        return good.withColumns(load_facts(self.ingested_at)).select(*cols)
 
     def rejected(self) -> DataFrame:
         return self.typed.where(F.col("__first_bad_column").isNotNull()).select(
             F.col("__path").alias("path"), "record_no",
             F.col("__first_bad_column").alias("first_bad_column"),
-            F.col("__bad_value").alias("bad_value"), "fields")
+            F.col("__bad_value").alias("bad_value"), "fields", F.col("__columns").alias("columns"))
 
     def per_file(self) -> DataFrame:
         """Per file: data records, loaded and rejected counts and the first error (files

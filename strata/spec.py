@@ -56,6 +56,10 @@ class FlattenField:
             raise ValueError(f"flatten field must look like COL:path::TYPE AS ALIAS, got {text!r}")
         return cls(m["column"].upper(), m["path"], m["type"].strip().upper(), m["alias"].upper())
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.column,)
+
     @property
     def data_type(self) -> T.DataType:
         return config_type(self.type_name)
@@ -65,6 +69,48 @@ class FlattenField:
         return "$." + self.path
 
 
+_JSON_VALUE_RE = re.compile(
+    r"'(?:[^']|'')*'|(?P<column>[A-Za-z_][\w$]*):(?P<path>[A-Za-z_][\w$]*(?:\.[\w$]+|\[\d+\])*)"
+    r"::(?P<type>[A-Za-z_]\w*(?:\(\s*\d+\s*(?:,\s*\d+\s*)?\))?)")
+_EXPRESSION_RE = re.compile(r"^\s*(?P<expression>\S.*?)\s+(?i:AS)\s+(?P<alias>[A-Za-z_][A-Za-z0-9_$]*)\s*$", re.DOTALL)
+
+
+@dataclass(frozen=True)
+class ExpressionField:
+    """A field computed by an SQL expression: ``EXPRESSION AS ALIAS``.
+
+    ``COL:path::TYPE`` inside the expression, but not inside a string literal, reads a typed value from a JSON column.
+    """
+
+    expression: str
+    alias: str
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return tuple(m["column"].upper() for m in _JSON_VALUE_RE.finditer(self.expression) if m["column"])
+
+    def sql(self, getter: str = "variant_get") -> str:
+        """The expression in Spark SQL, with JSON values read by ``getter``."""
+        def value(m: re.Match) -> str:
+            if not m["column"]:
+                return m[0]
+            kind = config_type(m["type"]).simpleString()
+            return f"{getter}(try_parse_json(CAST({m['column']} AS STRING)), '$.{m['path']}', '{kind}')"
+
+        return _JSON_VALUE_RE.sub(value, self.expression)
+
+
+def parse_field(text: str, column: str | None = None) -> FlattenField | ExpressionField:
+    """A configured field: a typed JSON value (of ``column`` if it names none), or an SQL expression."""
+    for candidate in (text, f"{column}:{text}"):
+        if _FIELD_RE.match(candidate):
+            return FlattenField.parse(candidate)
+    m = _EXPRESSION_RE.match(text)
+    if not m:
+        raise ValueError(f"a field must look like COL:path::TYPE AS ALIAS or EXPRESSION AS ALIAS, got {text!r}")
+    return ExpressionField(m["expression"], m["alias"].upper())
+
+
 @dataclass(frozen=True)
 class Subset:
     """A curated output: rows of STAGING meeting every filter.
@@ -78,21 +124,35 @@ class Subset:
     secure: bool = False
 
 
+# Facts about a loaded record that the expressions of lineage columns may use.
+LOAD_TIME = "METADATA$START_SCAN_TIME"
+FILE_NAME = "METADATA$FILENAME"
+FILE_ROW_NUMBER = "METADATA$FILE_ROW_NUMBER"
+FILE_CHECKSUM = "METADATA$FILE_CONTENT_KEY"
+FILE_LAST_MODIFIED = "METADATA$FILE_LAST_MODIFIED"
+
+
 @dataclass(frozen=True)
 class SystemColumn:
+    """A lineage column: its name, stored type and SQL expression over the facts above."""
+
     name: str
     type_name: str
+    expression: str
+
+    @property
+    def sql(self) -> str:
+        return re.sub(r"METADATA\$\w+", lambda m: f"`{m[0].upper()}`", self.expression, flags=re.IGNORECASE)
 
 
-# Lineage columns every RAW row carries, with the type each one is stored in.
+# Lineage columns of RAW rows where the configuration names none.
 SYSTEM_COLUMNS = (
-    SystemColumn("__INGESTED_TIMESTAMP", "TIMESTAMP_LTZ"),
-    SystemColumn("__FILE_NAME", "STRING"),
-    SystemColumn("__FILE_ROW_NUMBER", "NUMBER"),
-    SystemColumn("__FILE_CHECKSUM", "STRING"),
-    SystemColumn("__FILE_LAST_MODIFIED", "TIMESTAMP_NTZ"),
+    SystemColumn("__INGESTED_TIMESTAMP", "TIMESTAMP_LTZ", LOAD_TIME),
+    SystemColumn("__FILE_NAME", "STRING", FILE_NAME),
+    SystemColumn("__FILE_ROW_NUMBER", "NUMBER", FILE_ROW_NUMBER),
+    SystemColumn("__FILE_CHECKSUM", "STRING", FILE_CHECKSUM),
+    SystemColumn("__FILE_LAST_MODIFIED", "TIMESTAMP_NTZ", FILE_LAST_MODIFIED),
 )
-SYSTEM_COLUMN_NAMES = tuple(c.name for c in SYSTEM_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -109,11 +169,14 @@ class DatasetSpec:
     primary_keys: tuple[str, ...] = ()
     sort_key: tuple[str, ...] = ("__INGESTED_TIMESTAMP",)
     exclude_columns: tuple[str, ...] = ()
-    flatten: tuple[FlattenField, ...] = ()
+    flatten: tuple[FlattenField | ExpressionField, ...] = ()
+    entries_column: str | None = None
+    keep_without_content: bool = False
     subsets: tuple[Subset, ...] = ()
     raw_database: str = "RAW"
     staging_database: str = "STAGING"
     curated_database: str = "CURATED"
+    system_columns: tuple[SystemColumn, ...] = SYSTEM_COLUMNS
 
     @property
     def dataset(self) -> str:
@@ -133,31 +196,39 @@ class DatasetSpec:
         """Columns the flatten fields read, in first-use order."""
         seen: list[str] = []
         for f in self.flatten:
-            if f.column not in seen:
-                seen.append(f.column)
+            seen += [c for c in f.columns if c not in seen]
         return tuple(seen)
 
+    def lineage_column(self, fact: str) -> str | None:
+        """The lineage column that holds ``fact`` as it is, if one does."""
+        return next((c.name for c in self.system_columns if c.expression.strip().upper() == fact), None)
+
+    @property
+    def tiebreak(self) -> tuple[str, ...]:
+        """Columns that order rows which the sort key leaves tied: file, then record."""
+        return tuple(c for c in map(self.lineage_column, (FILE_NAME, FILE_ROW_NUMBER)) if c)
+
     def with_sort_key(self, *keys: str) -> "DatasetSpec":
         return replace(self, sort_key=tuple(keys))
 
-    def with_flatten(self, *fields: FlattenField | str) -> "DatasetSpec":
-        parsed = tuple(f if isinstance(f, FlattenField) else FlattenField.parse(f) for f in fields)
+    def with_flatten(self, *fields: FlattenField | ExpressionField | str) -> "DatasetSpec":
+        parsed = tuple(parse_field(f) if isinstance(f, str) else f for f in fields)
         return replace(self, flatten=self.flatten + parsed)
 
 
 def _spec_from(glob: dict, p: dict) -> DatasetSpec:
     staging = p.get("staging") or {}
-    flatten: list[FlattenField] = []
+    flatten: list[FlattenField | ExpressionField] = []
     for group in staging.get("flatten_columns") or []:
         column = group["column"]
-        for f in group.get("fields") or []:
-            text = f if ":" in f.split("::")[0] else f"{column}:{f}"
-            flatten.append(FlattenField.parse(text))
+        flatten += [parse_field(f, column) for f in group.get("fields") or []]
     subsets = tuple(
         Subset(s["name"].upper(), tuple(s.get("filters") or ()), bool(s.get("secure", False)))
         for s in p.get("subsets") or []
     )
     dbs = glob.get("databases") or {}
+    system = tuple(SystemColumn(c["name"].upper(), c["type"], c["expression"]) for c in glob.get("system_columns") or ())
+    entries = staging.get("flatten_entries")
     return DatasetSpec(
         schema=p["schema"].upper(),
         namespace=p["namespace"].upper(),
@@ -170,10 +241,13 @@ def _spec_from(glob: dict, p: dict) -> DatasetSpec:
         sort_key=tuple(staging.get("sort_key") or ("__INGESTED_TIMESTAMP",)),
         exclude_columns=tuple(c.upper() for c in staging.get("exclude_columns") or ()),
         flatten=tuple(flatten),
+        entries_column=entries.upper() if entries else None,
+        keep_without_content=bool(staging.get("keep_without_content", False)),
         subsets=subsets,
         raw_database=dbs.get("raw", "RAW").upper(),
         staging_database=dbs.get("staging", "STAGING").upper(),
         curated_database=dbs.get("curated", "CURATED").upper(),
+        system_columns=system or SYSTEM_COLUMNS,
     )
 
 

@@ -10,6 +10,7 @@ RAW_USER_EVENTS = "raw_user_events"
 STAGING_USER_EVENTS = "staging_user_events"
 LOAD_LOG = "load_log"
 BATCH_LOG = "batch_log"
+DELIVERED_OBJECTS = "delivered_objects"
 
 
 def table_path(tables_dir: str, name: str) -> str:
