@@ -1,7 +1,7 @@
 """Find documents that contain benchmark items, also with other numbers, names or units.
 
 Both texts are reduced to templates with typed placeholders. Windows of template words are joined by hash, and the
-values behind the placeholders are then checked to change consistently. DataFrame functions only.
+values behind the placeholders are then checked to change consistently in one place of the document. DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def template(words: Column) -> Column:
 
 
 def windows(df: DataFrame, keep: list[str], values: bool = False, size: int = WINDOW) -> DataFrame:
-    """``keep`` and ``h``, the hash of each window of template words of ``text``; with ``values``, the words behind them too.
+    """``keep`` and ``h``, the hash of each window of template words of ``text``; with ``values``, its place ``at`` and the words behind it too.
 
     The words of a window come side by side from shifted copies of the array, so hashing is
     compiled code. Texts of fewer than ``size`` words have no window.
@@ -47,9 +47,10 @@ def windows(df: DataFrame, keep: list[str], values: bool = False, size: int = WI
     base = base.select(*keep, F.split(template(F.col("__plain")), " ").alias("__t"),
                        *([F.split(F.translate("__plain", NAME, ""), " ").alias("__v")] if values else []))
     names = [f"__t{i}" for i in range(size)] + ([f"__v{i}" for i in range(size)] if values else [])
-    shifted = base.select(*keep, *[F.slice(n[:3], int(n[3:]) + 1, F.size(n[:3])).alias(n) for n in names])
-    rows = shifted.select(*keep, F.inline(F.arrays_zip(*names))).filter(F.col(f"__t{size - 1}").isNotNull())
-    slots = [F.array(*[F.struct(F.col(f"__t{i}").alias("kind"), F.col(f"__v{i}").alias("value")) for i in range(size)]).alias("slots")] if values else []
+    places = [F.sequence(F.lit(1), F.size("__t")).alias("at")] if values else []
+    shifted = base.select(*keep, *[F.slice(n[:3], int(n[3:]) + 1, F.size(n[:3])).alias(n) for n in names], *places)
+    rows = shifted.select(*keep, F.inline(F.arrays_zip(*names, *(["at"] if values else [])))).filter(F.col(f"__t{size - 1}").isNotNull())
+    slots = [F.array(*[F.struct(F.col(f"__t{i}").alias("kind"), F.col(f"__v{i}").alias("value")) for i in range(size)]).alias("slots"), F.col("at")] if values else []
     return rows.select(*keep, F.xxhash64(*names[:size]).alias("h"), *slots)
 
 
@@ -59,6 +60,10 @@ def contaminated(docs: DataFrame, items: DataFrame, share: float = LEAST_SHARE,
     A document holds an item if it has at least ``share`` of the item's distinct windows and the values behind
     the placeholders follow one mapping in at least ``consistent`` of their places: a question asked anew
     about 7 apples instead of 5 must say 7 wherever the item says 5. Items without placeholders need no such check.
+    A document may hold an item several times with different values, or reuse its phrases elsewhere, so each
+    place where the item may begin is judged by itself. There, each window of the item counts where it lies nearest to
+    its own place, shifted by no more words than windows may be missing. An item spread more widely over the
+    document is judged by all its windows together. ``consistent`` is that of the best place.
     Null texts, null ids, and texts shorter than a window match nothing. Items that share an id count as one.
     """
     own = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
@@ -70,14 +75,28 @@ def contaminated(docs: DataFrame, items: DataFrame, share: float = LEAST_SHARE,
              .filter(F.col("found") >= F.col("of") * share))
     pairs = stored(pairs.select("doc_id", "item_id", "found", (F.col("found") / F.col("of")).alias("share"), "open"), "pairs")
 
-    doubtful = pairs.filter("open").select("doc_id", "item_id")
+    doubtful = pairs.filter("open").select("doc_id", "item_id", F.round(F.col("found") / F.col("share")).alias("of"))
     texts = own.join(doubtful.select("doc_id").distinct(), "doc_id", "left_semi")
-    met = (windows(texts, ["doc_id"], values=True).withColumnRenamed("slots", "theirs").join(doubtful, "doc_id")
+    met = (windows(texts, ["doc_id"], values=True).withColumnsRenamed({"slots": "theirs", "at": "there"}).join(doubtful, "doc_id")
            .join(asked, ["item_id", "h"]))
-    slots = (met.select("doc_id", "item_id", F.explode(F.arrays_zip("slots", "theirs")).alias("s")).filter(F.col("s.slots.kind").startswith("<"))
-             .groupBy("doc_id", "item_id", "s.slots.kind", F.lower("s.slots.value").alias("asks"), F.lower("s.theirs.value").alias("has")).count())
-    kept = (slots.groupBy("doc_id", "item_id", "kind", "asks").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
-            .groupBy("doc_id", "item_id").agg((F.sum("most") / F.sum("all")).alias("consistent")))
+    met = stored(met.withColumn("start", F.col("there") - F.col("at")), "met")
+    shift = F.ceil(F.col("of") * (1 - share)).cast("int")
+    places = (met.withColumn("begin", F.explode(F.sequence(F.col("start") - shift, F.col("start") + shift)))
+              .groupBy("doc_id", "item_id", "of", "begin", "at", "h")
+              .agg(F.min(F.struct(F.abs(F.col("start") - F.col("begin")).alias("off"), "there", "slots", "theirs")).alias("m"))
+              .select("doc_id", "item_id", "of", "begin", "h", "m.slots", "m.theirs"))
+    places = places.union(met.select("doc_id", "item_id", "of", F.lit(None).cast("int"), "h", "slots", "theirs"))
+    # one entry for the window itself, to count distinct windows, and one for each placeholder in it
+    window = F.array(F.struct(F.lit("window").alias("kind"), F.col("h").cast("string").alias("asks"), F.lit("").alias("has")))
+    filled = F.transform(F.filter(F.arrays_zip("slots", "theirs"), lambda s: s["slots"]["kind"].startswith("<")), lambda s: F.struct(
+        s["slots"]["kind"].alias("kind"), F.lower(s["slots"]["value"]).alias("asks"), F.lower(s["theirs"]["value"]).alias("has")))
+    place = ["doc_id", "item_id", "of", "begin"]
+    kept = (places.select(*place, F.inline(F.concat(window, filled))).groupBy(*place, "kind", "asks", "has").count()
+            .groupBy(*place, "kind", "asks").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
+            .groupBy(*place).agg(F.count_if(F.col("kind") == "window").alias("held"), *[
+                F.sum(F.when(F.col("kind") != "window", F.col(n))).alias(n) for n in ("most", "all")])
+            .filter(F.col("held") >= F.col("of") * share)
+            .groupBy("doc_id", "item_id").agg(F.max(F.coalesce(F.col("most") / F.col("all"), F.lit(1.0))).alias("consistent")))
     return (pairs.join(kept, ["doc_id", "item_id"], "left").withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
             .filter(F.col("consistent") >= consistent).select("doc_id", "item_id", "found", "share", "consistent"))
 
