@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -21,10 +22,12 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|template
                    r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^>]*(?:>|\Z)|<|[^<]+""", re.S | re.I)
 #: Elements that never hold the article's text.
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
-#: Words in a class or id that mark such elements.
-ASIDE_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|complementary"""
+#: Words in a class or id that mark such elements. Those of "has-sidebar" or "comments-open" only tell of the page's layout or state.
+ASIDE_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?<!has[-_])(?<!no[-_])(?<!with[-_])(?<!without[-_])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|complementary"""
                         r"""|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promos?"""
-                        r"""|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar)(?![a-z])""", re.I)
+                        r"""|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar)(?![a-z]|[-_](?:open|closed|enabled|disabled)\b)""", re.I)
+#: Those for what readers wrote, which may be longer than the article.
+READERS = re.compile(r"(?<![a-z])(?:comments?|disqus|replies)(?![a-z])", re.I)
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -32,6 +35,61 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 OPEN_ENDED = {"p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
+def wrappers(tokens: list[re.Match]) -> set[int]:
+    """Places of the elements that hold the article although their class or id names something else.
+
+    They have most of the text around them, or a fair share of it and all elements marked as articles. Around them is
+    the nearest article or the page; text of links and menus doesn't count. Readers' comments must also hold the page's title.
+    """
+    opened: list[tuple[str, int, int, int, int, int]] = []  # tag, place, place of what is around, and the counts before it
+    text = articles = titles = 0
+    count: Counter[str] = Counter()
+    sizes: dict[int, int] = {}
+    named: list[tuple[int, int, int]] = []
+    kept: set[int] = set()
+
+    def end(left: int) -> None:
+        nonlocal text
+        while len(opened) > left:
+            tag, i, around, text_before, articles_before, titles_before = opened.pop()
+            count[tag] -= 1
+            sizes[i] = text - text_before
+            apart = tag in ASIDE or tag == "a"
+            if ASIDE_NAME.search(tokens[i]["attrs"]):
+                if tag == "main":
+                    kept.add(i)
+                elif titles > titles_before or not READERS.search(tokens[i]["attrs"]):
+                    named.append((i, around, articles - articles_before))
+                else:
+                    apart = True
+            if apart:
+                text = text_before
+
+    for i, m in enumerate(tokens):
+        if m["tag"] is None:
+            text += len(m[0].strip()) if m[0][0] != "<" else 0
+            continue
+        tag = m["tag"].lower()
+        if tag not in INLINE and opened and opened[-1][0] in OPEN_ENDED:
+            end(len(opened) - 1)
+        if m["close"]:
+            if not count[tag]:
+                continue
+            # an inline element ends only inside its block
+            at = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag or tag in INLINE and opened[k][0] not in INLINE), -1)
+            if at >= 0 and opened[at][0] == tag:
+                end(at)
+        elif tag not in VOID:
+            around = -1 if not opened else opened[-1][1 if opened[-1][0] in ("article", "main") else 2]
+            count[tag] += 1
+            opened.append((tag, i, around, text, articles, titles))
+            articles += tag in ("article", "main") and not ASIDE_NAME.search(m["attrs"])
+            titles += tag in ("h1", "main")
+    end(0)
+    sizes[-1] = text
+    return kept | {i for i, around, inside in named if sizes[i] > sizes[around] * (LEAST_SHARE if inside == articles > 0 else 0.5)}
+
+
 def lines(html: str) -> tuple[list[tuple[str, int]], bool]:
     """The page as lines of (text, length that counts), and whether it marks its article.
 
@@ -43,6 +101,8 @@ def lines(html: str) -> tuple[list[tuple[str, int]], bool]:
     linked = 0
     skip, depth = "", 0  # the element being left out, and how many of its name are open
     link, article, marked = False, 0, False
+    tokens = list(TOKEN.finditer(html))
+    kept = wrappers(tokens)
 
     def end_line(aside: bool) -> None:
         nonlocal linked
@@ -52,7 +112,7 @@ def lines(html: str) -> tuple[list[tuple[str, int]], bool]:
         words.clear()
         linked = 0
 
-    for m in TOKEN.finditer(html):
+    for i, m in enumerate(tokens):
         tag = m["tag"]
         if tag is None:
             text = m[0]
@@ -74,18 +134,19 @@ def lines(html: str) -> tuple[list[tuple[str, int]], bool]:
                 continue
             else:
                 continue
+        named = i not in kept and ASIDE_NAME.search(m["attrs"])
         if tag in INLINE:
             if tag == "a":
                 link = not closing
             elif tag == "br":
                 words.append(" ")
-            if closing or tag in VOID or not ASIDE_NAME.search(m["attrs"]):
+            if closing or tag in VOID or not named:
                 continue
         end_line(False)
         if tag in ("article", "main"):
-            marked |= not closing and not ASIDE_NAME.search(m["attrs"])
+            marked |= not closing and not named
         if not closing and tag not in VOID and tag not in ("html", "body") and (
-                tag in ASIDE or tag == "header" and not article or ASIDE_NAME.search(m["attrs"])):
+                tag in ASIDE or tag == "header" and not article or named):
             skip, depth = tag, 1
         elif tag in ("article", "main"):
             article = max(0, article + (-1 if closing else 1))
