@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ LEAST_SHARE = 0.2
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|template|noscript|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"""
                    r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^>]*(?:>|\Z)|<|[^<]+""", re.S | re.I)
+#: So many lines of links in a row are a menu. Fewer can be a heading with its permalink or a source.
+MENU_LINES = 3
 #: Elements that never hold the article's text.
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 #: Words in a class or id that mark such elements. Those of "has-sidebar" or "comments-open" only tell of the page's layout or state.
@@ -31,8 +34,9 @@ READERS = re.compile(r"(?<![a-z])(?:comments?|disqus|replies)(?![a-z])", re.I)
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that the next block element ends, if their end tag is missing.
-OPEN_ENDED = {"p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6"}
+OPEN_ENDED = {"p", "li", "dt", "dd"} | HEADINGS
 
 
 def wrappers(tokens: list[re.Match]) -> set[int]:
@@ -94,21 +98,24 @@ def lines(html: str) -> tuple[list[tuple[str, int]], bool]:
     """The page as lines of (text, length that counts), and whether it marks its article.
 
     Each block element begins a line. Text of menus, adverts and the like counts as length 0, and so does
-    text that is nothing but links, and text outside the article where the page marks one.
+    text outside the article where the page marks one. Elsewhere, ``MENU_LINES`` or more lines of nothing but links count as 0 too;
+    a heading is no such line.
     """
-    found: list[tuple[str, int, bool]] = []
+    found: list[tuple[str, int, bool, bool]] = []
     words: list[str] = []
     linked = 0
     skip, depth = "", 0  # the element being left out, and how many of its name are open
-    link, article, marked = False, 0, False
+    link, heading, article, marked = False, False, 0, False
     tokens = list(TOKEN.finditer(html))
     kept = wrappers(tokens)
 
     def end_line(aside: bool) -> None:
-        nonlocal linked
+        nonlocal linked, link
         text = " ".join(unescape("".join(words)).split())
         if text or aside:
-            found.append((text, 0 if aside or linked >= len("".join(words).strip()) > 0 else len(text), article > 0))
+            found.append((text, 0 if aside else len(text), article > 0, not heading and linked >= len("".join("".join(words).split())) > 0))
+        if text:
+            link = False  # its end tag may be missing
         words.clear()
         linked = 0
 
@@ -118,7 +125,7 @@ def lines(html: str) -> tuple[list[tuple[str, int]], bool]:
             text = m[0]
             if text[0] != "<" or text == "<":
                 words.append(text)
-                linked += len(text.strip()) if link else 0
+                linked += len("".join(text.split())) if link else 0
             continue
         tag, closing = tag.lower(), bool(m["close"])
         if skip:
@@ -137,12 +144,13 @@ def lines(html: str) -> tuple[list[tuple[str, int]], bool]:
         named = i not in kept and ASIDE_NAME.search(m["attrs"])
         if tag in INLINE:
             if tag == "a":
-                link = not closing
+                link = not closing and "href" in m["attrs"].lower()
             elif tag == "br":
                 words.append(" ")
             if closing or tag in VOID or not named:
                 continue
         end_line(False)
+        heading = not closing and tag in HEADINGS
         if tag in ("article", "main"):
             marked |= not closing and not named
         if not closing and tag not in VOID and tag not in ("html", "body") and (
@@ -151,7 +159,14 @@ def lines(html: str) -> tuple[list[tuple[str, int]], bool]:
         elif tag in ("article", "main"):
             article = max(0, article + (-1 if closing else 1))
     end_line(bool(skip))
-    return [(text, n if inside or not marked else 0) for text, n, inside in found], marked
+    if marked:
+        return [(text, n if inside else 0) for text, n, inside, _ in found], marked
+    rows: list[tuple[str, int]] = []
+    for links, run in groupby(found, key=lambda line: line[3]):
+        run = list(run)
+        menu = links and len(run) >= MENU_LINES
+        rows += [(text, 0 if menu else n) for text, n, *_ in run]
+    return rows, marked
 
 
 def main_text(html: str | None, window: int = WINDOW, share: float = LEAST_SHARE) -> str:
