@@ -37,15 +37,19 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that the next block element ends, if their end tag is missing.
 OPEN_ENDED = {"p", "li", "dt", "dd"} | HEADINGS
+#: Elements that are part of the text around them, not a part of the page.
+TEXTUAL = OPEN_ENDED | INLINE | {"ul", "ol", "dl", "blockquote", "pre", "figure", "figcaption"}
 
 
-def wrappers(tokens: list[re.Match]) -> set[int]:
-    """Places of the elements that hold the article although their class or id names something else.
+def outline(tokens: list[re.Match]) -> tuple[set[int], dict[int, int]]:
+    """Places of the elements that hold the article although their class or id names something else, and the parent of each text.
 
-    They have most of the text around them, or a fair share of it and all elements marked as articles. Around them is
+    The former have most of the text around them, or a fair share of it and all elements marked as articles. Around them is
     the nearest article or the page; text of links and menus doesn't count. Readers' comments must also hold the page's title.
+    A text's parent is the place of the nearest element that is more than a paragraph, list or quotation.
     """
-    opened: list[tuple[str, int, int, int, int, int]] = []  # tag, place, place of what is around, and the counts before it
+    opened: list[tuple[str, int, int, int, int, int, int]] = []  # tag, place, places of what is around and of the parent, and the counts before it
+    parents: dict[int, int] = {}
     text = articles = titles = 0
     count: Counter[str] = Counter()
     sizes: dict[int, int] = {}
@@ -55,7 +59,7 @@ def wrappers(tokens: list[re.Match]) -> set[int]:
     def end(left: int) -> None:
         nonlocal text
         while len(opened) > left:
-            tag, i, around, text_before, articles_before, titles_before = opened.pop()
+            tag, i, around, _, text_before, articles_before, titles_before = opened.pop()
             count[tag] -= 1
             sizes[i] = text - text_before
             apart = tag in ASIDE or tag == "a"
@@ -72,6 +76,7 @@ def wrappers(tokens: list[re.Match]) -> set[int]:
     for i, m in enumerate(tokens):
         if m["tag"] is None:
             text += len(m[0].strip()) if m[0][0] != "<" else 0
+            parents[i] = opened[-1][3] if opened else -1
             continue
         tag = m["tag"].lower()
         if tag not in INLINE and opened and opened[-1][0] in OPEN_ENDED:
@@ -86,34 +91,36 @@ def wrappers(tokens: list[re.Match]) -> set[int]:
         elif tag not in VOID:
             around = -1 if not opened else opened[-1][1 if opened[-1][0] in ("article", "main") else 2]
             count[tag] += 1
-            opened.append((tag, i, around, text, articles, titles))
+            parent = i if tag not in TEXTUAL else opened[-1][3] if opened else -1
+            opened.append((tag, i, around, parent, text, articles, titles))
             articles += tag in ("article", "main") and not ASIDE_NAME.search(m["attrs"])
             titles += tag in ("h1", "main")
     end(0)
     sizes[-1] = text
-    return kept | {i for i, around, inside in named if sizes[i] > sizes[around] * (LEAST_SHARE if inside == articles > 0 else 0.5)}
+    return kept | {i for i, around, inside in named if sizes[i] > sizes[around] * (LEAST_SHARE if inside == articles > 0 else 0.5)}, parents
 
 
-def lines(html: str) -> tuple[list[tuple[str, int]], bool]:
-    """The page as lines of (text, length that counts), and whether it marks its article.
+def lines(html: str) -> tuple[list[tuple[str, int, int]], bool]:
+    """The page as lines of (text, length that counts, parent), and whether it marks its article.
 
-    Each block element begins a line. Text of menus, adverts and the like counts as length 0, and so does
+    Each block element begins a line. Menus, adverts and the like add no lines. What counts as length 0 is
     text outside the article where the page marks one. Elsewhere, ``MENU_LINES`` or more lines of nothing but links count as 0 too;
     a heading is no such line.
     """
-    found: list[tuple[str, int, bool, bool]] = []
+    found: list[tuple[str, int, int, bool, bool]] = []
     words: list[str] = []
     linked = 0
     skip, depth = "", 0  # the element being left out, and how many of its name are open
     link, heading, article, marked = False, False, 0, False
     tokens = list(TOKEN.finditer(html))
-    kept = wrappers(tokens)
+    kept, parents = outline(tokens)
+    parent = -1
 
     def end_line(aside: bool) -> None:
         nonlocal linked, link
         text = " ".join(unescape("".join(words)).split())
-        if text or aside:
-            found.append((text, 0 if aside else len(text), article > 0, not heading and linked >= len("".join("".join(words).split())) > 0))
+        if text and not aside:
+            found.append((text, len(text), parent, article > 0, not heading and linked >= len("".join("".join(words).split())) > 0))
         if text:
             link = False  # its end tag may be missing
         words.clear()
@@ -125,6 +132,7 @@ def lines(html: str) -> tuple[list[tuple[str, int]], bool]:
             text = m[0]
             if text[0] != "<" or text == "<":
                 words.append(text)
+                parent = parents[i] if text.strip() else parent
                 linked += len("".join(text.split())) if link else 0
             continue
         tag, closing = tag.lower(), bool(m["close"])
@@ -160,12 +168,12 @@ def lines(html: str) -> tuple[list[tuple[str, int]], bool]:
             article = max(0, article + (-1 if closing else 1))
     end_line(bool(skip))
     if marked:
-        return [(text, n if inside else 0) for text, n, inside, _ in found], marked
-    rows: list[tuple[str, int]] = []
-    for links, run in groupby(found, key=lambda line: line[3]):
+        return [(text, n if inside else 0, box) for text, n, box, inside, _ in found], marked
+    rows: list[tuple[str, int, int]] = []
+    for links, run in groupby(found, key=lambda line: line[4]):
         run = list(run)
         menu = links and len(run) >= MENU_LINES
-        rows += [(text, 0 if menu else n) for text, n, *_ in run]
+        rows += [(text, 0 if menu else n, box) for text, n, box, *_ in run]
     return rows, marked
 
 
@@ -174,11 +182,11 @@ def main_text(html: str | None, window: int = WINDOW, share: float = LEAST_SHARE
 
     Text lengths are summed over a sliding window of lines. A stretch begins where the sum surges from zero
     and ends where it dives back to zero. The stretch with most text is the article, with those that
-    have at least ``share`` of its length; where the page marks its article, all stretches in it are kept.
+    have at least ``share`` of its length or a parent element in common with it; where the page marks its article, all stretches in it are kept.
     """
     rows, marked = lines(html or "")
     sums = [0]
-    for _, n in rows:
+    for _, n, _ in rows:
         sums.append(sums[-1] + n)
     half = window // 2
     stretches: list[list[int]] = []
@@ -192,7 +200,8 @@ def main_text(html: str | None, window: int = WINDOW, share: float = LEAST_SHARE
         before = around
     weight = [sum(rows[i][1] for i in s) for s in stretches]
     least = 0 if marked else share * max(weight, default=0)
-    return "\n".join(rows[i][0] for s, n in zip(stretches, weight) if n >= least for i in s)
+    boxes = {rows[i][2] for i in stretches[weight.index(max(weight))]} if weight else set()
+    return "\n".join(rows[i][0] for s, n in zip(stretches, weight) if n >= least or any(rows[i][2] in boxes for i in s) for i in s)
 
 
 def extract(pages: DataFrame) -> DataFrame:
