@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import json as J
-from strata.operators.dedup import first_per_key, sort_columns
+from strata.operators.dedup import first_per_key, sort_column, sort_columns, sort_value
 from strata.operators.merge import upsert, upsert_with_action
 from strata.spec import DatasetSpec, ExpressionField
 
@@ -80,6 +80,19 @@ def merge_source(raw: DataFrame, spec: DatasetSpec, strict: bool = True,
     return project(winners, spec, strict)
 
 
+def sort_names(spec: DatasetSpec) -> list[str]:
+    """Columns that hold what a key's rows are ranked by."""
+    return [f"__sort_{i}" for i in range(len(spec.sort_key) + len(spec.tiebreak))]
+
+
+def ranked_source(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """:func:`merge_source` with the sort values of each winner, named by :func:`sort_names`."""
+    order = dict(zip(sort_names(spec), [*spec.sort_key, *spec.tiebreak]))
+    kept = with_entries(raw.where(content_filter(raw, spec)), spec).withColumns({c: sort_value(text) for c, text in order.items()})
+    winners = first_per_key(kept, spec.primary_keys, [sort_column(text, F.col(c)) for c, text in order.items()])
+    return project(winners, spec)
+
+
 def missing_columns(target_schema: T.StructType, wanted: T.StructType) -> list[T.StructField]:
     """Wanted columns the target lacks, names compared case-insensitively, in wanted order."""
     have = {n.upper() for n in target_schema.fieldNames()}

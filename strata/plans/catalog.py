@@ -58,7 +58,8 @@ def point_table(spark: SparkSession, name: str, path: str, schema=None) -> None:
             return
     drop_entry(spark, name)
     cols = f"({schema.toDDL()}) " if schema is not None else ""
-    spark.sql(f"CREATE TABLE {name} {cols}USING parquet LOCATION '{path}'")
+    # the folders of a partitioned version add no column
+    spark.sql(f"CREATE TABLE {name} {cols}USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
 
 
 def register_staging(store: DatasetStore) -> str:

@@ -74,6 +74,11 @@ class FileSystem:
         fs = self._fs(p)
         return fs.getFileStatus(p).getModificationTime() / 1000 if fs.exists(p) else None
 
+    def size(self, path: str) -> int:
+        """Bytes of all files under ``path``."""
+        p = self._path(path)
+        return self._fs(p).getContentSummary(p).getLength()
+
     def delete(self, path: str) -> None:
         p = self._path(path)
         self._fs(p).delete(p, False)

@@ -9,14 +9,17 @@ Layout under a root folder (one per deployment), per dataset ``SCHEMA/TABLE``::
     raw/SCHEMA/TABLE/_versions/N                RAW as last rewritten: its files, and the load parts in them
     quarantine/SCHEMA/TABLE/batch=B/part=P/     rejected records of that part
     load_log/SCHEMA/TABLE/batch=B/part=P/       one log row per file read in that part
-    staging/SCHEMA/TABLE/v=N/ + _versions/N     STAGING versions; the newest marker wins
+    staging/SCHEMA/TABLE/v=N/ + _versions/N     STAGING versions, partitioned by key; the newest marker wins
+    staging/SCHEMA/TABLE/winners/N/             what each key's row in version N was chosen by
+    staging/SCHEMA/TABLE/_changes/N             partitions about to be replaced (see strata.plans.keyed_table)
     curated/SCHEMA/SUBSET/v=N/ + _versions/N    snapshot subsets, versioned the same way
 
 A load part's RAW rows, rejects and log rows are written first and become
 visible together when its commit marker is written, so an interrupted load
-leaves nothing half-visible and a rerun overwrites the uncommitted part. STAGING
-and snapshot subsets are replaced by writing a new version and then its marker:
-readers see the old or the new version, never half of one.
+leaves nothing half-visible and a rerun overwrites the uncommitted part. Snapshot
+subsets, and STAGING when it is built from all of RAW, are replaced by writing a new
+version and then its marker: readers see the old or the new version, never half of one.
+A refresh replaces only the partitions of STAGING whose keys changed.
 
 When rows leave RAW (a file is loaded again, an account is erased), only the data
 files that hold them are written anew, and one marker lists the files that RAW then
@@ -37,13 +40,18 @@ from datetime import datetime, timezone
 from urllib.parse import unquote
 from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.plans.fs import FileSystem, work_dir
 from strata.spec import FILE_NAME, LOAD_TIME, DatasetSpec
 
+#: Partition column of STAGING's files; no part of its rows.
+PARTITION = "strata_partition"
+#: Aim for the size of a STAGING partition.
+PARTITION_BYTES = 256 << 20
+
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
     T.StructField("dataset", T.StringType()),
@@ -108,7 +116,7 @@ class DatasetStore:
 
     def __init__(self, spark: SparkSession, root: str, spec: DatasetSpec, *,
                  raw_seed: str | None = None, staging_seed: str | None = None,
-                 load_log_seed: str | None = None):
+                 load_log_seed: str | None = None, partition_bytes: int = PARTITION_BYTES):
         self.spark = spark
         self.fs = FileSystem(spark)
         self.root = root.rstrip("/")
@@ -123,6 +131,8 @@ class DatasetStore:
         self.raw_seed = raw_seed
         self.staging_seed = staging_seed
         self.load_log_seed = load_log_seed
+        self.partition_bytes = partition_bytes
+        self.still_held = lambda: None  # raises an error once another run holds the dataset
         self._rewritten: tuple[int, dict | None] = (0, None)
 
     # ---- RAW schema -------------------------------------------------------------------
@@ -237,6 +247,7 @@ class DatasetStore:
                 F.col("path").alias(self.spec.lineage_column(FILE_NAME)))
             kept = self.raw_files_without(names)
         before_commit()
+        self.still_held()
         if kept is None:
             self.fs.write_text(f"{self.raw_dir}/_commits/{batch.batch_id}-{part}", "")
         else:
@@ -266,6 +277,7 @@ class DatasetStore:
     def mark_rewritten(self, files: list[str], superseded: list[str], new_part: tuple[str, int] | None = None,
                        quarantine: str | None = None) -> None:
         """Make ``files``, and the rows of ``new_part``, the whole of RAW; ``quarantine`` replaces all rejects so far."""
+        self.still_held()
         parts = self._committed()
         body = self.rewritten() or {}
         rejects = {"quarantine": body.get("quarantine"), "quarantined_parts": body.get("quarantined_parts", [])}
@@ -367,10 +379,12 @@ class DatasetStore:
         if cur is None:
             return None
         path, schema = cur
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(path)
+        # the folders of a partitioned version add no column
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        return (reader.schema(schema) if schema is not None else reader).parquet(path)
 
     def _mark(self, base: str, path: str, schema: T.StructType | None, note: dict | None = None) -> None:
+        self.still_held()
         v = self._versions(base)
         n = (v[-1] + 1) if v else 1
         body = {"path": path, "schema": json.loads(schema.json()) if schema is not None else None,
@@ -404,7 +418,7 @@ class DatasetStore:
         schema = schema or self.spark.read.parquet(path).schema
         for f in fields:
             schema = schema.add(T.StructField(f.name, f.dataType, True))
-        self._mark(base, path, schema)
+        self._mark(base, path, schema, self.version_note(base))
 
     def staging_path(self) -> str | None:
         return self.current_version_path(self.staging_dir, self.staging_seed)
@@ -412,10 +426,55 @@ class DatasetStore:
     def staging(self) -> DataFrame | None:
         return self.read_version(self.staging_dir, self.staging_seed)
 
-    def publish_staging(self, df: DataFrame, before_mark=lambda: None, merged: bool = True) -> str:
-        """Make ``df`` the current STAGING; ``merged`` says that it reflects all committed RAW parts."""
-        note = {"raw_commits": self.raw_commits(), "config": self._config_mark()} if merged else None
-        return self.publish(self.staging_dir, df, note, before_mark)
+    def merged_note(self) -> dict:
+        """Says that a STAGING version reflects all committed RAW parts under this configuration."""
+        return {"raw_commits": self.raw_commits(), "config": self._config_mark()}
+
+    def publish_staging(self, df: DataFrame, before_mark=lambda: None, merged: bool = True, partitions: int = 1,
+                        partition: Column | None = None, winners: DataFrame | None = None) -> str:
+        """Make ``df`` the current STAGING; ``merged`` says that it reflects all committed RAW parts.
+
+        ``partition`` deals rows of ``df`` and of ``winners``, the record of each key's winner, to ``partitions``.
+        """
+        n = max(self._versions(self.staging_dir), default=0) + 1
+        path, note = f"{self.staging_dir}/v={n}", self.merged_note() if merged else {}
+        rows = [(df, path)]
+        if winners is not None:
+            note |= {"partitions": partitions, "winners": f"{self.staging_dir}/winners/{n}"}
+            rows.append((winners, note["winners"]))
+        for frame, home in rows:
+            dealt = frame.withColumn(PARTITION, F.lit(0) if partition is None else partition)
+            if partitions > 1:
+                dealt = dealt.repartition(PARTITION)
+            dealt.write.mode("overwrite").partitionBy(PARTITION).parquet(home)
+        before_mark()
+        self._mark(self.staging_dir, path, df.schema, note)
+        return path
+
+    def partitions(self, path: str, wanted: list[int], schema: T.StructType | None = None) -> DataFrame:
+        """Rows of the ``wanted`` partitions of a table that :meth:`publish_staging` wrote, with their partition."""
+        schema = schema or self.spark.read.option("recursiveFileLookup", "true").parquet(path).schema
+        whole = T.StructType([*schema.fields, T.StructField(PARTITION, T.IntegerType())])
+        return self.spark.read.schema(whole).parquet(path).where(F.col(PARTITION).isin(wanted))
+
+    def plan_change(self, change: dict) -> None:
+        """Record partitions to be replaced: ``moves`` from one folder to another, and the ``note`` and ``schema`` of STAGING afterwards."""
+        self.still_held()
+        n = max(self._versions(self.staging_dir), default=0) + 1
+        self.fs.write_text(f"{self.staging_dir}/_changes/{n:08d}", json.dumps(change))
+
+    def finish_change(self) -> None:
+        """Replace the partitions that a run has planned, also if it stopped before or while it did."""
+        n = max(self._versions(self.staging_dir), default=0) + 1
+        plan = f"{self.staging_dir}/_changes/{n:08d}"
+        if not self.fs.exists(plan):
+            return
+        change = json.loads(self.fs.read_text(plan))
+        for path, home in change["moves"]:
+            self.still_held()
+            (self.spark.read.parquet(path).repartition(PARTITION).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(home))
+        self._mark(self.staging_dir, self.staging_path(), T.StructType.fromJson(change["schema"]), change["note"])
 
     def _config_mark(self) -> int:
         """Changes with the dataset's configuration, such as an added flatten field."""
@@ -430,7 +489,7 @@ class DatasetStore:
         """RAW parts committed since the current STAGING was merged; None if it must be built from all of RAW."""
         note = self.version_note(self.staging_dir)
         merged, now = set(note.get("raw_commits") or ()), self._committed()
-        if note.get("raw_commits") is None or note.get("config") != self._config_mark() or merged - set(self.raw_commits()):
+        if note.get("raw_commits") is None or not note.get("winners") or note.get("config") != self._config_mark() or merged - set(self.raw_commits()):
             return None
         new = [(b, p) for b, p in now if f"{b}-{p}" not in merged]
         return None if self._covered() & set(new) else new

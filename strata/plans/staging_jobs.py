@@ -20,7 +20,7 @@ from strata.operators import staging as S
 from strata.operators.dedup import first_per_key, sort_columns
 from strata.operators.merge import key_condition, upsert, upsert_delta
 from strata.operators.subsets import subset_filter as where_all
-from strata.plans import catalog
+from strata.plans import catalog, keyed_table
 from strata.plans.lake import DatasetStore, new_root
 
 # Source cut-offs of the audit jobs (UTC).
@@ -161,13 +161,14 @@ def build_staging(store: DatasetStore, raw: DataFrame | None = None, before_mark
     Evolution widens the current version's schema in place (no rows rewritten);
     the merge writes a new version that becomes current when its marker lands.
     """
+    store.finish_change()
     spark, spec = store.spark, store.spec
     raw = store.raw() if raw is None else raw
     wanted = S.wanted_schema(raw.schema, spec)
     if store.staging() is None:
         store.publish_staging(S.empty_like(spark, wanted), merged=False)
     store.evolve_staging(S.missing_columns(store.staging().schema, wanted))
-    store.publish_staging(S.build(raw, store.staging(), spec), before_mark)
+    keyed_table.build(store, raw, before_mark)
     catalog.register_staging(store)
     return store.staging()
 
@@ -175,15 +176,16 @@ def build_staging(store: DatasetStore, raw: DataFrame | None = None, before_mark
 def merge_loaded(store: DatasetStore, before_mark=lambda: None) -> DataFrame:
     """Bring STAGING up to date with the RAW parts loaded since it was last merged.
 
-    Only keys of the new rows are merged, each ranked over all of its RAW rows. A STAGING built
-    elsewhere, or under another configuration, is merged with the whole of RAW.
+    New rows are compared with the recorded winners of their keys, and only partitions with a new winner are written
+    anew. A STAGING built elsewhere, or under another configuration, is merged with the whole of RAW.
     """
+    store.finish_change()
     parts = store.unmerged_parts()
     if parts is None:
         return build_staging(store, before_mark=before_mark)
-    raw = store.raw()
-    merged = incremental_merge(raw, store.staging(), store.raw_parts(parts), store.spec)
-    store.publish_staging(merged, before_mark)
+    wanted = S.wanted_schema(store.raw_schema(), store.spec)
+    store.evolve_staging(S.missing_columns(store.staging().schema, wanted))
+    keyed_table.merge_new(store, store.raw_parts(parts), before_mark)
     catalog.register_staging(store)
     return store.staging()
 
