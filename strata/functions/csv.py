@@ -22,6 +22,9 @@ NULL_TOKENS = ("", "NULL", "null")
 # Stands in a text for bytes that are not UTF-8: three code points that Unicode keeps out of texts.
 INVALID_BYTES = "\ufdd0\uffff\ufdd1"
 
+# Begins a record that isn't one: its quotes don't close, or close in a later record. It has one field, its whole text.
+UNTERMINATED = "\ufdd2\uffff\ufdd3"
+
 _WS = r"[ \t\r]"
 # Content of an enclosed field: any char but quote or backslash, an escaped char, or a doubled quote.
 _QUOTED_BODY = r'(?:[^"\\]|\\.|"")*+'
@@ -33,6 +36,10 @@ _FIELD = r"(?:" + _QUOTED_FIELD + "|" + _PLAIN_FIELD + ")"
 COMPLETE_FROM_RECORD_START = r"(?s)^" + _FIELD + r"(?:," + _FIELD + r")*+\z"
 # A line that starts inside an enclosed field is complete when that field and all later ones close.
 COMPLETE_FROM_INSIDE_QUOTES = r"(?s)^" + _QUOTED_BODY + r'"[^,]*(?:,' + _FIELD + r")*+\z"
+# A record over several lines is sound if nothing stands between a closing quote and the next comma. Otherwise the quote that
+# closed its field was meant to open one, in a record that follows.
+_SOUND_FIELD = r"(?:" + _WS + r'*"' + _QUOTED_BODY + r'"' + _WS + "*|" + _PLAIN_FIELD + ")"
+SOUND_RECORD = r"(?s)^" + _SOUND_FIELD + r"(?:," + _SOUND_FIELD + r")*+\z"
 # One field followed by its separator (a comma is appended to every record).
 FIELD_TOKEN = r"(?s)(" + _FIELD + r"),"
 _ENCLOSED_CONTENT = r"(?s)^" + _WS + r'*"(' + _QUOTED_BODY + r')"'
@@ -56,7 +63,7 @@ def field_value(token: Column) -> Column:
 def split_fields(record: Column) -> Column:
     """Array of field texts of a record (none NULL)."""
     tokens = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_TOKEN), 1)
-    return F.transform(tokens, field_value)
+    return F.when(record.startswith(UNTERMINATED), F.array(record)).otherwise(F.transform(tokens, field_value))
 
 
 def null_tokens(fields: Column) -> Column:

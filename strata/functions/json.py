@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from strata.spec import FlattenField
@@ -13,7 +13,11 @@ NULL, EMPTY_OBJECT, EMPTY_ARRAY, SCALAR, OBJECT, ARRAY = (
 
 
 def parse(text: Column) -> Column:
-    """JSON text to VARIANT; NULL for malformed text."""
+    """JSON text to VARIANT; NULL for malformed text. An object that repeats a key has the last value for it.
+
+    Spark takes such objects only under a session setting, which is read when the query runs, so it is left on.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text)
 
 

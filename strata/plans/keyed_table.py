@@ -76,6 +76,21 @@ def merge_new(store: DatasetStore, new_rows: DataFrame, before_mark=lambda: None
     return touched
 
 
+def erase(store: DatasetStore, doomed: DataFrame, merged: bool) -> None:
+    """Write STAGING anew without the rows whose value is in ``doomed`` (one column), and forget their keys' winners.
+
+    ``merged`` says that STAGING reflects all of RAW.
+    """
+    column, note, staging = doomed.columns[0], store.version_note(store.staging_dir), store.staging()
+    rows = staging.join(doomed, column, "left_anti").select(*staging.columns)
+    if merged and note.get("winners") and column in store.spec.primary_keys:
+        winners = store.spark.read.option("recursiveFileLookup", "true").parquet(note["winners"])
+        store.publish_staging(rows, partitions=note["partitions"], winners=winners.join(doomed, column, "left_anti").select(*winners.columns),
+                              partition=partition_of(staging.schema, store.spec.primary_keys, note["partitions"]))
+    else:  # the next refresh merges all of RAW
+        store.publish_staging(rows, merged=merged)
+
+
 def _of_partitions(rows: DataFrame) -> list[int]:
     """The partitions that ``rows`` fall in, at most :data:`MOST_PARTITIONS`."""
     return sorted(r[0] for r in rows.select(PARTITION).distinct().collect())

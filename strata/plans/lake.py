@@ -24,7 +24,7 @@ A refresh replaces only the partitions of STAGING whose keys changed.
 When rows leave RAW (a file is loaded again, an account is erased), only the data
 files that hold them are written anew, and one marker lists the files that RAW then
 consists of. Files it no longer lists are kept, for the store's retention rules to
-remove; ``superseded`` in the marker names them.
+remove; :meth:`DatasetStore.superseded` lists them.
 
 Tables that existed before this deployment (a RAW, STAGING or load log written
 elsewhere) are read in place as seeds and never modified.
@@ -290,6 +290,21 @@ class DatasetStore:
         self.fs.write_text(f"{self.raw_dir}/_versions/{n:08d}",
                            json.dumps({"files": files, "parts": parts, "superseded": superseded, **rejects}))
 
+    def superseded(self) -> list[str]:
+        """Files and folders of this dataset that hold data but are no longer read, all versions since the first included."""
+        old = set()
+        for n in self._versions(self.raw_dir):
+            old.update(json.loads(self.fs.read_text(f"{self.raw_dir}/_versions/{n:08d}"))["superseded"])
+        body = self.rewritten() or {}
+        old.update(f"{self.quarantine_dir}/batch={b}/part={p}" for b, p in body.get("quarantined_parts", ()))
+        old.update(f"{self.quarantine_dir}/rewritten/{n}" for n in self.fs.list_names(f"{self.quarantine_dir}/rewritten"))
+        for base, seed in [(self.staging_dir, self.staging_seed), *((self.subset_dir(s.name), None) for s in self.spec.subsets)]:
+            old.update(f"{base}/{n}" for n in self.fs.list_names(base) if n.startswith("v="))
+            old.update(f"{base}/{sub}/{n}" for sub in ("winners", "changes") for n in self.fs.list_names(f"{base}/{sub}"))
+            old.update([seed] if seed else [])
+            old -= {self.current_version_path(base, seed), self.version_note(base).get("winners")}
+        return sorted(old - {body.get("quarantine"), *self.raw_paths()})
+
     # ---- reads ----------------------------------------------------------------------------
     def raw_paths(self) -> list[str]:
         body = self.rewritten()

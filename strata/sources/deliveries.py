@@ -7,6 +7,7 @@ megabytes, lower ``spark.sql.execution.arrow.maxRecordsPerBatch``.
 
 from __future__ import annotations
 
+import codecs
 import gzip
 import io
 import zlib
@@ -34,12 +35,12 @@ def unpack_error(content: bytes) -> str | None:
     return None
 
 
+codecs.register_error("strata-invalid-bytes", lambda e: (INVALID_BYTES, e.end))
+
+
 def text_of(line: bytes) -> str:
     """A line as text, with :data:`INVALID_BYTES` wherever its bytes are not UTF-8."""
-    try:
-        return line.decode("utf-8")
-    except UnicodeDecodeError as e:
-        return line[:e.start].decode("utf-8") + INVALID_BYTES + text_of(line[e.end:])
+    return line.decode("utf-8", "strata-invalid-bytes")
 
 
 def checked(objects: DataFrame) -> DataFrame:

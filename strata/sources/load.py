@@ -4,7 +4,7 @@ Records are parsed from the objects' lines (:mod:`strata.sources.records`),
 null tokens applied, and each data field mapped to a RAW column by its header
 name (case-insensitive), so files with reordered or partial headers load the
 same values. A record is rejected when a non-NULL field fails its column's
-type, or if any field holds bytes that are not UTF-8; the rest of the file loads. Short records read NULL for missing trailing
+type, if any field holds bytes that are not UTF-8, or if its quotes don't close; the rest of the file loads. Short records read NULL for missing trailing
 columns and fields beyond the header are ignored.
 """
 
@@ -70,9 +70,11 @@ def typed(data: DataFrame, schema: Sequence[T.StructField], json_columns: Sequen
     first_bad = F.coalesce(*[F.when(~ok, F.lit(f.name)) for ok, f in zip(oks, schema)], F.lit(None).cast("string"))
     bad_value = F.coalesce(*[F.when(~ok, t) for ok, t in zip(oks, texts)], F.lit(None).cast("string"))
     # bytes that are no text reject a record wherever they stand, also in fields without a column
-    bad_text = F.get(F.filter("fields", lambda f: f.contains(C.INVALID_BYTES)), F.lit(0))
-    first_bad = F.coalesce(first_bad, F.when(bad_text.isNotNull(), F.lit("*")))
-    bad_value = F.replace(F.coalesce(bad_value, bad_text), F.lit(C.INVALID_BYTES), F.lit("\ufffd"))
+    bad_text = F.get(F.filter("fields", lambda f: f.contains(C.INVALID_BYTES) | f.startswith(C.UNTERMINATED)), F.lit(0))
+    unterminated = F.get("fields", F.lit(0)).startswith(C.UNTERMINATED)
+    first_bad = F.when(unterminated, F.lit("*")).otherwise(F.coalesce(first_bad, F.when(bad_text.isNotNull(), F.lit("*"))))
+    bad_value = F.when(unterminated, F.replace(bad_text, F.lit(C.UNTERMINATED), F.lit("unterminated: "))).otherwise(F.coalesce(bad_value, bad_text))
+    bad_value = F.replace(bad_value, F.lit(C.INVALID_BYTES), F.lit("\ufffd"))
     return data.select("file_id", "record_no", "fields", *values,
                        F.when(first_bad.isNotNull(), F.col("columns")).alias("__columns"),
                        first_bad.alias("__first_bad_column"), bad_value.alias("__bad_value"))

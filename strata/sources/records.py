@@ -20,6 +20,9 @@ record by itself (by induction from the first line), so they skip the scan: a
 per-file aggregate finds them and their lines pass through map-side, with no
 shuffle of the text. Only objects with an open quote somewhere take the two-level
 scan, and within those only the lines of multi-line records are grouped.
+
+A quote that never closes would make one record of the rest of its object. Instead, each of these lines is a record of its own that
+begins with :data:`strata.functions.csv.UNTERMINATED`, so a load rejects and lists every one of them.
 """
 
 from __future__ import annotations
@@ -124,12 +127,15 @@ def scanned_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFra
     # start state of a chunk = composed map of earlier chunks applied to 0 (file start)
     c3 = c2.select("*", F.coalesce(F.lag("cg0").over(per_file), F.lit(0)).alias("start"))
     c4 = c3.select(
-        "file_id", "chunk", "start",
+        "file_id", "chunk", "start", "cg0",
         F.when(F.col("start") == 0, F.col("n0")).otherwise(F.col("n1")).alias("n"),
         F.when(F.col("start") == 0, F.col("m0")).otherwise(F.col("m1")).alias("m"))
     before = per_file.rowsBetween(Window.unboundedPreceding, -1)
+    # an object that ends inside quotes has a record that never closes; it begins at the last start of a record
+    whole = Window.partitionBy("file_id")
     chunk_info = c4.select(
         "file_id", "chunk", "start",
+        F.when(F.max_by("cg0", "chunk").over(whole) == 1, F.max("m").over(whole)).alias("unclosed"),
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
         F.max("m").over(before).alias("prev_start"))
 
@@ -139,13 +145,16 @@ def scanned_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFra
     line_end = F.when(line_start == 0, F.col("e0")).otherwise(F.col("e1"))
     ordinal = F.col("offset") + F.when(s0, F.col("n0")).otherwise(F.col("n1")) - 1
     first_line = F.coalesce(F.when(s0, F.col("m0")).otherwise(F.col("m1")), F.col("prev_start"))
-    tagged = j.select("file_id", "line_no", "text", ordinal.alias("record_no"),
-                      ((line_start == 0) & (line_end == 0)).alias("single"))
+    lost = F.coalesce(F.col("line_no") >= F.col("unclosed"), F.lit(False))
+    tagged = j.select("file_id", "line_no", F.when(lost, F.concat(F.lit(C.UNTERMINATED), "text")).otherwise(F.col("text")).alias("text"),
+                      F.when(lost, ordinal + F.col("line_no") - F.col("unclosed")).otherwise(ordinal).alias("record_no"),
+                      (lost | ((line_start == 0) & (line_end == 0))).alias("single"))
     single = tagged.where("single").select("file_id", "record_no", "text")
     multi = (tagged.where(~F.col("single"))
              .groupBy("file_id", "record_no")
              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))),
-                                           lambda x: x["text"]), "\n").alias("text")))
+                                           lambda x: x["text"]), "\n").alias("text"))
+             .withColumn("text", F.when(F.col("text").rlike(C.SOUND_RECORD), F.col("text")).otherwise(F.concat(F.lit(C.UNTERMINATED), "text"))))
     return single.unionByName(multi).withColumn("record_no", F.col("record_no").cast("bigint"))
 
 
