@@ -16,16 +16,15 @@ from __future__ import annotations
 import argparse
 import json
 import sys
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from strata import datasets
+from strata.plans.config_runs import failures, refresh_configs
 from strata.plans.ingest import Ingest
 from strata.plans.lake import DatasetStore
-from strata.plans.refresh import refresh
 from strata.sources import objects
 from strata.spec import load_config
 
@@ -41,7 +40,8 @@ def _bucket(spark: SparkSession, args, spec):
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> list[dict]:
     p = argparse.ArgumentParser(prog="strata")
     p.add_argument("command", choices=["refresh", "bootstrap"])
-    p.add_argument("--config", help="YAML with global settings and pipelines (default: packaged user_activity)")
+    p.add_argument("--config", action="append",
+                   help="YAML with global settings and pipelines; repeatable (default: packaged user_activity)")
     p.add_argument("--lake", required=True, help="root folder of the RAW, STAGING and CURATED layers")
     p.add_argument("--bucket-dir", help="landing bucket as a folder of files")
     p.add_argument("--listing", help="listing table (file_id, bucket, path, size_bytes, last_modified)")
@@ -51,21 +51,26 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> li
     if not args.bucket_dir and not (args.listing and args.content):
         p.error("give --bucket-dir, or --listing and --content")
     spark = spark or SparkSession.builder.appName("strata").getOrCreate()
-    specs = load_config(args.config) if args.config else list(datasets.user_activity())
-    if args.dataset:
-        specs = [s for s in specs if s.dataset in set(args.dataset)]
+    configs = {c: load_config(c) for c in args.config} if args.config else {"user_activity.yaml": list(datasets.user_activity())}
+    results = []
+    for name, specs in configs.items():
+        specs = [s for s in specs if not args.dataset or s.dataset in args.dataset]
+        if args.command == "bootstrap":
+            ready = [s for s in specs if DatasetStore(spark, args.lake, s).raw_schema() is not None]
+            results += [{"dataset": s.dataset, "skipped": "RAW exists"} for s in ready]
+            specs = [s for s in specs if s not in ready]
+        configs[name] = specs
 
-    def run(spec):
-        store = DatasetStore(spark, args.lake, spec)
-        if args.command == "bootstrap" and store.raw_schema() is not None:
-            return {"dataset": spec.dataset, "skipped": "RAW exists"}
+    def ingest_of(spec) -> Ingest:
         listing, content, sums = _bucket(spark, args, spec)
-        return asdict(refresh(Ingest(store, listing, content, checksums=sums)))
+        return Ingest(DatasetStore(spark, args.lake, spec), listing, content, checksums=sums)
 
-    with ThreadPoolExecutor(max_workers=max(len(specs), 1)) as pool:
-        results = list(pool.map(run, specs))
+    outcomes = refresh_configs(configs, ingest_of)
+    results += [asdict(o.result) for o in outcomes if o.result]
     for r in results:
         print(json.dumps(r))
+    if failures(outcomes):
+        raise RuntimeError(f"failed: {failures(outcomes)}; the other datasets are in place")
     return results
 
 

@@ -31,6 +31,15 @@ def event_attributes() -> DatasetSpec:
     return _packaged("event_attributes.yaml")[0]
 
 
+def event_campaign_tags() -> DatasetSpec:
+    """Tags of each event, paired with the attributes of its campaign."""
+    return _packaged("event_campaign_tags.yaml")[0]
+
+
+def archive() -> tuple[DatasetSpec, ...]:
+    return _packaged("archive.yaml")
+
+
 def event_channels() -> DatasetSpec:
     """Events by channel, with lineage columns, sort keys and fields of its own."""
     return _packaged("event_channels.yaml")[0]

@@ -49,21 +49,23 @@ def project(df: DataFrame, spec: DatasetSpec, strict: bool = True) -> DataFrame:
 
 
 def with_entries(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """RAW with one row per top-level entry of the JSON column that the configuration flattens, if any.
-
-    Adds ENTRY_KEY, ENTRY_INDEX and ENTRY_VALUE, all NULL in a row kept without content.
-    """
-    if spec.entries_column is None:
-        return raw
-    items = J.entry_list(J.parse(F.col(spec.entries_column).cast("string")))
-    return raw.select("*", F.inline_outer(items) if spec.keep_without_content else F.inline(items))
+    """RAW with one row per combination of top-level entries of the JSON columns that the configuration flattens."""
+    for e in spec.entries:
+        parts = []
+        items = J.entry_list(J.parse(F.col(e.column).cast("string")))
+        found = raw.select("*", (F.inline_outer if e.keep else F.inline)(items).alias("__key", "__index", "__value"))
+        for part, name in (("__key", e.key), ("__index", e.index), ("__value", e.value)):
+            if name:
+                parts.append(F.col(part).cast("string").alias(name) if e.text and part == "__value" else F.col(part).alias(name))
+        raw = found.select(*[F.col(f"`{c}`") for c in raw.columns], *parts)
+    return raw
 
 
 def wanted_schema(raw_schema: T.StructType, spec: DatasetSpec) -> T.StructType:
     """Schema STAGING should have for a RAW schema: RAW minus exclusions, then flatten fields."""
     keep = set(projected_fields(spec, raw_schema.fieldNames()))
     fields = [f for f in raw_schema.fields if f.name in keep]
-    if spec.entries_column or any(isinstance(f, ExpressionField) for f in spec.flatten):
+    if spec.entries or any(isinstance(f, ExpressionField) for f in spec.flatten):
         # the types of expressions are Spark's to tell
         shaped = project(with_entries(empty_like(SparkSession.active(), raw_schema), spec), spec).schema
         return T.StructType(fields + [T.StructField(f.name, f.dataType, True) for f in shaped.fields[len(fields):]])

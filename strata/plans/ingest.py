@@ -80,15 +80,23 @@ class Ingest:
         return inference.new_columns(pending, self.lines, schema.fieldNames(), self.chunk_lines)
 
     def evolve_raw(self, pending: DataFrame) -> list[inference.InferredColumn]:
-        """Add the new header columns of the pending files to RAW (typed by inference)."""
+        """Add the new header columns of the pending files to RAW (typed by inference), and new lineage columns."""
         added = self.new_columns(pending)
         if added:
             schema = self.store.raw_schema()
             for c in added:
                 schema = schema.add(T.StructField(c.name, physical(c.final), True))
             self.store.set_raw_schema(schema)
+        self.add_lineage_columns()
         return added
 
+    def add_lineage_columns(self) -> None:
+        """Add lineage columns to RAW that the configuration has gained since RAW was created; older rows read NULL."""
+        schema = self.store.raw_schema()
+        new = [c for c in self.spec.system_columns if c.name not in schema.fieldNames()]
+        if new:
+            self.store.set_raw_schema(T.StructType([*schema.fields, *(T.StructField(c.name, config_type(c.type_name), True) for c in new)]))
+
     def evolved_schema(self, pending: DataFrame) -> T.StructType:
         schema = self.store.raw_schema()
         for c in self.new_columns(pending):

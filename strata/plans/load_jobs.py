@@ -19,6 +19,7 @@ from strata.operators import staging as S
 from strata.plans.ingest import Ingest
 from strata.plans.lake import DatasetStore, new_root
 from strata.sources import landing
+from strata.sources.inference import file_headers
 from strata.sources.load import FileLoad, headers, status
 
 
@@ -129,9 +130,10 @@ def csv_ragged_rows(spark: SparkSession, d: str) -> DataFrame:
 
 def header_variants(spark: SparkSession, d: str) -> DataFrame:
     """Distinct header layouts among the events files, with columns RAW does not have yet."""
-    ing, src, recs = _source_records(spark, d, "headers")
+    ing = ingest_for(spark, d, "headers")
+    src = ing.sources()
     raw_cols = [c.upper() for c in ing.store.raw_schema().fieldNames()]
-    h = headers(recs).join(src.select("file_id", "path"), "file_id")
+    h = file_headers(src, ing.lines).join(src.select("file_id", "path"), "file_id")
     g = h.groupBy("columns").agg(F.count(F.lit(1)).alias("files"), F.min("path").alias("first_path"))
     known = F.array(*[F.lit(c) for c in raw_cols])
     return g.select("columns", "files", "first_path",
@@ -143,7 +145,7 @@ def load_by_name(spark: SparkSession, d: str) -> DataFrame:
     ing = ingest_for(spark, d, "by-name")
     pend = ing.pending()
     raw_cols = [c.upper() for c in ing.store.raw_schema().fieldNames()]
-    h = headers(ing.records(pend)).join(pend.select("file_id", "path"), "file_id")
+    h = file_headers(pend, ing.lines).join(pend.select("file_id", "path"), "file_id")
     e = h.select("path", F.posexplode("header_text").alias("pos", "header_text"))
     name = F.upper("header_text")
     return e.select("path", (F.col("pos") + 1).cast("int").alias("position"), "header_text",

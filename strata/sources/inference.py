@@ -107,7 +107,7 @@ def sample_files(sources: DataFrame, lines: DataFrame, count: int, chunk_lines:
 
 
 def file_headers(files: DataFrame, lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """``file_id``, ``columns`` (upper-cased header names) of each file with a header.
+    """``file_id``, ``header_text`` and ``columns`` (its names upper-cased) of each file with a header.
 
     A header is the file's first line whenever that line closes all its quotes;
     only files whose header spans lines are parsed in full.
@@ -115,10 +115,10 @@ def file_headers(files: DataFrame, lines: DataFrame, chunk_lines: int = CHUNK_LI
     first = (lines.where(F.col("line_no") == 1).join(files.select("file_id"), "file_id", "left_semi")
              .dropDuplicates(["file_id"])
              .withColumn("__open", C.ends_inside_quotes(F.col("text"), False)))
-    simple = first.where(~F.col("__open")).select(
-        "file_id", F.transform(C.split_fields(F.col("text")), lambda f: F.upper(f)).alias("columns"))
+    simple = first.where(~F.col("__open")).select("file_id", C.split_fields(F.col("text")).alias("header_text")).withColumn(
+        "columns", F.transform("header_text", lambda f: F.upper(f)))
     spanning = first.where(F.col("__open")).select("file_id")
-    full = headers(parsed_records(spanning, lines, chunk_lines)).select("file_id", "columns")
+    full = headers(parsed_records(spanning, lines, chunk_lines))
     return simple.unionByName(full)
 
 

@@ -98,11 +98,11 @@ def checksums(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def lineage(files: DataFrame, lines: DataFrame, sums: DataFrame | None = None) -> DataFrame:
-    """Per file: path, checksum and last-modified as UTC wall-clock time.
+    """Per file: path, size, checksum and last-modified as UTC wall-clock time.
 
     ``sums`` (file_id, checksum) may be given when the object bytes are not the
     lines themselves (compressed objects); otherwise the lines are hashed.
     """
     sums = checksums(files, lines) if sums is None else sums.join(files.select("file_id"), "file_id", "left_semi")
     return files.join(sums, "file_id").select(
-        "file_id", "path", "checksum", utc_wall_clock(F.col("last_modified")).alias("last_modified_ntz"))
+        "file_id", "path", "size_bytes", "checksum", utc_wall_clock(F.col("last_modified")).alias("last_modified_ntz"))

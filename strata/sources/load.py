@@ -88,13 +88,14 @@ def load_facts(ingested_at: Column) -> dict[str, Column]:
         spec.FILE_ROW_NUMBER: F.col("record_no").cast("decimal(38,0)"),
         spec.FILE_CHECKSUM: F.col("__checksum"),
         spec.FILE_LAST_MODIFIED: F.col("__last_modified_ntz"),
+        spec.FILE_SIZE: F.col("__size_bytes"),
     }
 
 
 class FileLoad:
     """The outputs of loading a set of files into a RAW schema.
 
-    ``files`` has file_id, path, last_modified; ``raw_schema`` is RAW's full
+    ``files`` has file_id, path, size_bytes, last_modified; ``raw_schema`` is RAW's full
     physical schema (data columns and lineage columns, new columns included).
     """
 
@@ -108,8 +109,8 @@ class FileLoad:
         lineage_names = set(self.system_columns)
         self.data_fields = [f for f in raw_schema.fields if f.name not in lineage_names]
         recs = parsed_records(files, lines, chunk_lines)
-        meta = landing.lineage(files.select("file_id", "path", "last_modified"), lines, checksums).select(
-            "file_id", F.col("path").alias("__path"), F.col("checksum").alias("__checksum"),
+        meta = landing.lineage(files.select("file_id", "path", "size_bytes", "last_modified"), lines, checksums).select(
+            "file_id", F.col("path").alias("__path"), F.col("size_bytes").alias("__size_bytes"), F.col("checksum").alias("__checksum"),
             F.col("last_modified_ntz").alias("__last_modified_ntz"))
         if "ingested_at" in files.columns:
             # one ingest time per file (file streams); otherwise one for the whole load

@@ -130,6 +130,7 @@ FILE_NAME = "METADATA$FILENAME"
 FILE_ROW_NUMBER = "METADATA$FILE_ROW_NUMBER"
 FILE_CHECKSUM = "METADATA$FILE_CONTENT_KEY"
 FILE_LAST_MODIFIED = "METADATA$FILE_LAST_MODIFIED"
+FILE_SIZE = "METADATA$FILE_SIZE"
 
 
 @dataclass(frozen=True)
@@ -155,6 +156,29 @@ SYSTEM_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class Entries:
+    """A JSON column that gives one row per top-level entry, and the columns that hold an entry's parts.
+
+    A part without a column is left out. ``text`` gives values as text: strings without quotes, JSON null as NULL, others as JSON.
+    With ``keep``, a row without entries stays, and its parts are NULL. Several columns give a row per combination.
+    """
+
+    column: str
+    key: str | None = None
+    index: str | None = None
+    value: str | None = None
+    text: bool = True
+    keep: bool = False
+
+    @classmethod
+    def parse(cls, config: str | dict, keep: bool) -> "Entries":
+        if isinstance(config, str):
+            return cls(config.upper(), "ENTRY_KEY", "ENTRY_INDEX", "ENTRY_VALUE", False, keep)
+        names = {part: config[part].upper() for part in ("key", "index", "value") if config.get(part)}
+        return cls(config["column"].upper(), **names, keep=bool(config.get("keep_without_content", keep)))
+
+
 @dataclass(frozen=True)
 class DatasetSpec:
     """Everything needed to run one dataset through RAW, STAGING and CURATED."""
@@ -170,7 +194,7 @@ class DatasetSpec:
     sort_key: tuple[str, ...] = ("__INGESTED_TIMESTAMP",)
     exclude_columns: tuple[str, ...] = ()
     flatten: tuple[FlattenField | ExpressionField, ...] = ()
-    entries_column: str | None = None
+    entries: tuple[Entries, ...] = ()
     keep_without_content: bool = False
     subsets: tuple[Subset, ...] = ()
     raw_database: str = "RAW"
@@ -228,7 +252,7 @@ def _spec_from(glob: dict, p: dict) -> DatasetSpec:
     )
     dbs = glob.get("databases") or {}
     system = tuple(SystemColumn(c["name"].upper(), c["type"], c["expression"]) for c in glob.get("system_columns") or ())
-    entries = staging.get("flatten_entries")
+    entries, keep = staging.get("flatten_entries") or [], bool(staging.get("keep_without_content", False))
     return DatasetSpec(
         schema=p["schema"].upper(),
         namespace=p["namespace"].upper(),
@@ -241,8 +265,8 @@ def _spec_from(glob: dict, p: dict) -> DatasetSpec:
         sort_key=tuple(staging.get("sort_key") or ("__INGESTED_TIMESTAMP",)),
         exclude_columns=tuple(c.upper() for c in staging.get("exclude_columns") or ()),
         flatten=tuple(flatten),
-        entries_column=entries.upper() if entries else None,
-        keep_without_content=bool(staging.get("keep_without_content", False)),
+        entries=tuple(Entries.parse(e, keep) for e in ([entries] if isinstance(entries, str) else entries)),
+        keep_without_content=keep,
         subsets=subsets,
         raw_database=dbs.get("raw", "RAW").upper(),
         staging_database=dbs.get("staging", "STAGING").upper(),
