@@ -22,3 +22,10 @@ def utc_day(ts: Column) -> Column:
 def utc_instant(text: str) -> Column:
     """A literal instant from ``YYYY-MM-DD HH:MM:SS`` read as UTC."""
     return F.lit(datetime.fromisoformat(text).replace(tzinfo=timezone.utc))
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one TIMESTAMP_NTZ to another."""
+    between = end - start
+    units = {"DAY": 86_400_000_000, "HOUR": 3_600_000_000, "MINUTE": 60_000_000, "SECOND": 1_000_000}
+    return sum((F.extract(F.lit(u), between) * F.lit(n).cast("bigint") for u, n in units.items()), F.lit(0)).cast("bigint")

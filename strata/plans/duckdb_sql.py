@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from strata.plans import activity as A
+from strata.plans import corrections as C
 from strata.plans import load_jobs as L
 from strata.plans import raw_reports as R
 from strata.plans import staging_jobs as S
@@ -39,4 +41,6 @@ def all_sql() -> dict[str, str]:
         "file_lineage": L.FILE_LINEAGE_SQL,
         "rewritten_files": L.REWRITTEN_FILES_SQL,
         "load_status": L.LOAD_STATUS_SQL,
+        "replayed_loads_repair": C.WITHOUT_COPIES_SQL,
+        "signup_conversion": A.SIGNUP_CONVERSION_SQL,
     }

@@ -91,6 +91,16 @@ def erase(store: DatasetStore, doomed: DataFrame, merged: bool) -> None:
         store.publish_staging(rows, merged=merged)
 
 
+def replace(store: DatasetStore, rows: DataFrame, merged: bool) -> None:
+    """Make ``rows`` the new STAGING, in which every key keeps the winner on record. ``merged`` says that it reflects all of RAW."""
+    note = store.version_note(store.staging_dir)
+    if merged and note.get("winners"):
+        store.publish_staging(rows, partitions=note["partitions"], winners=store.spark.read.option("recursiveFileLookup", "true").parquet(note["winners"]),
+                              partition=partition_of(rows.schema, store.spec.primary_keys, note["partitions"]))
+    else:  # the next refresh merges all of RAW
+        store.publish_staging(rows, merged=merged)
+
+
 def _of_partitions(rows: DataFrame) -> list[int]:
     """The partitions that ``rows`` fall in, at most :data:`MOST_PARTITIONS`."""
     return sorted(r[0] for r in rows.select(PARTITION).distinct().collect())
