@@ -19,7 +19,7 @@ WINDOW = 3
 #: A stretch of text belongs to the article if it has this share of the longest stretch's text.
 LEAST_SHARE = 0.2
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|template|noscript|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"""
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|template|noscript|iframe|svg|title)\b.*?(?:</(?P=raw)\s*>|\Z)"""
                    r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^>]*(?:>|\Z)|<|[^<]+""", re.S | re.I)
 #: So many lines of links in a row are a menu. Fewer can be a heading with its permalink or a source.
 MENU_LINES = 3
@@ -28,7 +28,7 @@ ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "
 #: Words in a class or id that mark such elements. Those of "has-sidebar" or "comments-open" only tell of the page's layout or state.
 ASIDE_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?<!has[-_])(?<!no[-_])(?<!with[-_])(?<!without[-_])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|complementary"""
                         r"""|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promos?"""
-                        r"""|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar)(?![a-z]|[-_](?:open|closed|enabled|disabled)\b)""", re.I)
+                        r"""|related(?![-_]works?\b)|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar)(?![a-z]|[-_](?:open|closed|enabled|disabled)\b)""", re.I)
 #: Those for what readers wrote, which may be longer than the article.
 READERS = re.compile(r"(?<![a-z])(?:comments?|disqus|replies)(?![a-z])", re.I)
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -37,20 +37,32 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that the next block element ends, if their end tag is missing.
 OPEN_ENDED = {"p", "li", "dt", "dd"} | HEADINGS
+#: What a head may hold; any other element begins the page's body.
+HEAD = {"head", "base", "basefont", "link", "meta"}
+#: Elements whose class or id tells of the words in them, as in ``<h2 id="menu">`` or ``<code class="menu">``.
+WORDING = HEADINGS | {"abbr", "b", "cite", "code", "dfn", "em", "i", "kbd", "mark", "q", "samp", "strong", "sub", "sup", "time", "var"}
+#: A form with a text of so many characters in one piece, a title or an article may be the wrapper of a whole page.
+PROSE = 80
 #: Elements that are part of the text around them, not a part of the page.
 TEXTUAL = OPEN_ENDED | INLINE | {"ul", "ol", "dl", "blockquote", "pre", "figure", "figcaption"}
 
 
+def named_aside(m: re.Match) -> bool:
+    """Whether a start tag's class, id or role names a part of the page that holds no article."""
+    return m["tag"].lower() not in WORDING and ASIDE_NAME.search(m["attrs"]) is not None
+
+
 def outline(tokens: list[re.Match]) -> tuple[set[int], dict[int, int]]:
     """Places of the elements that hold the article although their class or id names something else, and the parent of each text.
 
     The former have most of the text around them, or a fair share of it and all elements marked as articles. Around them is
     the nearest article or the page; text of links and menus doesn't count. Readers' comments must also hold the page's title.
+    So do forms, as some pages lie in one as a whole.
     A text's parent is the place of the nearest element that is more than a paragraph, list or quotation.
     """
-    opened: list[tuple[str, int, int, int, int, int, int]] = []  # tag, place, places of what is around and of the parent, and the counts before it
+    opened: list[tuple[str, int, int, int, int, int, int, int]] = []  # tag, place, places of what is around and of the parent, and the counts before it
     parents: dict[int, int] = {}
-    text = articles = titles = 0
+    text = articles = titles = prose = 0
     count: Counter[str] = Counter()
     sizes: dict[int, int] = {}
     named: list[tuple[int, int, int]] = []
@@ -59,11 +71,12 @@ def outline(tokens: list[re.Match]) -> tuple[set[int], dict[int, int]]:
     def end(left: int) -> None:
         nonlocal text
         while len(opened) > left:
-            tag, i, around, _, text_before, articles_before, titles_before = opened.pop()
+            tag, i, around, _, text_before, articles_before, titles_before, prose_before = opened.pop()
             count[tag] -= 1
             sizes[i] = text - text_before
-            apart = tag in ASIDE or tag == "a"
-            if ASIDE_NAME.search(tokens[i]["attrs"]):
+            whole = tag == "form" and (articles, titles, prose) != (articles_before, titles_before, prose_before)
+            apart = tag in ASIDE and not whole or tag == "a"
+            if whole or named_aside(tokens[i]):
                 if tag == "main":
                     kept.add(i)
                 elif titles > titles_before or not READERS.search(tokens[i]["attrs"]):
@@ -75,11 +88,13 @@ def outline(tokens: list[re.Match]) -> tuple[set[int], dict[int, int]]:
 
     for i, m in enumerate(tokens):
         if m["tag"] is None:
-            text += len(m[0].strip()) if m[0][0] != "<" else 0
+            size = len(m[0].strip()) if m[0][0] != "<" else 0
+            text += size
+            prose += size >= PROSE
             parents[i] = opened[-1][3] if opened else -1
             continue
         tag = m["tag"].lower()
-        if tag not in INLINE and opened and opened[-1][0] in OPEN_ENDED:
+        if opened and (tag not in INLINE and opened[-1][0] in OPEN_ENDED or opened[-1][0] == "head" and not m["close"] and tag not in HEAD):
             end(len(opened) - 1)
         if m["close"]:
             if not count[tag]:
@@ -92,8 +107,8 @@ def outline(tokens: list[re.Match]) -> tuple[set[int], dict[int, int]]:
             around = -1 if not opened else opened[-1][1 if opened[-1][0] in ("article", "main") else 2]
             count[tag] += 1
             parent = i if tag not in TEXTUAL else opened[-1][3] if opened else -1
-            opened.append((tag, i, around, parent, text, articles, titles))
-            articles += tag in ("article", "main") and not ASIDE_NAME.search(m["attrs"])
+            opened.append((tag, i, around, parent, text, articles, titles, prose))
+            articles += tag in ("article", "main") and not named_aside(m)
             titles += tag in ("h1", "main")
     end(0)
     sizes[-1] = text
@@ -139,7 +154,7 @@ def lines(html: str) -> tuple[list[tuple[str, int, int]], bool]:
         if skip:
             if tag == skip:
                 depth += -1 if closing else 1
-            if depth == 0 or skip == "head" and tag == "body" or skip in OPEN_ENDED and tag not in INLINE:
+            if depth == 0 or skip == "head" and not closing and tag not in HEAD or skip in OPEN_ENDED and tag not in INLINE:
                 end_line(True)
                 skip = ""
                 if closing:
@@ -149,7 +164,7 @@ def lines(html: str) -> tuple[list[tuple[str, int, int]], bool]:
                 continue
             else:
                 continue
-        named = i not in kept and ASIDE_NAME.search(m["attrs"])
+        named = i not in kept and named_aside(m)
         if tag in INLINE:
             if tag == "a":
                 link = not closing and "href" in m["attrs"].lower()
@@ -162,7 +177,7 @@ def lines(html: str) -> tuple[list[tuple[str, int, int]], bool]:
         if tag in ("article", "main"):
             marked |= not closing and not named
         if not closing and tag not in VOID and tag not in ("html", "body") and (
-                tag in ASIDE or tag == "header" and not article or named):
+                tag in ASIDE and not (tag == "form" and i in kept) or tag == "header" and not article or named):
             skip, depth = tag, 1
         elif tag in ("article", "main"):
             article = max(0, article + (-1 if closing else 1))
