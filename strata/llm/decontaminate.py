@@ -54,6 +54,26 @@ def windows(df: DataFrame, keep: list[str], values: bool = False, size: int = WI
     return rows.select(*keep, F.xxhash64(*names[:size]).alias("h"), *slots)
 
 
+def verbatim(own: DataFrame, items: DataFrame, below: int = WINDOW) -> DataFrame:
+    """(``doc_id``, ``item_id``) for items of fewer than ``below`` words whose words stand side by side in a document.
+
+    Case and punctuation don't matter. So few words say too little for placeholders: names and numbers must be the same.
+    """
+    def words(text: str) -> Column:
+        return F.split(F.lower(F.translate(plain_words(F.col(text)), NAME, "")), " ")
+
+    short = (items.select("item_id", words("text").alias("w")).filter((F.size("w") < below) & (F.element_at("w", 1) != ""))
+             .select("item_id", F.size("w").alias("n"), F.array_join("w", " ").alias("phrase")))
+    short = stored(short, "short-items")
+    found = short.select(F.lit(None).cast("bigint").alias("doc_id"), "item_id").limit(0)
+    for n in sorted(r.n for r in short.select("n").distinct().collect()):  # fewer than ``below``
+        texts = own.select("doc_id", words("text").alias("w")).filter(F.size("w") >= n)
+        phrases = F.transform(F.sequence(F.lit(1), F.size("w") - (n - 1)), lambda i: F.array_join(F.slice("w", i, n), " "))
+        found = found.union(texts.select("doc_id", F.explode(F.array_distinct(phrases)).alias("phrase"))
+                            .join(short.filter(F.col("n") == n), "phrase").select("doc_id", "item_id"))
+    return found.distinct()
+
+
 def contaminated(docs: DataFrame, items: DataFrame, share: float = LEAST_SHARE, consistent: float = LEAST_CONSISTENT) -> DataFrame:
     """(``doc_id``, ``item_id``, ``found``, ``share``, ``consistent``) for each document and benchmark item in it.
 
@@ -64,7 +84,8 @@ def contaminated(docs: DataFrame, items: DataFrame, share: float = LEAST_SHARE,
     place where the item may begin is judged by itself. There, each window of the item counts where it lies nearest to
     its own place, shifted by no more words than windows may be missing. An item spread more widely over the
     document is judged by all its windows together. ``consistent`` is that of the best place.
-    Null texts, null ids, and texts shorter than a window match nothing. Items that share an id count as one.
+    Items shorter than a window are found verbatim (see :func:`verbatim`). Null and empty texts and null ids match nothing. Items that
+    share an id count as one; repeated rows and other columns of ``docs`` change nothing.
     """
     own = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
     asked = stored(windows(items.select("item_id", "text").filter("item_id is not null"), ["item_id"], values=True), "items")
@@ -97,8 +118,12 @@ def contaminated(docs: DataFrame, items: DataFrame, share: float = LEAST_SHARE,
                 F.sum(F.when(F.col("kind") != "window", F.col(n))).alias(n) for n in ("most", "all")])
             .filter(F.col("held") >= F.col("of") * share)
             .groupBy("doc_id", "item_id").agg(F.max(F.coalesce(F.col("most") / F.col("all"), F.lit(1.0))).alias("consistent")))
-    return (pairs.join(kept, ["doc_id", "item_id"], "left").withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
+    held = (pairs.join(kept, ["doc_id", "item_id"], "left").withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
             .filter(F.col("consistent") >= consistent).select("doc_id", "item_id", "found", "share", "consistent"))
+    short = verbatim(own, items.filter("item_id is not null and text is not null"))
+    both = held.union(short.select("doc_id", "item_id", F.lit(1).cast("bigint"), F.lit(1.0), F.lit(1.0)))
+    # items that share an id may be short and long
+    return both.groupBy("doc_id", "item_id").agg(F.max(F.struct("found", "share", "consistent")).alias("m")).select("doc_id", "item_id", "m.*")
 
 
 def keep_clean(docs: DataFrame, items: DataFrame) -> DataFrame:
