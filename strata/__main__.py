@@ -19,24 +19,14 @@ import sys
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from strata import datasets
 from strata.plans.config_runs import failures, refresh_configs
-from strata.plans.ingest import Ingest
+from strata.plans.ingest import Ingest, bucket_ingest
 from strata.plans.lake import DatasetStore
-from strata.sources import objects
 from strata.spec import load_config
 
 
-def _bucket(spark: SparkSession, args, spec):
-    if args.bucket_dir:
-        listing = objects.listing(spark, args.bucket_dir, spec.bucket)
-        files = listing.where(F.col("path").startswith(spec.directory))
-        return listing, objects.lines(spark, args.bucket_dir, files), objects.checksums(spark, args.bucket_dir, files)
-    return spark.read.parquet(args.listing), spark.read.parquet(args.content), None
-
-
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> list[dict]:
     p = argparse.ArgumentParser(prog="strata")
     p.add_argument("command", choices=["refresh", "bootstrap"])
@@ -62,8 +52,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> li
         configs[name] = specs
 
     def ingest_of(spec) -> Ingest:
-        listing, content, sums = _bucket(spark, args, spec)
-        return Ingest(DatasetStore(spark, args.lake, spec), listing, content, checksums=sums)
+        store = DatasetStore(spark, args.lake, spec)
+        if args.bucket_dir:
+            return bucket_ingest(store, args.bucket_dir)
+        return Ingest(store, spark.read.parquet(args.listing), spark.read.parquet(args.content))
 
     outcomes = refresh_configs(configs, ingest_of)
     results += [asdict(o.result) for o in outcomes if o.result]

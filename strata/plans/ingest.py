@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from strata.functions.typing import physical
 from strata.operators.indexing import dense_index
 from strata.plans.lake import Batch, DatasetStore
-from strata.sources import inference, landing
+from strata.sources import inference, landing, objects, parquet
 from strata.sources.load import FileLoad, log_status, parsed_records
 from strata.sources.records import CHUNK_LINES
 from strata.spec import config_type
@@ -36,6 +36,8 @@ def _no_hook(_: str) -> None:
 class Ingest:
     """Load pending files of one dataset from a bucket (listing + content tables) into RAW."""
 
+    typed_records = None  # how to get typed records of files that aren't CSV
+
     def __init__(self, store: DatasetStore, landed_files: DataFrame, landed_lines: DataFrame,
                  chunk_lines: int = CHUNK_LINES, checksums: DataFrame | None = None,
                  unreadable: DataFrame | None = None):
@@ -178,7 +180,7 @@ class Ingest:
         files = self.store.batch_files(batch).where(F.col("part") == part)
         ingested = F.lit(datetime.fromisoformat(batch.ingested_at))
         fl = FileLoad(files, self.lines, self.store.raw_schema(), self.spec_json_columns(), ingested,
-                      self.chunk_lines, self.checksums, self.spec.system_columns)
+                      self.chunk_lines, self.checksums, self.spec.system_columns, self.typed_records)
         fl.typed = self.store.without_erased(fl.typed)
         fl.typed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -223,3 +225,33 @@ class Ingest:
             if p not in done:
                 self.load_part(batch, p, hook)
         return batch
+
+
+class ParquetIngest(Ingest):
+    """Load pending Parquet files of one dataset from a bucket kept as files into RAW."""
+
+    def __init__(self, store: DatasetStore, landed_files: DataFrame, bucket_dir: str, checksums: DataFrame):
+        super().__init__(store, landed_files, None, checksums=checksums)
+        self.bucket_dir = bucket_dir
+        self.typed_records = parquet.typed_records(bucket_dir)
+
+    def infer_columns(self) -> list[inference.InferredColumn]:
+        first = self.sources().orderBy("path").limit(self.spec.max_file_count)
+        return parquet.columns(parquet.read(self.store.spark, self.bucket_dir, first), self.spec.overrides)
+
+    def new_columns(self, pending: DataFrame) -> list[inference.InferredColumn]:
+        return parquet.columns(parquet.read(self.store.spark, self.bucket_dir, pending), {}, self.store.raw_schema().fieldNames())
+
+
+def bucket_ingest(store: DatasetStore, bucket_dir: str, listing: DataFrame | None = None) -> Ingest:
+    """Load a dataset from a bucket kept as files, in the file format of its configuration.
+
+    ``listing`` may name some of the bucket's files only. Of those, the content of pending ones is read.
+    """
+    spark, spec = store.spark, store.spec
+    listing = objects.listing(spark, bucket_dir, spec.bucket) if listing is None else listing
+    pending = landing.pending_files(landing.source_files(listing, spec), store.load_log(), spec)
+    sums = objects.checksums(spark, bucket_dir, pending)
+    if spec.file_format == "PARQUET":
+        return ParquetIngest(store, listing, bucket_dir, sums)
+    return Ingest(store, listing, objects.lines(spark, bucket_dir, pending), checksums=sums)

@@ -10,7 +10,7 @@ columns and fields beyond the header are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,19 +96,24 @@ class FileLoad:
     """The outputs of loading a set of files into a RAW schema.
 
     ``files`` has file_id, path, size_bytes, last_modified; ``raw_schema`` is RAW's full
-    physical schema (data columns and lineage columns, new columns included).
+    physical schema (data columns and lineage columns, new columns included). ``records`` gives the typed
+    records of files that aren't CSV, as :func:`typed` does; their ``checksums`` must be given too.
     """
 
-    def __init__(self, files: DataFrame, lines: DataFrame, raw_schema: T.StructType,
+    def __init__(self, files: DataFrame, lines: DataFrame | None, raw_schema: T.StructType,
                  json_columns: Sequence[str], ingested_at: Column, chunk_lines: int = CHUNK_LINES,
                  checksums: DataFrame | None = None,
-                 system_columns: Sequence[spec.SystemColumn] = spec.SYSTEM_COLUMNS):
+                 system_columns: Sequence[spec.SystemColumn] = spec.SYSTEM_COLUMNS,
+                 records: Callable[..., DataFrame] | None = None):
         self.files = files
         self.raw_schema = raw_schema
         self.system_columns = {c.name: c for c in system_columns}
         lineage_names = set(self.system_columns)
         self.data_fields = [f for f in raw_schema.fields if f.name not in lineage_names]
-        recs = parsed_records(files, lines, chunk_lines)
+        if records is None:
+            found = typed(with_headers(parsed_records(files, lines, chunk_lines)), self.data_fields, json_columns)
+        else:
+            found = records(files, self.data_fields, json_columns)
         meta = landing.lineage(files.select("file_id", "path", "size_bytes", "last_modified"), lines, checksums).select(
             "file_id", F.col("path").alias("__path"), F.col("size_bytes").alias("__size_bytes"), F.col("checksum").alias("__checksum"),
             F.col("last_modified_ntz").alias("__last_modified_ntz"))
@@ -117,7 +122,7 @@ class FileLoad:
             meta = meta.join(files.select("file_id", F.col("ingested_at").alias("__ingested_at")), "file_id")
             ingested_at = F.col("__ingested_at")
         self.meta = meta
-        self.typed = typed(with_headers(recs), self.data_fields, json_columns).join(meta, "file_id")
+        self.typed = found.join(meta, "file_id")
         self.ingested_at = ingested_at
 
     def accepted(self) -> DataFrame:

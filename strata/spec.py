@@ -26,6 +26,10 @@ CONFIG_TYPES = {
 }
 
 
+# File formats of landed objects, and the names that such files have unless configured otherwise.
+FILE_FORMATS = {"CSV": "*.csv", "PARQUET": "*.parquet"}
+
+
 def config_type(name: str) -> T.DataType:
     """Spark type for a config type name (case-insensitive)."""
     key = name.strip().upper()
@@ -187,6 +191,7 @@ class DatasetSpec:
     namespace: str
     bucket: str
     bucket_path: str
+    file_format: str = "CSV"
     file_pattern: str = "*.csv"
     max_file_count: int = 5
     column_overrides: dict = field(default_factory=dict)
@@ -251,6 +256,9 @@ def _spec_from(glob: dict, p: dict) -> DatasetSpec:
         for s in p.get("subsets") or []
     )
     dbs = glob.get("databases") or {}
+    file_format = p.get("file_format", "CSV").upper()
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"file_format of {p['namespace']} must be one of {', '.join(FILE_FORMATS)}, got {file_format}")
     system = tuple(SystemColumn(c["name"].upper(), c["type"], c["expression"]) for c in glob.get("system_columns") or ())
     entries, keep = staging.get("flatten_entries") or [], bool(staging.get("keep_without_content", False))
     return DatasetSpec(
@@ -258,7 +266,8 @@ def _spec_from(glob: dict, p: dict) -> DatasetSpec:
         namespace=p["namespace"].upper(),
         bucket=glob.get("bucket_name", "landing").lower(),
         bucket_path=p["bucket_path"],
-        file_pattern=p.get("file_pattern", "*.csv"),
+        file_format=file_format,
+        file_pattern=p.get("file_pattern", FILE_FORMATS[file_format]),
         max_file_count=int(p.get("max_file_count", 5)),
         column_overrides={k.upper(): v for k, v in (p.get("column_overrides") or {}).items()},
         primary_keys=tuple(k.upper() for k in staging.get("primary_keys") or ()),
