@@ -62,6 +62,18 @@ def convert(text: Column, data_type: T.DataType, is_json: bool = False) -> tuple
     return F.when(text.isNotNull(), value), text.isNull() | ok
 
 
+def recast(value: Column, given: T.DataType, wanted: T.DataType, is_json: bool = False) -> tuple[Column, Column]:
+    """(value of type ``given`` as ``wanted``, whether that loses nothing); JSON columns take nested values as their JSON text."""
+    if is_json and isinstance(given, T.StructType | T.ArrayType | T.MapType):
+        return F.to_json(value), F.lit(True)
+    if given == wanted and not is_json:
+        return value, F.lit(True)
+    if isinstance(given, T.StringType):
+        return convert(value, wanted, is_json)
+    new = value.try_cast(wanted)
+    return new, new.try_cast(given).eqNullSafe(value)
+
+
 def physical(data_type: T.DataType) -> T.DataType:
     """Storage type of a RAW column: JSON (VARIANT) columns are kept as their text."""
     return T.StringType() if isinstance(data_type, T.VariantType) else data_type

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,18 @@ def _no_hook(_: str) -> None:
     return None
 
 
+def log_rows(per_file: DataFrame, dataset: str, batch: int, stream_id: str | None, loaded_at: Column, status: Column) -> DataFrame:
+    """The load log's rows of the files that a batch read."""
+    error = F.coalesce("error", "first_error") if "first_error" in per_file.columns else F.col("error")
+    return per_file.select(
+        "load_id", F.lit(dataset).alias("dataset"), F.col("__path").alias("file_path"), F.col("__checksum").alias("file_checksum"),
+        F.col("__last_modified_ntz").alias("file_last_modified"), loaded_at.cast("timestamp").alias("loaded_at"), status.alias("status"),
+        F.col("records").cast("bigint").alias("rows_parsed"), F.col("loaded").cast("bigint").alias("rows_loaded"),
+        error.alias("first_error"), F.col("load_id").alias("entry_id"), F.lit(batch).cast("bigint").alias("batch_id"),
+        F.lit(stream_id).cast("string").alias("stream_id"), loaded_at.cast("timestamp").alias("started_at"),
+        F.col("last_modified").alias("file_landed_at"))
+
+
 class Ingest:
     """Load pending files of one dataset from a bucket (listing + content tables) into RAW."""
 
@@ -190,19 +202,8 @@ class Ingest:
             else:
                 per_file = per_file.join(self.unreadable, "file_id", "left")
             loaded_at = F.col("ingested_at") if "ingested_at" in files.columns else ingested
-            log = per_file.select(
-                "load_id", F.lit(self.spec.dataset).alias("dataset"), F.col("path").alias("file_path"),
-                F.col("__checksum").alias("file_checksum"),
-                F.col("__last_modified_ntz").alias("file_last_modified"),
-                loaded_at.cast("timestamp").alias("loaded_at"),
-                F.when(F.col("error").isNotNull(), F.lit(landing.FAILED_STATUS))
-                .otherwise(log_status(F.col("records"), F.col("rejected"))).alias("status"),
-                F.col("records").cast("bigint").alias("rows_parsed"),
-                F.col("loaded").cast("bigint").alias("rows_loaded"),
-                F.coalesce("error", "first_error").alias("first_error"),
-                F.col("load_id").alias("entry_id"), F.lit(batch.number).cast("bigint").alias("batch_id"),
-                F.lit(batch.stream_id).cast("string").alias("stream_id"),
-                loaded_at.cast("timestamp").alias("started_at"), F.col("last_modified").alias("file_landed_at"))
+            status = F.when(F.col("error").isNotNull(), F.lit(landing.FAILED_STATUS)).otherwise(log_status(F.col("records"), F.col("rejected")))
+            log = log_rows(per_file, self.spec.dataset, batch.number, batch.stream_id, loaded_at, status)
             self.store.write_part(batch, part, fl.accepted(), fl.rejected(), log,
                                   before_commit=lambda: hook(f"written:{part}"))
         finally:

@@ -138,6 +138,9 @@ class DatasetStore:
     # ---- RAW schema -------------------------------------------------------------------
     def raw_schema(self) -> T.StructType | None:
         versions = [n for n in self.fs.list_names(f"{self.raw_dir}/_schema") if n.endswith(".json")]
+        retyped = (self.rewritten() or {}).get("retyped")
+        if retyped and retyped["after"] == len(versions):
+            return T.StructType.fromJson(retyped["schema"])
         if versions:
             return T.StructType.fromJson(json.loads(self.fs.read_text(f"{self.raw_dir}/_schema/{versions[-1]}")))
         if self.raw_seed:
@@ -275,20 +278,27 @@ class DatasetStore:
         return kept, touched
 
     def mark_rewritten(self, files: list[str], superseded: list[str], new_part: tuple[str, int] | None = None,
-                       quarantine: str | None = None) -> None:
-        """Make ``files``, and the rows of ``new_part``, the whole of RAW; ``quarantine`` replaces all rejects so far."""
+                       quarantine: str | None = None, schema: T.StructType | None = None) -> None:
+        """Make ``files``, and the rows of ``new_part``, the whole of RAW; ``quarantine`` replaces all rejects so far.
+
+        ``schema`` gives RAW's columns new types, in which ``files`` and ``new_part`` are written.
+        """
         self.still_held()
         parts = self._committed()
         body = self.rewritten() or {}
         rejects = {"quarantine": body.get("quarantine"), "quarantined_parts": body.get("quarantined_parts", [])}
         if quarantine:
             rejects = {"quarantine": quarantine, "quarantined_parts": parts}
+        retyped = body.get("retyped")
+        if schema is not None:  # holds until RAW's next schema version
+            versions = [n for n in self.fs.list_names(f"{self.raw_dir}/_schema") if n.endswith(".json")]
+            retyped = {"after": len(versions), "schema": json.loads(schema.json())}
         if new_part:
             files = [*files, f"{self.raw_dir}/data/batch={new_part[0]}/part={new_part[1]}"]
             parts = [*parts, new_part]
         n = max(self._versions(self.raw_dir), default=0) + 1
         self.fs.write_text(f"{self.raw_dir}/_versions/{n:08d}",
-                           json.dumps({"files": files, "parts": parts, "superseded": superseded, **rejects}))
+                           json.dumps({"files": files, "parts": parts, "superseded": superseded, "retyped": retyped, **rejects}))
 
     def superseded(self) -> list[str]:
         """Files and folders of this dataset that hold data but are no longer read, all versions since the first included."""
@@ -359,7 +369,9 @@ class DatasetStore:
     def without_erased(self, rows: DataFrame) -> DataFrame:
         """``rows`` without those of erased key values, such as accounts."""
         for column in self.fs.list_names(f"{self.raw_dir}/_erased"):
-            rows = rows.join(self.spark.read.parquet(self.erased_dir(column)), column, "left_anti")
+            erased = self.spark.read.parquet(self.erased_dir(column))
+            # in the column's type of today
+            rows = rows.join(erased.select(F.col(column).cast(rows.schema[column].dataType)), column, "left_anti")
         return rows
 
     def quarantine(self) -> DataFrame:

@@ -10,7 +10,7 @@ columns and fields beyond the header are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,6 +92,19 @@ def load_facts(ingested_at: Column) -> dict[str, Column]:
     }
 
 
+def raw_rows(good: DataFrame, raw_schema: T.StructType, system_columns: Iterable[spec.SystemColumn], ingested_at: Column) -> DataFrame:
+    """RAW's rows from typed records and the facts of their files."""
+    system = {c.name: c for c in system_columns}
+    cols = [F.expr(system[f.name].sql).cast(f.dataType).alias(f.name) if f.name in system else F.col(f"`{f.name}`") for f in raw_schema.fields]
+    return good.withColumns(load_facts(ingested_at)).select(*cols)
+
+
+def rejected_rows(bad: DataFrame) -> DataFrame:
+    """The quarantine's rows from typed records that failed."""
+    return bad.select(F.col("__path").alias("path"), "record_no", F.col("__first_bad_column").alias("first_bad_column"),
+                      F.col("__bad_value").alias("bad_value"), "fields", F.col("__columns").alias("columns"))
+
+
 class FileLoad:
     """The outputs of loading a set of files into a RAW schema.
 
@@ -126,18 +139,11 @@ class FileLoad:
         self.ingested_at = ingested_at
 
     def accepted(self) -> DataFrame:
-        cols = []
-        for f in self.raw_schema.fields:
-            c = self.system_columns.get(f.name)
-            cols.append(F.expr(c.sql).cast(f.dataType).alias(f.name) if c else F.col(f"`{f.name}`"))
         good = self.typed.where(F.col("__first_bad_column").isNull())
-        return good.withColumns(load_facts(self.ingested_at)).select(*cols)
+        return raw_rows(good, self.raw_schema, self.system_columns.values(), self.ingested_at)
 
     def rejected(self) -> DataFrame:
-        return self.typed.where(F.col("__first_bad_column").isNotNull()).select(
-            F.col("__path").alias("path"), "record_no",
-            F.col("__first_bad_column").alias("first_bad_column"),
-            F.col("__bad_value").alias("bad_value"), "fields", F.col("__columns").alias("columns"))
+        return rejected_rows(self.typed.where(F.col("__first_bad_column").isNotNull()))
 
     def per_file(self) -> DataFrame:
         """Per file: data records, loaded and rejected counts and the first error (files
