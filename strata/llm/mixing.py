@@ -55,15 +55,21 @@ def targets(sized: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, re
 def apportion(parties: DataFrame, votes: str, seats: Column, group: list[str], tie: list[str]) -> DataFrame:
     """Add ``seats``: the integer seats of each party by Sainte-Laguë, within each ``group``.
 
-    The highest quotients votes / (2 s + 1) win, s being the seats a party has. A party's seats lie
-    near its exact share, so it gets those below that share at once and only the last few are
-    contested. ``seats`` is the number of the group's seats; ties go by the columns of ``tie``.
+    The highest quotients votes / (2 s + 1) win, s being the seats a party has. ``seats`` is the number of the
+    group's seats; ties go by the columns of ``tie``. A party has round(votes / d) quotients of at least d / 2. Over n
+    parties that rounding changes the sum by n / 2 at most, so all quotients above one d win, and all winners lie
+    above another. Only the few quotients a party has between the two are compared.
     """
     whole = W.partitionBy(*group)
-    share = F.coalesce(F.try_divide(F.col(votes) * F.col("__seats"), F.sum(votes).over(whole)), F.lit(0.0))
-    sure = (parties.withColumn("__seats", seats).withColumn("__sure", F.greatest(F.floor(share) - 2, F.lit(0)))
-            .withColumn("__open", F.col("__seats") - F.sum("__sure").over(whole)))
-    bids = sure.withColumn("__s", F.explode(F.sequence(F.col("__sure"), F.col("__sure") + 5)))
+
+    def rounded(seats: Column) -> Column:
+        return F.round(F.coalesce(F.try_divide(F.col(votes) * F.greatest(seats, F.lit(0)), F.sum(votes).over(whole)), F.lit(0.0))).cast("bigint")
+
+    half = F.count(F.lit(1)).over(whole) / 2
+    # one seat to either side makes up for inexact division
+    sure = (parties.withColumn("__seats", seats).withColumn("__sure", F.greatest(rounded(F.col("__seats") - half) - 1, F.lit(0)))
+            .withColumn("__most", rounded(F.col("__seats") + half) + 1).withColumn("__open", F.col("__seats") - F.sum("__sure").over(whole)))
+    bids = sure.withColumn("__s", F.explode(F.sequence("__sure", "__most")))
     order = W.partitionBy(*group).orderBy((F.col(votes) / (2 * F.col("__s") + 1)).desc(), *[F.col(c).asc_nulls_last() for c in tie], "__s")
     won = bids.withColumn("__won", (F.row_number().over(order) <= F.col("__open")) & (F.col(votes) > 0))
     return (won.groupBy(*parties.columns, "__sure").agg(F.count_if("__won").alias("__won"))
