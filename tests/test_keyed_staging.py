@@ -4,10 +4,11 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata import datasets
 from strata.plans import configured_jobs, keyed_table
-from strata.plans.lake import DatasetStore, new_root
+from strata.plans.lake import PARTITION, DatasetStore, by_partition, new_root
 from strata.plans.refresh import DatasetLock, RefreshInProgress
 from strata.plans.staging_jobs import build_staging, merge_loaded
 
@@ -107,3 +108,14 @@ def test_a_run_that_lost_its_lock_changes_nothing(spark):
         with pytest.raises(RefreshInProgress):
             merge_loaded(store)
     assert users(store.staging()) == [(1, 1)]
+
+
+def test_tasks_share_a_large_partition(spark, tmp_path):
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        rows = spark.range(0, 100_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("v"), F.lit(0).alias(PARTITION))
+        by_partition(rows).write.parquet(f"{tmp_path}/rows")
+        assert len(list(tmp_path.glob("rows/*.parquet"))) > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
