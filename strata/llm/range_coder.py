@@ -68,13 +68,12 @@ def _active(sizes: np.ndarray) -> list[int]:
 def encode(blocks: list[np.ndarray], largest: int) -> list[bytes]:
     """Code blocks of 1 to BLOCK ids each, the longest first. ``largest`` bounds the ids and is at most LARGEST."""
     sizes, count = np.array([len(b) for b in blocks]), len(blocks)
-    ids = np.zeros((sizes[0], count), np.int64)
+    ids = np.zeros((sizes[0], count), np.uint32)
     for i, b in enumerate(blocks):
         ids[:len(b), i] = b
     if largest > LARGEST:
         raise ValueError(f"ids above {LARGEST} can't be coded")
     group_of = np.repeat(np.arange(len(BASES), dtype=np.uint8), np.diff([*BASES, LARGEST + 1]))
-    groups = group_of.take(ids)
     model = _Blocks(count, largest)
     low, width = np.zeros(count, np.uint64), np.full(count, (1 << 32) - 1, np.uint64)
     out, at = np.zeros((2 * sizes[0] + 2) * count, np.uint32), np.arange(count)
@@ -89,7 +88,8 @@ def encode(blocks: list[np.ndarray], largest: int) -> list[bytes]:
         width[i] = width.take(i) << U16
 
     for t, n in enumerate(_active(sizes)):
-        now, group = ids[t, :n], groups[t, :n]
+        now = ids[t, :n]
+        group = group_of.take(now)
         by_two, by_one = model.guesses(n)
         events = np.where(by_two == now, 0, np.where(by_one == now, 1, group + 2))
         start, size = model.interval(n, events)
@@ -107,7 +107,7 @@ def encode(blocks: list[np.ndarray], largest: int) -> list[bytes]:
         out[at] = low >> U16
         at += count
         low = (low & LOW) << U16
-    out = out.reshape(-1, count)
+    out = out.reshape(-1, count)[:at.max() // count]  # the rest was never touched, and takes no memory until it is
     while (out > 0xFFFF).any():
         carry = out >> np.uint32(16)
         out &= np.uint32(0xFFFF)

@@ -29,7 +29,7 @@ END = 2
 #: Blocks coded side by side. A frame closes after the document that fills so many.
 BLOCKS = 1024
 #: Pieces of words whose ids a worker remembers.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 #: Pieces encoded in one call.
 TOGETHER = 100
 LETTERS = "".join(chr(c) for c in [*range(65, 91), *range(97, 123), *range(0xC0, 0x100)] if chr(c).isalpha())
