@@ -44,3 +44,10 @@ def test_null_tokens(spark):
 def test_scan_alone_gives_the_same_records(lines, chunk):
     got = {(r.file_id, r.record_no): list(r.fields) for r in fields(scanned_records(lines, chunk)).collect()}
     assert got == EXPECTED
+
+
+def test_files_without_open_quotes_skip_the_scan(spark):
+    plain = spark.createDataFrame([(1, 1, "a,b"), (1, 2, '1,"x, y"'), (2, 1, "a,b")], "file_id long, line_no long, text string")
+    got = records(plain)
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, got.collect())) == [(1, 0, "a,b"), (1, 1, '1,"x, y"'), (2, 0, "a,b")]
