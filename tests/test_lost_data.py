@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from strata.functions import json as J
 from strata.functions.csv import INVALID_BYTES
+from strata.functions.typing import INTEGER_TEXT
 from strata.sources import objects
 from strata.sources.deliveries import text_of
 from strata.sources.load import parsed_records, typed, with_headers
@@ -56,3 +57,9 @@ def test_repeated_json_keys_keep_the_last_value(spark):
 def test_binary_content_is_marked(spark):
     assert text_of(b"a\xffb\xfe\xfd" + "é".encode()) == f"a{INVALID_BYTES}b{INVALID_BYTES}{INVALID_BYTES}é"
     assert len(text_of(b"\xff" * 100_000)) == 300_000
+
+
+def test_fields_are_checked_once(spark):
+    data = spark.createDataFrame([(1, 1, ["5"], ["A"])], "file_id long, record_no long, fields array<string>, columns array<string>")
+    checked = typed(data, [T.StructField("A", T.LongType())], [])
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count(INTEGER_TEXT) == 1
